@@ -43,6 +43,9 @@ class TableStore:
         fs, p = self._fs(path)
         return fs.exists(p)
 
+    def exists(self, table: str) -> bool:
+        return self._exists(self.path(table))
+
     def _versions(self, table: str) -> list[tuple[int, bool]]:
         """(number, committed) of each version folder of a replaced table."""
         fs, p = self._fs(self.path(table))
@@ -64,10 +67,7 @@ class TableStore:
         if committed:
             return self.spark.read.parquet(f"{self.path(table)}/{VERSION_PREFIX}{committed[-1]}")
         if self._exists(self.path(table)):
-            reader = self.spark.read
-            if schema is not None:
-                reader = reader.schema(schema)
-            return reader.parquet(self.path(table))
+            return self.spark.read.parquet(self.path(table))
         if schema is None:
             raise FileNotFoundError(self.path(table))
         return self.spark.createDataFrame([], schema)
