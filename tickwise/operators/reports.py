@@ -21,16 +21,16 @@ def _numbered(top: DataFrame, order) -> DataFrame:
 
 def tick_report(ticks: DataFrame, limit: int = 20) -> DataFrame:
     """pos, symbol, price_text ('$1234.50'), volume_text ('1,234,567') of the newest ticks."""
-    top = ticks.orderBy(*serving.TICK_ORDER).limit(serving.check_limit(limit))
-    return _numbered(top, serving.TICK_ORDER).select(
+    top = ticks.orderBy(*serving.tick_order()).limit(serving.check_limit(limit))
+    return _numbered(top, serving.tick_order()).select(
         "pos", "symbol", money_text("price").alias("price_text"), thousands_text("volume").alias("volume_text")
     )
 
 
 def anomaly_report(anomalies: DataFrame, limit: int = 10) -> DataFrame:
     """pos, symbol, price_text, deviation_text ('3.92%') of the newest anomaly rows."""
-    top = anomalies.orderBy(*serving.ANOMALY_ORDER).limit(serving.check_limit(limit))
-    return _numbered(top, serving.ANOMALY_ORDER).select(
+    top = anomalies.orderBy(*serving.anomaly_order()).limit(serving.check_limit(limit))
+    return _numbered(top, serving.anomaly_order()).select(
         "pos", "symbol", money_text("price").alias("price_text"), percent_text("pct_deviation").alias("deviation_text")
     )
 

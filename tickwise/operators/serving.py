@@ -16,10 +16,22 @@ from pyspark.sql.window import Window
 from tickwise.operators.compaction import RECENT_REVISION_ORDER, final_revisions, pick_greatest
 from tickwise.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS
 
-TICK_ORDER = [F.desc("event_time"), F.asc("symbol"), F.asc("price"), F.asc("volume")]
-ANOMALY_ORDER = [F.desc("event_time"), F.asc("symbol"), F.asc("price"), F.asc("avg_price"),
-                 F.asc("pct_deviation"), F.desc("created_at"), F.desc("id")]
-HISTORY_ORDER = [F.desc(c) for c in RECENT_REVISION_ORDER]
+
+
+def tick_order() -> list:
+    """Newest first, then symbol, price and volume ascending."""
+    return [F.desc("event_time"), F.asc("symbol"), F.asc("price"), F.asc("volume")]
+
+
+def anomaly_order() -> list:
+    """Newest first, then symbol, price, mean and deviation ascending, then latest stored."""
+    return [F.desc("event_time"), F.asc("symbol"), F.asc("price"), F.asc("avg_price"),
+            F.asc("pct_deviation"), F.desc("created_at"), F.desc("id")]
+
+
+def history_order() -> list:
+    """Newest window first, then the most complete and latest stored revision."""
+    return [F.desc(c) for c in RECENT_REVISION_ORDER]
 
 
 def check_limit(limit: int) -> int:
@@ -30,7 +42,7 @@ def check_limit(limit: int) -> int:
 
 def latest_ticks(ticks: DataFrame, limit: int = 50) -> DataFrame:
     """The newest `limit` ticks across all symbols; copies of one tick can both appear."""
-    return ticks.orderBy(*TICK_ORDER).limit(check_limit(limit)).select("symbol", "price", "volume", "event_time")
+    return ticks.orderBy(*tick_order()).limit(check_limit(limit)).select("symbol", "price", "volume", "event_time")
 
 
 def latest_metrics(revisions: DataFrame) -> DataFrame:
@@ -43,14 +55,14 @@ def symbol_history(revisions: DataFrame, symbol: str, limit: int = 30) -> DataFr
     """One symbol's newest `limit` revisions (the limit counts revisions, not windows)."""
     n = check_limit(limit)
     mine = revisions.where(F.col("symbol") == F.upper(F.lit(symbol)))
-    return mine.orderBy(*HISTORY_ORDER).limit(n).select(*METRIC_COLUMNS)
+    return mine.orderBy(*history_order()).limit(n).select(*METRIC_COLUMNS)
 
 
 def history_ascending(revisions: DataFrame, symbol: str, limit: int = 30) -> DataFrame:
     """The newest `limit` revisions of a symbol, numbered from 1 oldest first."""
     n = check_limit(limit)
     mine = revisions.where(F.col("symbol") == F.upper(F.lit(symbol)))
-    newest = mine.orderBy(*HISTORY_ORDER).limit(n)
+    newest = mine.orderBy(*history_order()).limit(n)
     # At most `limit` rows remain, so numbering them in one task is cheap.
     oldest_first = Window.orderBy(*[F.asc(c) for c in RECENT_REVISION_ORDER])
     return newest.select(F.row_number().over(oldest_first).cast("int").alias("pos"), *METRIC_COLUMNS)
@@ -67,7 +79,7 @@ def current_history(revisions: DataFrame, symbol: str, limit: int = 30) -> DataF
 
 def latest_anomalies(anomalies: DataFrame, limit: int = 25) -> DataFrame:
     """The newest `limit` anomaly rows by time, not severity."""
-    return anomalies.orderBy(*ANOMALY_ORDER).limit(check_limit(limit)).select(*ANOMALY_COLUMNS)
+    return anomalies.orderBy(*anomaly_order()).limit(check_limit(limit)).select(*ANOMALY_COLUMNS)
 
 
 def most_revised_symbol(revisions: DataFrame) -> str | None:

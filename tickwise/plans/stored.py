@@ -275,14 +275,14 @@ SELECT 'metric_revisions' AS table_name, id, rule FROM (
     CASE WHEN window_end <> window_start + INTERVAL 1 MINUTE THEN 'window_length' END,
     CASE WHEN NOT (min_price <= avg_price AND avg_price <= max_price) THEN 'price_order' END,
     CASE WHEN tick_count < 1 THEN 'empty_window' END,
-    CASE WHEN total_volume < 0 THEN 'negative_volume' END], x -> x IS NOT NULL)) AS rule
+    CASE WHEN total_volume < 0 THEN 'negative_volume' END], lambda x: x IS NOT NULL)) AS rule
   FROM metric_revisions)
 UNION ALL
 SELECT 'anomaly_log' AS table_name, id, rule FROM (
   SELECT id, unnest(list_filter([
     CASE WHEN pct_deviation < 0.03 THEN 'below_threshold' END,
     CASE WHEN avg_price = 0 OR abs(pct_deviation - abs(price - avg_price) / avg_price) > 0.0002
-         THEN 'deviation_mismatch' END], x -> x IS NOT NULL)) AS rule
+         THEN 'deviation_mismatch' END], lambda x: x IS NOT NULL)) AS rule
   FROM anomaly_log)
 """
 
