@@ -14,6 +14,109 @@ from tickwise.sources.tables import read_table
 from tickwise.sources.topic import with_text
 
 
+# Reference SQL (DuckDB). Valid ticks: the value is one JSON object; symbol a string or a
+# number; price an unquoted finite number below 10^8 after rounding half away from zero to
+# four places; volume an unquoted 32-bit integer; event_time ISO 8601 (no offset means UTC).
+_NUMERIC = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_ISO = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+DECODED_RECORDS_SQL = f"""
+WITH raw AS (
+  SELECT partition, "offset", key, timestamp, decode(value) AS v FROM tick_messages),
+js AS (
+  SELECT *, TRY_CAST(v AS JSON) AS parsed FROM raw),
+j AS (
+  SELECT *, coalesce(json_type(parsed) = 'OBJECT', false) AS is_obj,
+         CASE WHEN json_type(parsed) = 'OBJECT' THEN parsed END AS o FROM js),
+tok AS (
+  SELECT *,
+    json_type(o, '$.symbol') AS st, json_type(o, '$.price') AS pt, json_type(o, '$.volume') AS vt,
+    json_type(o, '$.event_time') AS et,
+    CASE WHEN json_type(o, '$.source') = 'VARCHAR' THEN json_extract_string(o, '$.source') END AS source,
+    json_extract_string(o, '$.event_time') AS et_text
+  FROM j),
+val AS (
+  SELECT *,
+    CASE WHEN st = 'VARCHAR' OR st IN {_NUMERIC} THEN json_extract_string(o, '$.symbol') END AS symbol,
+    CASE WHEN pt IN {_NUMERIC} AND isfinite(TRY_CAST(json_extract_string(o, '$.price') AS DOUBLE))
+         THEN TRY_CAST(json_extract_string(o, '$.price') AS DECIMAL(38,4)) END AS p4,
+    CASE WHEN vt IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(o, '$.volume') AS INTEGER) END AS volume,
+    CASE WHEN et = 'VARCHAR' AND regexp_full_match(et_text, '{_ISO}')
+         THEN TRY_CAST(CASE WHEN regexp_matches(et_text, '(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$') THEN et_text
+                            ELSE et_text || 'Z' END AS TIMESTAMPTZ) END AS event_time
+  FROM tok)
+SELECT partition, "offset", key, timestamp, v AS value_text, symbol,
+       CASE WHEN abs(p4) < 100000000 THEN CAST(p4 AS DECIMAL(12,4)) END AS price, volume, event_time, source,
+       CASE WHEN NOT is_obj THEN 'not_json' WHEN symbol IS NULL THEN 'bad_symbol'
+            WHEN p4 IS NULL OR abs(p4) >= 100000000 THEN 'bad_price' WHEN volume IS NULL THEN 'bad_volume'
+            WHEN event_time IS NULL THEN 'bad_event_time' END AS reason
+FROM val
+"""
+_VALID = f"(SELECT * FROM ({DECODED_RECORDS_SQL}) WHERE reason IS NULL)"
+
+
+def _bucket(micros: int) -> str:
+    return f"to_timestamp((epoch_us(event_time) // {micros}) * {micros // 1_000_000})"
+
+
+def _metrics_sql(micros: int) -> str:
+    return f"""
+SELECT symbol, {_bucket(micros)} AS window_start, {_bucket(micros)} + to_microseconds({micros}) AS window_end,
+       CAST(sign(sum(price)) * ((2 * abs(sum(CAST(price * 10000 AS HUGEINT))) + count(*)) // (2 * count(*)))
+            / 10000 AS DECIMAL(12,4)) AS avg_price,
+       min(price) AS min_price, max(price) AS max_price, CAST(sum(volume) AS BIGINT) AS total_volume,
+       count(*) AS tick_count, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price
+FROM {_VALID} GROUP BY 1, 2, 3
+"""
+
+
+def _anomalies_sql(micros: int) -> str:
+    score = "CASE WHEN mean_price <> 0 THEN abs(CAST(max_price AS DOUBLE) - mean_price) / mean_price END"
+    return f"""
+SELECT symbol, max_price AS price, avg_price,
+       CAST(round(CAST(CAST({score} AS VARCHAR) AS DECIMAL(38,18)), 4) AS DECIMAL(8,4)) AS pct_deviation,
+       window_end AS event_time
+FROM ({_metrics_sql(micros)}) WHERE {score} >= 0.03
+"""
+
+
+_MINUTE_US = 60_000_000
+_HOUR_US = 3_600_000_000
+_METRIC_COLS = "symbol, window_start, window_end, avg_price, min_price, max_price, total_volume, tick_count"
+
+READ_TOPIC_SQL = """
+SELECT topic, partition, "offset", timestamp, decode(key) AS key_text, decode(value) AS value_text FROM tick_messages
+"""
+DECODED_TICKS_SQL = f"""SELECT partition, "offset", symbol, price, volume, event_time, source FROM {_VALID}"""
+REJECTED_RECORDS_SQL = f"""
+SELECT partition, "offset", reason, value_text FROM ({DECODED_RECORDS_SQL}) WHERE reason IS NOT NULL
+"""
+REJECT_SUMMARY_SQL = f"""
+SELECT day, reason, rejected, total, rejected / total AS share FROM (
+  SELECT CAST(timestamp AT TIME ZONE 'UTC' AS DATE) AS day, reason, count(*) AS rejected,
+         sum(count(*)) OVER (PARTITION BY CAST(timestamp AT TIME ZONE 'UTC' AS DATE)) AS total
+  FROM ({DECODED_RECORDS_SQL}) GROUP BY 1, 2)
+WHERE reason IS NOT NULL
+"""
+KEY_MISMATCH_SQL = f"""
+SELECT partition, "offset", decode(key) AS key_text, symbol FROM {_VALID}
+WHERE key IS NULL OR decode(key) <> symbol
+"""
+MINUTE_METRICS_SQL = f"SELECT {_METRIC_COLS} FROM ({_metrics_sql(_MINUTE_US)})"
+HOURLY_METRICS_SQL = f"SELECT {_METRIC_COLS} FROM ({_metrics_sql(_HOUR_US)})"
+LATEST_MINUTE_SQL = f"""
+SELECT {_METRIC_COLS} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY window_start DESC) AS rn
+  FROM ({_metrics_sql(_MINUTE_US)})) WHERE rn = 1
+"""
+DEVIATION_SCORES_SQL = f"""
+SELECT symbol, window_start, window_end, mean_price, max_price,
+       CASE WHEN mean_price <> 0 THEN abs(CAST(max_price AS DOUBLE) - mean_price) / mean_price END AS pct_deviation
+FROM ({_metrics_sql(_MINUTE_US)})
+"""
+MINUTE_ANOMALIES_SQL = _anomalies_sql(_MINUTE_US)
+HOURLY_ANOMALIES_SQL = _anomalies_sql(_HOUR_US)
+
+
 def _records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "tick_messages")
 
