@@ -58,24 +58,24 @@ def _bucket(micros: int) -> str:
     return f"to_timestamp((epoch_us(event_time) // {micros}) * {micros // 1_000_000})"
 
 
-def _metrics_sql(micros: int) -> str:
+def _metrics_sql(micros: int, source: str = _VALID) -> str:
     return f"""
 SELECT symbol, {_bucket(micros)} AS window_start, {_bucket(micros)} + to_microseconds({micros}) AS window_end,
        CAST(sign(sum(price)) * ((2 * abs(sum(CAST(price * 10000 AS HUGEINT))) + count(*)) // (2 * count(*)))
             / 10000 AS DECIMAL(12,4)) AS avg_price,
        min(price) AS min_price, max(price) AS max_price, CAST(sum(volume) AS BIGINT) AS total_volume,
        count(*) AS tick_count, CAST(sum(price) AS DOUBLE) / count(*) AS mean_price
-FROM {_VALID} GROUP BY 1, 2, 3
+FROM {source} GROUP BY 1, 2, 3
 """
 
 
-def _anomalies_sql(micros: int) -> str:
+def _anomalies_sql(micros: int, source: str = _VALID) -> str:
     score = "CASE WHEN mean_price <> 0 THEN abs(CAST(max_price AS DOUBLE) - mean_price) / mean_price END"
     return f"""
 SELECT symbol, max_price AS price, avg_price,
        CAST(round(CAST(CAST({score} AS VARCHAR) AS DECIMAL(38,18)), 4) AS DECIMAL(8,4)) AS pct_deviation,
        window_end AS event_time
-FROM ({_metrics_sql(micros)}) WHERE {score} >= 0.03
+FROM ({_metrics_sql(micros, source)}) WHERE {score} >= 0.03
 """
 
 
@@ -114,6 +114,8 @@ SELECT symbol, window_start, window_end, mean_price, max_price,
 FROM ({_metrics_sql(_MINUTE_US)})
 """
 MINUTE_ANOMALIES_SQL = _anomalies_sql(_MINUTE_US)
+STORED_MINUTE_METRICS_SQL = f"SELECT {_METRIC_COLS} FROM ({_metrics_sql(_MINUTE_US, 'tick_log')})"
+STORED_MINUTE_ANOMALIES_SQL = _anomalies_sql(_MINUTE_US, "tick_log")
 HOURLY_ANOMALIES_SQL = _anomalies_sql(_HOUR_US)
 
 

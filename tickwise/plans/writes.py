@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.timeutil import utc_date
 from tickwise.operators import anomalies, audits, metrics, ticks, wire
+from tickwise.plans import topic
 from tickwise.operators.compaction import REVISION_ORDER
 from tickwise.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir, work_root
@@ -91,6 +92,25 @@ def stamp_and_append(store: TableStore, valid: DataFrame, loaded_at: dt.datetime
 
 
 # -- registered jobs ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) for what each job leaves in its store.
+
+BACKFILLED_METRICS_SQL = topic.STORED_MINUTE_METRICS_SQL
+BACKFILLED_ANOMALIES_SQL = topic.STORED_MINUTE_ANOMALIES_SQL
+CURRENT_METRICS_SQL = """
+SELECT symbol, window_start, window_end, avg_price, min_price, max_price, total_volume, tick_count
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, window_start
+        ORDER BY tick_count DESC, created_at DESC, id DESC) AS rn FROM metric_revisions)
+WHERE rn = 1
+"""
+DEDUPED_TICKS_SQL = """
+SELECT id, symbol, price, volume, event_time, created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, price, volume, event_time ORDER BY id) AS rn FROM tick_log)
+WHERE rn = 1
+"""
+TICKS_BY_DAY_SQL = f"""
+SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, symbol, price, volume, event_time
+FROM ({topic.DECODED_TICKS_SQL})
+"""
 
 def backfill_window_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_metrics_into(_store(spark, "backfill_window_metrics"), read_table(spark, folder, "tick_log"))
