@@ -63,3 +63,60 @@ def decode(value: bytes | None):
         return ("bad_event_time", None, None, None, None, None)
     src = obj.get("source")
     return (None, sym, price, vol, ts, src if isinstance(src, str) else None)
+
+
+SERIES = "Time Series (1min)"
+DECIMAL_TEXT = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")
+
+
+def _text(v):
+    if v is None or isinstance(v, (dict, list)):
+        return None
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    return v if isinstance(v, str) else str(v)
+
+
+def vendor_status(http_status, payload):
+    """(status, newest_key, close_text, volume_text) of one landed vendor response."""
+    if http_status != 200:
+        return ("http_error", None, None, None)
+    try:
+        body = json.loads(payload, parse_float=Decimal) if payload is not None else None
+    except ValueError:
+        body = None
+    if not isinstance(body, dict):
+        return ("malformed", None, None, None)
+    if "Note" in body:
+        return ("rate_limited", None, None, None)
+    if "Error Message" in body:
+        return ("vendor_error", None, None, None)
+    series = body.get(SERIES)
+    if not isinstance(series, dict) or not series:
+        return ("no_data", None, None, None)
+    key = max(series)
+    candle = series[key]
+    close = _text(candle.get("4. close")) if isinstance(candle, dict) else None
+    vol = _text(candle.get("5. volume")) if isinstance(candle, dict) else None
+    if close is None or vol is None or not DECIMAL_TEXT.match(close) or not DECIMAL_TEXT.match(vol):
+        return ("malformed", key, close, vol)
+    return ("ok", key, close, vol)
+
+
+def vendor_tick(close: str, volume: str, key: str, zone: str = "UTC"):
+    from zoneinfo import ZoneInfo
+
+    price = float(Decimal(close).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
+    vol = int(Decimal(volume))
+    wall = datetime.strptime(key, "%Y-%m-%d %H:%M:%S").replace(tzinfo=ZoneInfo(zone))
+    return price, vol, wall.astimezone(timezone.utc)
+
+
+def compound(rets: list, start: float, floor: float = 1.0) -> list:
+    """Sequential floored compounding; None leaves the price unchanged."""
+    out, p = [], start
+    for r in rets:
+        if r is not None:
+            p = max(floor, p * (1 + r))
+        out.append(p)
+    return out
