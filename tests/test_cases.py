@@ -73,7 +73,7 @@ def test_encoding_round_trips(spark, data_dir):
     log = read_table(spark, f"{data_dir}/odd", "tick_log")
     records = wire.encode_ticks(log).select(
         F.col("id").alias("offset"), F.lit(0).alias("partition"), "key", "value")
-    back = ticks.decode_records(records).select(
+    back = ticks.decode_records(records, keep=("partition", "offset", "key")).select(
         F.col("offset").alias("id"), "reason", "symbol", "price", "volume", "event_time", F.col("key").cast("string").alias("k"))
     joined = log.join(back, "id")
     assert joined.count() == log.count()

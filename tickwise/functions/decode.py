@@ -28,8 +28,8 @@ BAD_VOLUME = "bad_volume"
 BAD_EVENT_TIME = "bad_event_time"
 REASONS = (NOT_JSON, BAD_SYMBOL, BAD_PRICE, BAD_VOLUME, BAD_EVENT_TIME)
 
-_NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
-_INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
+_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+_NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
 def parse_tokens(text: Column) -> Column:
@@ -47,34 +47,37 @@ def is_object(parsed: Column, text: Column) -> Column:
     return parsed.isNotNull() & parsed[MALFORMED].isNull() & F.ltrim(text).startswith("{")
 
 
-def symbol_text(token: Column) -> Column:
+def is_number(kind: Column) -> Column:
+    """The variant type name is a JSON number's."""
+    return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL(")
+
+
+def symbol_text(token: Column, kind: Column) -> Column:
     """A string token as is, a number token as its text, anything else null."""
-    kind = token_type(token)
-    ok = (kind == "STRING") | kind.rlike(_NUMBER_TYPE)
-    return F.when(ok, F.try_variant_get(token, "$", "string"))
+    return F.when((kind == "STRING") | is_number(kind), F.try_variant_get(token, "$", "string"))
 
 
-def price_value(token: Column) -> Column:
+def price_value(token: Column, kind: Column) -> Column:
     """An unquoted finite number rounded half away from zero to four places, if it is
-    below 10^8 in magnitude after rounding; else null."""
+    below 10^8 in magnitude after rounding; else null. NaN and Infinity literals are not
+    numbers to the variant parser, and a quoted number is a string, so both fail."""
     rounded = F.try_variant_get(token, "$", "decimal(38,4)")
-    ok = token_type(token).rlike(_NUMBER_TYPE) & (F.abs(rounded) < F.lit(PRICE_LIMIT))
-    return F.when(ok, rounded.cast(PRICE))
+    return F.when(is_number(kind) & (F.abs(rounded) < F.lit(PRICE_LIMIT)), rounded.cast(PRICE))
 
 
-def volume_value(token: Column) -> Column:
+def volume_value(token: Column, kind: Column) -> Column:
     """An unquoted integer literal within 32-bit signed range; else null."""
-    return F.when(token_type(token).rlike(_INTEGER_TYPE), F.try_variant_get(token, "$", "int"))
+    return F.when(kind.isin(*_INTEGER_TYPES), F.try_variant_get(token, "$", "int"))
 
 
-def event_time_value(token: Column) -> Column:
+def event_time_value(token: Column, kind: Column) -> Column:
     """UTC instant of an ISO 8601 date-time string token; else null."""
-    return F.when(token_type(token) == "STRING", parse_iso_instant(F.try_variant_get(token, "$", "string")))
+    return F.when(kind == "STRING", parse_iso_instant(F.try_variant_get(token, "$", "string")))
 
 
-def string_value(token: Column) -> Column:
+def string_value(token: Column, kind: Column) -> Column:
     """The token's text when it is a JSON string; else null."""
-    return F.when(token_type(token) == "STRING", F.try_variant_get(token, "$", "string"))
+    return F.when(kind == "STRING", F.try_variant_get(token, "$", "string"))
 
 
 def first_failure(object_ok: Column, symbol: Column, price: Column, volume: Column, event_time: Column) -> Column:

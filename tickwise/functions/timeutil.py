@@ -15,7 +15,6 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # ISO 8601 date-time: date, 'T', time with seconds, optional fraction, optional offset.
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
-ISO_OFFSET_SUFFIX = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 # Vendor candle keys: a zoneless wall-clock time.
 CANDLE_KEY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
 
@@ -69,7 +68,11 @@ def parse_iso_instant(text: Column | str) -> Column:
     before Spark's parser sees it. Impossible dates such as 30 February give null.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(ISO_OFFSET_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the grammar has matched, an offset is present exactly when the text ends in Z
+    # or a sign stands where one of the offset forms (+HH, +HHMM, +HH:MM) would begin.
+    signs = [F.substring(t, -n, 1).isin("+", "-") for n in (3, 5, 6)]
+    has_zone = t.endswith("Z") | signs[0] | signs[1] | signs[2]
+    zoned = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_DATE_TIME), zoned.try_cast("timestamp"))
 
 

@@ -13,27 +13,45 @@ from pyspark.sql import functions as F
 from tickwise.functions import decode as D
 
 
-def decode_records(records: DataFrame) -> DataFrame:
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Topic records with their decoded tick fields and a `reason` (null when valid).
 
-    Adds value_text, symbol, price DECIMAL(12,4), volume INT, event_time TIMESTAMP (UTC),
-    source and reason to the record columns.
+    Returns the `keep` columns of each record with value_text, symbol, price DECIMAL(12,4),
+    volume INT, event_time TIMESTAMP (UTC), source and reason. Only `value` and the kept
+    columns are read from the source.
     """
+    records = records.select(*dict.fromkeys([*keep, "value"]))
+    keep_cols = list(keep)
     text = F.col("value").cast("string")
     parsed = records.withColumn("value_text", text).withColumn("_tok", D.parse_tokens(F.col("value_text")))
     tok = F.col("_tok")
-    fields = parsed.select(
-        *records.columns,
-        "value_text",
+    names = ("symbol", "price", "volume", "event_time", "source")
+    # Each token's type is computed once and then read by the checks below.
+    typed = parsed.select(
+        *keep_cols, "value_text",
         D.is_object(tok, F.col("value_text")).alias("_object"),
-        D.symbol_text(tok["symbol"]).alias("symbol"),
-        D.price_value(tok["price"]).alias("price"),
-        D.volume_value(tok["volume"]).alias("volume"),
-        D.event_time_value(tok["event_time"]).alias("event_time"),
-        D.string_value(tok["source"]).alias("source"),
+        *[tok[n].alias(f"_{n}") for n in names],
+        *[D.token_type(tok[n]).alias(f"_{n}_type") for n in names],
+    )
+
+    def tk(n):
+        return F.col(f"_{n}"), F.col(f"_{n}_type")
+
+    fields = typed.select(
+        *keep_cols, "value_text", "_object",
+        D.symbol_text(*tk("symbol")).alias("symbol"),
+        D.price_value(*tk("price")).alias("price"),
+        D.volume_value(*tk("volume")).alias("volume"),
+        D.event_time_value(*tk("event_time")).alias("event_time"),
+        D.string_value(*tk("source")).alias("source"),
     )
     reason = D.first_failure(F.col("_object"), F.col("symbol"), F.col("price"), F.col("volume"), F.col("event_time"))
-    return fields.withColumn("reason", reason).drop("_object")
+    decoded = fields.withColumn("reason", reason).drop("_object")
+    # Emit each decoded record through a one-row generator. Filters on the decoded columns
+    # (valid or rejected) then stay above it; without it the optimizer pushes them down
+    # past the parse, where each reference to a field would parse the JSON value again.
+    row = F.struct(*[F.col(c) for c in decoded.columns])
+    return decoded.select(F.explode(F.array(row)).alias("_d")).select("_d.*")
 
 
 def valid_ticks(decoded: DataFrame) -> DataFrame:

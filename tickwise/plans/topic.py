@@ -10,7 +10,7 @@ from tickwise.functions.timeutil import utc_date
 from tickwise.operators import anomalies, metrics, ticks
 from tickwise.operators.compaction import pick_greatest
 from tickwise.schemas import METRIC_COLUMNS
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_spread, read_table
 from tickwise.sources.topic import with_text
 
 
@@ -120,7 +120,7 @@ HOURLY_ANOMALIES_SQL = _anomalies_sql(_HOUR_US)
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "tick_messages")
+    return read_spread(spark, folder, "tick_messages")
 
 
 def _valid(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,7 +129,7 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_tick_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record with key and value as UTF-8 text."""
-    return with_text(_records(spark, folder))
+    return with_text(read_table(spark, folder, "tick_messages"))
 
 
 def decode_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,7 +144,7 @@ def reject_tick_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per reason and UTC broker day, with the day's total and share."""
-    decoded = ticks.decode_records(_records(spark, folder)).withColumn("day", utc_date("timestamp"))
+    decoded = ticks.decode_records(_records(spark, folder), keep=("timestamp",)).withColumn("day", utc_date("timestamp"))
     # One pass: count every (day, reason) pair, valid records under a null reason.
     per = decoded.groupBy("day", "reason").agg(F.count(F.lit(1)).alias("n"))
     # A handful of rows per day remain, so the per-day total is a small window.
@@ -156,7 +156,8 @@ def reject_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_symbol_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Valid records whose key is missing or is not exactly the decoded symbol."""
-    decoded = ticks.decode_records(_records(spark, folder)).where(F.col("reason").isNull())
+    decoded = ticks.decode_records(_records(spark, folder), keep=("partition", "offset", "key")).where(
+        F.col("reason").isNull())
     key = F.col("key").cast("string")
     return (decoded.where(key.isNull() | (key != F.col("symbol")))
             .select("partition", "offset", key.alias("key_text"), "symbol"))

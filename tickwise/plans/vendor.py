@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import metrics, ticks, vendor
 from tickwise.sources.store import TableStore, work_root
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_spread
 from tickwise.sources.topic import write_topic
 
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
-    return vendor.classify(read_table(spark, folder, "vendor_responses"))
+    return vendor.classify(read_spread(spark, folder, "vendor_responses"))
 
 
 def ingest_into(store: TableStore, classified: DataFrame, topic_folder: str, source_tz: str = "UTC") -> DataFrame:
@@ -29,7 +29,7 @@ def vendor_response_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vendor_newest_candle(spark: SparkSession, folder: str) -> DataFrame:
-    return vendor.newest_candles(read_table(spark, folder, "vendor_responses"))
+    return vendor.newest_candles(read_spread(spark, folder, "vendor_responses"))
 
 
 def vendor_candle_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tickwise.plans import topic
 from tickwise.operators.compaction import REVISION_ORDER
 from tickwise.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir, work_root
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_spread, read_table
 from tickwise.sources.topic import write_topic
 
 CURRENT_METRICS = "current_metrics"
@@ -129,12 +129,12 @@ def dedupe_stored_ticks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_tick_store_by_day(spark: SparkSession, folder: str) -> DataFrame:
-    valid = ticks.decode_ticks(read_table(spark, folder, "tick_messages"))
+    valid = ticks.decode_ticks(read_spread(spark, folder, "tick_messages"))
     return store_ticks_by_day(_store(spark, "write_tick_store_by_day"), valid)
 
 
 def stamp_store_rows(spark: SparkSession, folder: str) -> DataFrame:
-    valid = ticks.decode_ticks(read_table(spark, folder, "tick_messages"))
+    valid = ticks.decode_ticks(read_spread(spark, folder, "tick_messages"))
     return stamp_and_append(_store(spark, "stamp_store_rows"), valid)
 
 

@@ -30,3 +30,23 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table of a folder, with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the scan yields fewer partitions.
+
+    A table stored as one large row group is scanned by one task; parsing its JSON there
+    would leave the other cores idle. A wide input already has more splits than cores and
+    is returned unchanged, so no shuffle is added at scale. Streams are never repartitioned.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """`read_table`, spread over the session's cores when the files split too coarsely."""
+    return spread(read_table(spark, folder, name))
