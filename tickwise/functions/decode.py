@@ -32,11 +32,33 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
+FIELDS = ("symbol", "price", "volume", "event_time", "source")
+
+
 def parse_tokens(text: Column) -> Column:
-    """Struct of VARIANT fields, plus the raw text under _malformed when it is not JSON."""
+    """Struct of VARIANT fields, plus the raw text under _malformed when it is not JSON.
+
+    This parser accepts NaN and Infinity literals and repeated keys (the last one wins)."""
     return F.from_json(text, TICK_TOKENS, {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"})
 
 
+def strict_parse(text: Column) -> Column:
+    """The whole value as one VARIANT; null unless it is strict JSON without repeated keys.
+    It is the cheaper parse, so it is tried first."""
+    return F.try_parse_json(text)
+
+
+def field_token(strict: Column, lenient: Column, name: str) -> Column:
+    """A field of the strictly parsed value or, when that failed, of the lenient parse."""
+    return F.coalesce(F.try_variant_get(strict, f"$.{name}", "variant"), lenient[name])
+
+
+def object_check(strict: Column, lenient: Column, text: Column) -> Column:
+    """The value was one JSON object under either parse."""
+    parsed = strict.isNotNull() | (lenient.isNotNull() & lenient[MALFORMED].isNull())
+    return parsed & F.ltrim(text).startswith("{")
+
+
 def token_type(token: Column) -> Column:
     """Variant type name of a token: STRING, BIGINT, DECIMAL(p,s), DOUBLE, BOOLEAN, VOID..."""
     return F.schema_of_variant(token)

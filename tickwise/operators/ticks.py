@@ -23,15 +23,22 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     records = records.select(*dict.fromkeys([*keep, "value"]))
     keep_cols = list(keep)
     text = F.col("value").cast("string")
-    parsed = records.withColumn("value_text", text).withColumn("_tok", D.parse_tokens(F.col("value_text")))
-    tok = F.col("_tok")
-    names = ("symbol", "price", "volume", "event_time", "source")
-    # Each token's type is computed once and then read by the checks below.
-    typed = parsed.select(
+    # The strict parse handles nearly every record; the lenient one runs only where it
+    # failed, to tell NaN literals and repeated keys apart from text that is not JSON.
+    strict = records.select(*keep_cols, text.alias("value_text")).withColumn(
+        "_strict", D.strict_parse(F.col("value_text")))
+    parsed = strict.withColumn(
+        "_lenient", F.when(F.col("_strict").isNull(), D.parse_tokens(F.col("value_text"))))
+    names = D.FIELDS
+    tokens = parsed.select(
         *keep_cols, "value_text",
-        D.is_object(tok, F.col("value_text")).alias("_object"),
-        *[tok[n].alias(f"_{n}") for n in names],
-        *[D.token_type(tok[n]).alias(f"_{n}_type") for n in names],
+        D.object_check(F.col("_strict"), F.col("_lenient"), F.col("value_text")).alias("_object"),
+        *[D.field_token(F.col("_strict"), F.col("_lenient"), n).alias(f"_{n}") for n in names],
+    )
+    # Each token's type is computed once and then read by the checks below.
+    typed = tokens.select(
+        *keep_cols, "value_text", "_object", *[f"_{n}" for n in names],
+        *[D.token_type(F.col(f"_{n}")).alias(f"_{n}_type") for n in names],
     )
 
     def tk(n):
