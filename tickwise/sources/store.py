@@ -81,8 +81,12 @@ class TableStore:
         df.write.mode("append").parquet(self.path(table))
 
     def replace_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
-        """Overwrite only the partitions present in `df`."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Overwrite only the partitions present in `df`.
+
+        Rows are rebalanced by the partition columns first, so each partition is written by
+        few tasks; adaptive execution still splits a partition that is too large for one.
+        """
+        (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_cols).parquet(self.path(table)))
 
     def replace(self, df: DataFrame, table: str) -> int:

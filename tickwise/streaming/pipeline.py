@@ -48,6 +48,7 @@ class PipelineSettings:
     threshold: float = 0.03
     strict: bool = False
     keep_current: bool = True
+    run_ticks: bool = True
     run_metrics: bool = True
     watchlists: DataFrame | None = None
     query_names: dict[str, str] = field(default_factory=lambda: {"ticks": "ticks", "metrics": "metrics"})
@@ -109,11 +110,12 @@ class TickPipeline:
         return metrics.window_metrics(valid, self.settings.window)
 
     def start(self, records: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
-        """Start the tick query and, unless disabled, the metrics query over `records`."""
+        """Start the tick query and the metrics query over `records`, each unless disabled."""
         started = []
-        writer = (records.writeStream.foreachBatch(self.write_tick_batch)
-                  .option("checkpointLocation", f"{self.checkpoints}/ticks").queryName(self._name("ticks")))
-        started.append(self._trigger(writer, available_now).start())
+        if self.settings.run_ticks:
+            writer = (records.writeStream.foreachBatch(self.write_tick_batch)
+                      .option("checkpointLocation", f"{self.checkpoints}/ticks").queryName(self._name("ticks")))
+            started.append(self._trigger(writer, available_now).start())
         if self.settings.run_metrics:
             writer = (self.metric_revisions(records).writeStream.outputMode("update")
                       .foreachBatch(self.write_metric_batch)
