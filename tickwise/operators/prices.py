@@ -55,9 +55,12 @@ def compound(returns: DataFrame, listings: DataFrame, default_start: float = 100
     before = Window.partitionBy("symbol").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.withColumn("offset", F.coalesce(F.sum("t").over(before), F.lit(0.0)))
     totals = totals.withColumn("prior_min", F.min(F.col("offset") + F.col("m")).over(before))
-    rows = local.join(totals.select("symbol", "chunk", "offset", "prior_min"), ["symbol", "chunk"])
+    # Start prices join the chunk totals, one row per chunk, rather than every step: no join
+    # on the symbol alone touches the steps, so a symbol with most of the rows is never
+    # gathered into one task.
     starts = start_prices(returns, listings, default_start).select("symbol", F.col("start_price").alias("p0"))
-    rows = rows.join(starts, "symbol")
+    totals = totals.join(starts, "symbol")
+    rows = local.join(totals.select("symbol", "chunk", "offset", "prior_min", "p0"), ["symbol", "chunk"])
     s = F.col("offset") + F.col("s_local")
     run_min = F.least(F.col("prior_min"), F.col("offset") + F.col("m_local"))
     log_p0 = F.when(F.col("p0") > 0, F.log(F.col("p0"))).otherwise(F.lit(float("-inf")))

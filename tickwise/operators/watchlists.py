@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.text import clean_symbol_items
 from tickwise.operators import serving
+from tickwise.operators.compaction import join_small
 
 
 def normalise(watchlists: DataFrame) -> DataFrame:
@@ -28,10 +29,10 @@ def restrict(ticks: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Ticks whose symbol equals a watchlist symbol exactly, each kept once.
 
     A semi join never repeats a tick however many lists name its symbol. The listed set is
-    small; with adaptive execution Spark broadcasts it once its size is known, and falls back
-    to a shuffle join if it is not.
+    broadcast after a count shows it is small, so the ticks are never shuffled by symbol,
+    where one hot symbol would land in one task; a larger set takes a shuffle join.
     """
-    return ticks.join(listed_symbols(watchlists), "symbol", "left_semi")
+    return join_small(ticks, listed_symbols(watchlists), "symbol", "left_semi")
 
 
 def pairs(watchlists: DataFrame) -> DataFrame:

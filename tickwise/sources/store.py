@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickwise.operators.compaction import pick_greatest
+from tickwise.operators.compaction import join_small, pick_greatest
 
 VERSION_PREFIX = "v="
 
@@ -108,7 +108,9 @@ class TableStore:
         fresh = pick_greatest(incoming, keys, order, [c for c in cols if c not in keys])
         if self._exists(self.path(table)):
             days = fresh.select(day_col).distinct()
-            existing = self.spark.read.parquet(self.path(table)).join(days, day_col, "left_semi").select(*cols)
+            # Semi join on the partition column with a small broadcast side: Spark prunes the
+            # table's partitions to the touched days before reading them.
+            existing = join_small(self.spark.read.parquet(self.path(table)), days, day_col, "left_semi").select(*cols)
             merged = pick_greatest(existing.unionByName(fresh.select(*cols)), keys, order,
                                    [c for c in cols if c not in keys])
             # Cut the lineage: the rewrite must not read the partitions it replaces.

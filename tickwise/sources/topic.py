@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickwise import schemas
+from tickwise.operators.compaction import join_small
 
 
 def with_text(records: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day") ->
     sliced = records.withColumn("_slice", F.window("timestamp", every).start)
     # One row per slice of the time range: small, so numbering it in one task is fine.
     slices = sliced.select("_slice").distinct().withColumn("_slice_no", F.row_number().over(Window.orderBy("_slice")) - 1)
-    numbered = sliced.join(F.broadcast(slices), "_slice").drop("_slice")
+    numbered = join_small(sliced, slices, "_slice").drop("_slice")
     numbered.repartition("_slice_no").write.mode("errorifexists").partitionBy("_slice_no").parquet(folder)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
