@@ -50,6 +50,7 @@ class PipelineSettings:
     keep_current: bool = True
     run_ticks: bool = True
     run_metrics: bool = True
+    state_partitions: int | None = None
     watchlists: DataFrame | None = None
     query_names: dict[str, str] = field(default_factory=lambda: {"ticks": "ticks", "metrics": "metrics"})
 
@@ -120,9 +121,23 @@ class TickPipeline:
             writer = (self.metric_revisions(records).writeStream.outputMode("update")
                       .foreachBatch(self.write_metric_batch)
                       .option("checkpointLocation", f"{self.checkpoints}/metrics").queryName(self._name("metrics")))
-            started.append(self._trigger(writer, available_now).start())
+            started.append(self._start_stateful(self._trigger(writer, available_now)))
         return started
 
+    def _start_stateful(self, writer) -> StreamingQuery:
+        """Start the stateful query; its state is split into `state_partitions` when given.
+        The count is fixed at the query's first start and kept in its checkpoint."""
+        n = self.settings.state_partitions
+        if n is None:
+            return writer.start()
+        conf = self.store.spark.conf
+        before = conf.get("spark.sql.shuffle.partitions")
+        conf.set("spark.sql.shuffle.partitions", str(n))
+        try:
+            return writer.start()
+        finally:
+            conf.set("spark.sql.shuffle.partitions", before)
+
     def _name(self, kind: str) -> str:
         return f"{self.settings.query_names.get(kind, kind)}_{abs(hash(self.checkpoints)) % 10**8}"
 
@@ -158,12 +173,14 @@ class TickPipeline:
     def current(self) -> DataFrame:
         return self.store.read(CURRENT, METRICS).select(*METRIC_COLUMNS)
 
-    def late_drops(self) -> DataFrame:
-        """Windows whose stored ticks outnumber what the metrics stream counted: the
+    def late_drops(self, valid_ticks: DataFrame | None = None) -> DataFrame:
+        """Windows whose valid ticks outnumber what the metrics stream counted: the
         difference is the ticks dropped because their window had closed under the watermark.
         Every valid tick reaches the tick store, and the latest revision of a window counts
-        every tick the aggregation accepted, so the difference is exact."""
-        stored = (self.stored_ticks().groupBy("symbol", F.window("event_time", self.settings.window).alias("w"))
+        every tick the aggregation accepted, so the difference is exact. `valid_ticks`
+        defaults to the tick store; a batch decode of the same records gives the same rows."""
+        source = valid_ticks if valid_ticks is not None else self.stored_ticks()
+        stored = (source.groupBy("symbol", F.window("event_time", self.settings.window).alias("w"))
                   .agg(F.count(F.lit(1)).alias("stored_ticks"))
                   .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "stored_ticks"))
