@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tickwise.operators import metrics, ticks, vendor
+from tickwise.operators import contract, metrics, ticks, vendor
+from tickwise.schemas import TICK
 from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_spread
 from tickwise.sources.topic import write_topic
@@ -66,3 +68,11 @@ def vendor_freshness(spark: SparkSession, folder: str) -> DataFrame:
 
 def vendor_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.status_summary(_classified(spark, folder))
+
+
+def conform_vendor_ticks(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor ticks held to the stored tick table's contract: price DECIMAL(12,4) rounded half
+    away from zero, no nulls; rows that break it carry the broken rule in `violation`."""
+    vendor_ticks = vendor.to_ticks(_classified(spark, folder))
+    with_id = StructType([StructField("response_id", LongType()), *TICK.fields])
+    return contract.conform(vendor_ticks.select("response_id", *TICK.fieldNames()), with_id)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.operators import anomalies, metrics, ticks, watchlists
+from tickwise.operators import anomalies, contract, metrics, ticks, watchlists
 from tickwise.operators.compaction import pick_greatest
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -35,6 +35,7 @@ REJECTS = "rejects"
 REVISIONS = "metric_revisions"
 ANOMALY_REVISIONS = "anomalies"
 CURRENT = "current_metrics"
+CONTRACT_REJECTS = "contract_rejects"
 
 
 class RejectedRecords(RuntimeError):
@@ -94,9 +95,17 @@ class TickPipeline:
         try:
             if not _non_empty(revised):
                 return
-            self.store.append_batch(revised.select(*METRIC_COLUMNS), REVISIONS, batch_id)
-            self.store.append_batch(anomalies.revision_anomalies(revised, self.settings.threshold), ANOMALY_REVISIONS,
-                                    batch_id)
+            # Both outputs are held to the stored tables' contract; a row that breaks it (an
+            # overflowing deviation, say) is set aside with the rule it broke.
+            rows = contract.conform(revised.select(*METRIC_COLUMNS), METRICS)
+            found = contract.conform(anomalies.revision_anomalies(revised, self.settings.threshold), ANOMALY)
+            self.store.append_batch(contract.holding(rows), REVISIONS, batch_id)
+            self.store.append_batch(contract.holding(found), ANOMALY_REVISIONS, batch_id)
+            broken = (contract.breaking(rows).select(F.lit(REVISIONS).alias("table_name"), "symbol", "violation")
+                      .unionByName(contract.breaking(found).select(F.lit(ANOMALY_REVISIONS).alias("table_name"),
+                                                                    "symbol", "violation")))
+            if _non_empty(broken):
+                self.store.append_batch(broken, CONTRACT_REJECTS, batch_id)
             if self.settings.keep_current:
                 ensure_checkpoint_dir(self.store.spark)
                 rows = revised.select(*METRIC_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"),
