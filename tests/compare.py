@@ -27,13 +27,13 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return ("f", "nan")
-        return ("f", float(f"{v:.10g}"))
+        return ("f", float(f"{v:.9g}"))
     if isinstance(v, Decimal):
-        return ("f", float(f"{float(v):.10g}")) if v == v else ("f", "nan")
+        return ("f", float(f"{float(v):.9g}")) if v == v else ("f", "nan")
     if isinstance(v, bool):
         return ("b", v)
     if isinstance(v, int):
-        return ("f", float(f"{float(v):.10g}"))
+        return ("f", float(f"{float(v):.9g}"))
     if isinstance(v, (bytes, bytearray)):
         return ("s", bytes(v).decode("utf-8", "replace"))
     return ("s", v) if v is not None else ("n", None)

@@ -12,6 +12,92 @@ from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_spread
 from tickwise.sources.topic import write_topic
 
+# Reference SQL (DuckDB). Status, first that applies: http_error, malformed (not one JSON
+# object), rate_limited (key Note), vendor_error (key 'Error Message'), no_data (series
+# missing, not an object or empty), malformed (newest candle lacks decimal-text close or
+# volume), ok.
+_DECIMAL_TEXT = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+PARSED_RESPONSES_SQL = f"""
+WITH p AS (
+  SELECT response_id, symbol, requested_at, http_status, TRY_CAST(payload AS JSON) AS j FROM vendor_responses),
+q AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
+         CASE WHEN json_type(j) = 'OBJECT' THEN json_keys(j) END AS keys,
+         CASE WHEN json_type(j, '$."Time Series (1min)"') = 'OBJECT'
+              THEN json_extract(j, '$."Time Series (1min)"') END AS series
+  FROM p),
+s AS (
+  SELECT *, list_max(json_keys(series)) AS newest_key, len(json_keys(series)) AS candles FROM q),
+c AS (
+  SELECT *, json_extract_string(json_extract(series, '$."' || newest_key || '"'), '$."4. close"') AS close_text,
+            json_extract_string(json_extract(series, '$."' || newest_key || '"'), '$."5. volume"') AS volume_text
+  FROM s)
+SELECT *,
+  CASE WHEN http_status <> 200 THEN 'http_error' WHEN NOT is_obj THEN 'malformed'
+       WHEN list_contains(keys, 'Note') THEN 'rate_limited' WHEN list_contains(keys, 'Error Message') THEN 'vendor_error'
+       WHEN series IS NULL OR coalesce(candles, 0) = 0 THEN 'no_data'
+       WHEN NOT coalesce(regexp_full_match(close_text, '{_DECIMAL_TEXT}')
+                         AND regexp_full_match(volume_text, '{_DECIMAL_TEXT}'), false) THEN 'malformed'
+       ELSE 'ok' END AS status
+FROM c
+"""
+RESPONSE_STATUS_SQL = f"SELECT response_id, symbol, status FROM ({PARSED_RESPONSES_SQL})"
+STATUS_SUMMARY_SQL = f"SELECT symbol, status, count(*) AS responses FROM ({PARSED_RESPONSES_SQL}) GROUP BY 1, 2"
+
+
+def _ticks_sql(zone: str) -> str:
+    return f"""
+SELECT response_id, symbol, CAST(round(CAST(close_text AS DECIMAL(38,18)), 4) AS DOUBLE) AS price,
+       TRY_CAST(trunc(CAST(volume_text AS DECIMAL(38,18))) AS INTEGER) AS volume,
+       timezone('{zone}', strptime(newest_key, '%Y-%m-%d %H:%M:%S')) AS event_time
+FROM ({PARSED_RESPONSES_SQL}) WHERE status = 'ok'
+"""
+
+
+VENDOR_TICKS_SQL = _ticks_sql("UTC")
+VENDOR_TICKS_NEW_YORK_SQL = _ticks_sql("America/New_York")
+NEWEST_CANDLE_SQL = f"""
+SELECT response_id, symbol, newest_key AS candle_key,
+       timezone('UTC', strptime(newest_key, '%Y-%m-%d %H:%M:%S')) AS candle_time,
+       close_text, volume_text, CAST(candles AS INTEGER) AS candles
+FROM ({PARSED_RESPONSES_SQL}) WHERE is_obj AND coalesce(candles, 0) > 0
+"""
+FRESHNESS_SQL = f"""
+SELECT symbol, count(*) AS responses, min(lag) AS min_lag_seconds, avg(lag) AS avg_lag_seconds,
+       max(lag) AS max_lag_seconds
+FROM (SELECT symbol, (epoch_us(requested_at) - epoch_us(timezone('UTC', strptime(newest_key, '%Y-%m-%d %H:%M:%S'))))
+             / 1e6 AS lag
+      FROM ({PARSED_RESPONSES_SQL}) WHERE status = 'ok')
+GROUP BY symbol
+"""
+DUPLICATE_CANDLES_SQL = f"""
+SELECT symbol, timezone('UTC', strptime(newest_key, '%Y-%m-%d %H:%M:%S')) AS event_time, count(*) AS responses,
+       min(requested_at) AS first_requested_at, max(requested_at) AS last_requested_at,
+       count(DISTINCT close_text) AS closes
+FROM ({PARSED_RESPONSES_SQL}) WHERE status = 'ok' GROUP BY 1, 2 HAVING count(*) > 1
+"""
+CANDLE_BACKFILL_SQL = f"""
+WITH candles AS (
+  SELECT response_id, symbol, requested_at, key,
+         json_extract(series, '$."' || key || '"') AS c
+  FROM (SELECT *, unnest(json_keys(series)) AS key FROM ({PARSED_RESPONSES_SQL}) WHERE status = 'ok')),
+fields AS (
+  SELECT *, json_extract_string(c, '$."1. open"') AS o, json_extract_string(c, '$."2. high"') AS h,
+         json_extract_string(c, '$."3. low"') AS l, json_extract_string(c, '$."4. close"') AS cl,
+         json_extract_string(c, '$."5. volume"') AS v
+  FROM candles),
+kept AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, key ORDER BY requested_at DESC, response_id DESC) AS rn
+  FROM fields WHERE regexp_full_match(cl, '{_DECIMAL_TEXT}') AND regexp_full_match(v, '{_DECIMAL_TEXT}'))
+SELECT symbol, timezone('UTC', strptime(key, '%Y-%m-%d %H:%M:%S')) AS candle_time,
+       CASE WHEN regexp_full_match(o, '{_DECIMAL_TEXT}') THEN CAST(o AS DOUBLE) END AS open,
+       CASE WHEN regexp_full_match(h, '{_DECIMAL_TEXT}') THEN CAST(h AS DOUBLE) END AS high,
+       CASE WHEN regexp_full_match(l, '{_DECIMAL_TEXT}') THEN CAST(l AS DOUBLE) END AS low,
+       CAST(cl AS DOUBLE) AS close, TRY_CAST(trunc(CAST(v AS DECIMAL(38,18))) AS BIGINT) AS volume, response_id
+FROM kept WHERE rn = 1
+"""
+
+
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.classify(read_spread(spark, folder, "vendor_responses"))
 
