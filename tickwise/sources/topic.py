@@ -49,20 +49,24 @@ def read_landed_stream(spark: SparkSession, folder: str, glob: str | None = None
     return reader.parquet(folder)
 
 
-def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day") -> int:
-    """Land topic records as one file per slice of broker time, for an ordered replay.
+def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day", files_per_slice: int = 1) -> int:
+    """Land topic records in slices of broker time, for an ordered replay.
 
-    Each slice becomes one Parquet file, and file modification times are set to rise with
-    the slice, so a file stream with maxFilesPerTrigger=1 replays the topic slice by slice,
-    in broker-time order, as a live consumer would have seen it. Rows are not changed.
-    Returns the number of slices.
+    Each slice is written by `files_per_slice` tasks, as up to that many Parquet files, and
+    file modification times are set to rise with the slice, so a file stream taking
+    `files_per_slice` files per trigger replays the topic slice by slice, in broker-time
+    order, as a live consumer would have seen it. A large topic sets `files_per_slice` so
+    that no task writes more than a few hundred megabytes. Rows are not changed. Returns
+    the number of slices.
     """
     spark = records.sparkSession
     sliced = records.withColumn("_slice", F.window("timestamp", every).start)
     # One row per slice of the time range: small, so numbering it in one task is fine.
     slices = sliced.select("_slice").distinct().withColumn("_slice_no", F.row_number().over(Window.orderBy("_slice")) - 1)
     numbered = join_small(sliced, slices, "_slice").drop("_slice")
-    numbered.repartition("_slice_no").write.mode("errorifexists").partitionBy("_slice_no").parquet(folder)
+    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice))
+    (numbered.repartition(F.col("_slice_no"), part).write.mode("errorifexists")
+     .partitionBy("_slice_no").parquet(folder))
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(folder)
