@@ -47,7 +47,9 @@ def decode(value: bytes | None):
     sym = obj.get("symbol")
     if isinstance(sym, bool) or not isinstance(sym, (str, int, Decimal)):
         return ("bad_symbol", None, None, None, None, None)
-    sym = sym if isinstance(sym, str) else str(sym)
+    if not isinstance(sym, str):
+        m = re.search(r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)', text)
+        sym = m.group(1) if m else str(sym)
     price = obj.get("price")
     if isinstance(price, bool) or not isinstance(price, (int, Decimal)):
         return ("bad_price", None, None, None, None, None)

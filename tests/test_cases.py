@@ -81,3 +81,13 @@ def test_encoding_round_trips(spark, data_dir):
     same = ((log["symbol"] == back["symbol"]) & (log["price"] == back["price"]) & (log["volume"] == back["volume"])
             & (log["event_time"] == back["event_time"]) & (F.col("k") == log["symbol"]))
     assert joined.where(~same).count() == 0
+
+
+def test_limits(spark, data_dir):
+    from tickwise.operators import serving
+    from tickwise.sources.tables import read_table
+
+    log = read_table(spark, f"{data_dir}/sf0.001", "tick_log")
+    assert serving.latest_ticks(log, 0).count() == 0
+    with pytest.raises(ValueError):
+        serving.latest_ticks(log, -1)

@@ -55,6 +55,7 @@ CASES = [
     ('{"symbol": "A", "price": 1, "volume": 1, "event_time": "03/04/2025 10:00"}', "bad_event_time"),
     ('{"symbol": "A", "price": 1, "volume": 1, "event_time": 5}', "bad_event_time"),
     ('{"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00-05:00"}', None),
+    ('{"symbol": 1.50, "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"}', None),
     ('{"symbol": "WDSJ", "price": 15.1156, "volume": 6046', "not_json"),
     ("[1, 2]", "not_json"),
     ("", "not_json"),
@@ -75,3 +76,4 @@ def test_rule_cases(spark):
     assert got[1].price == Decimal("1.0001") and got[1].symbol == "23587"
     assert got[9].price == Decimal("99999999.9999")
     assert got[18].event_time.replace(tzinfo=timezone.utc).hour == 14
+    assert got[19].symbol == "1.50"

@@ -74,9 +74,17 @@ def is_number(kind: Column) -> Column:
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL(")
 
 
-def symbol_text(token: Column, kind: Column) -> Column:
-    """A string token as is, a number token as its text, anything else null."""
-    return F.when((kind == "STRING") | is_number(kind), F.try_variant_get(token, "$", "string"))
+_NUMBER_SYMBOL = r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+
+
+def symbol_text(token: Column, kind: Column, text: Column) -> Column:
+    """A string token as is, a number token as its literal JSON text, anything else null.
+
+    A number's literal is read from the value text (a parsed number would lose its spelling:
+    1.50 would become 1.5); only the rare numeric symbols pay for that match."""
+    literal = F.regexp_extract(text, _NUMBER_SYMBOL, 1)
+    return (F.when(kind == "STRING", F.try_variant_get(token, "$", "string"))
+            .when(is_number(kind), F.coalesce(F.nullif(literal, F.lit("")), F.try_variant_get(token, "$", "string"))))
 
 
 def price_value(token: Column, kind: Column) -> Column:

@@ -46,7 +46,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
 
     fields = typed.select(
         *keep_cols, "value_text", "_object",
-        D.symbol_text(*tk("symbol")).alias("symbol"),
+        D.symbol_text(*tk("symbol"), F.col("value_text")).alias("symbol"),
         D.price_value(*tk("price")).alias("price"),
         D.volume_value(*tk("volume")).alias("volume"),
         D.event_time_value(*tk("event_time")).alias("event_time"),
