@@ -115,6 +115,11 @@ FROM ({_metrics_sql(_MINUTE_US)})
 """
 MINUTE_ANOMALIES_SQL = _anomalies_sql(_MINUTE_US)
 STORED_MINUTE_METRICS_SQL = f"SELECT {_METRIC_COLS} FROM ({_metrics_sql(_MINUTE_US, 'tick_log')})"
+
+
+def metrics_sql_over(ticks_sql: str, micros: int = _MINUTE_US) -> str:
+    """Reference SQL of window metrics over any relation of ticks."""
+    return f"SELECT {_METRIC_COLS} FROM ({_metrics_sql(micros, ticks_sql)})"
 STORED_MINUTE_ANOMALIES_SQL = _anomalies_sql(_MINUTE_US, "tick_log")
 HOURLY_ANOMALIES_SQL = _anomalies_sql(_HOUR_US)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.operators import contract, metrics, ticks, vendor
+from tickwise.plans import topic
 from tickwise.schemas import TICK
 from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_spread
@@ -98,6 +99,17 @@ FROM kept WHERE rn = 1
 """
 
 
+# Vendor mode: ticks published and decoded again, so the tick rules apply to them.
+_VENDOR_TOPIC_TICKS = f"""(
+  SELECT symbol, CAST(round(CAST(close_text AS DECIMAL(38,18)), 4) AS DECIMAL(12,4)) AS price,
+         TRY_CAST(trunc(CAST(volume_text AS DECIMAL(38,18))) AS INTEGER) AS volume,
+         timezone('UTC', strptime(newest_key, '%Y-%m-%d %H:%M:%S')) AS event_time
+  FROM ({PARSED_RESPONSES_SQL})
+  WHERE status = 'ok' AND abs(round(CAST(close_text AS DECIMAL(38,18)), 4)) < 100000000
+    AND TRY_CAST(trunc(CAST(volume_text AS DECIMAL(38,18))) AS INTEGER) IS NOT NULL)"""
+VENDOR_MODE_METRICS_SQL = topic.metrics_sql_over(_VENDOR_TOPIC_TICKS)
+
+
 def _classified(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.classify(read_spread(spark, folder, "vendor_responses"))
 
