@@ -38,10 +38,12 @@ def compound(returns: DataFrame, listings: DataFrame, default_start: float = 100
              chunk_size: int = 1 << 16) -> DataFrame:
     """symbol, seq, price: each symbol's returns compounded in ascending seq from its start
     price, floored at every step. Rows equal in (symbol, seq) are one step."""
-    steps = returns.groupBy("symbol", "seq").agg(F.max("ret").alias("ret"))
+    # One shuffle by (symbol, chunk) serves the de-duplication of steps, the scans within
+    # chunks and the chunk totals: each needs rows clustered by keys that include those two.
+    chunked = returns.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_size))).repartition("symbol", "chunk")
+    steps = chunked.groupBy("symbol", "chunk", "seq").agg(F.max("ret").alias("ret"))
     steps = steps.select(
-        "symbol", "seq",
-        F.floor(F.col("seq") / F.lit(chunk_size)).alias("chunk"),
+        "symbol", "seq", "chunk",
         F.when(F.col("ret").isNotNull(), F.log1p("ret")).otherwise(F.lit(0.0)).alias("x"),
         F.col("ret").isNotNull().alias("has_ret"),
     )
