@@ -164,6 +164,29 @@ class TickPipeline:
             for q in queries:
                 if q.isActive:
                     q.stop()
+        self.progress = {self._kind(q): q.recentProgress for q in queries}
+
+    def _kind(self, q: StreamingQuery) -> str:
+        return "metrics" if (q.name or "").startswith(self.settings.query_names.get("metrics", "metrics")) else "ticks"
+
+    def batch_watermarks(self) -> DataFrame:
+        """One row per micro-batch of the last run's metrics query: batch_id, the event-time
+        watermark it used, its input rows, the rows its state operator dropped as late, and
+        the windows held in state. Drawn from Spark's progress reports (the most recent ones
+        Spark keeps, spark.sql.streaming.numRecentProgressUpdates)."""
+        rows = []
+        for p in getattr(self, "progress", {}).get("metrics", []):
+            ops = p.get("stateOperators") or [{}]
+            watermark = (p.get("eventTime") or {}).get("watermark")
+            rows.append((int(p["batchId"]), watermark, int(p.get("numInputRows") or 0),
+                         int(ops[0].get("numRowsDroppedByWatermark") or 0), int(ops[0].get("numRowsTotal") or 0)))
+        schema = ("batch_id long, watermark_text string, input_rows long, dropped_by_watermark long, "
+                  "windows_in_state long")
+        df = self.store.spark.createDataFrame(rows, schema)
+        # Spark reports the epoch until the first watermark exists.
+        mark = F.try_to_timestamp("watermark_text")
+        return df.select("batch_id", F.when(F.unix_micros(mark) > 0, mark).alias("watermark"), "input_rows",
+                         "dropped_by_watermark", "windows_in_state")
 
     # -- reading the outputs -------------------------------------------------------------
     def stored_ticks(self) -> DataFrame:
