@@ -56,6 +56,7 @@ CASES = [
     ('{"symbol": "A", "price": 1, "volume": 1, "event_time": 5}', "bad_event_time"),
     ('{"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00-05:00"}', None),
     ('{"symbol": 1.50, "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"}', None),
+    ('\n\t {"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"}', None),
     ('{"symbol": "WDSJ", "price": 15.1156, "volume": 6046', "not_json"),
     ("[1, 2]", "not_json"),
     ("", "not_json"),

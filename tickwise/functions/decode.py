@@ -56,7 +56,7 @@ def field_token(strict: Column, lenient: Column, name: str) -> Column:
 def object_check(strict: Column, lenient: Column, text: Column) -> Column:
     """The value was one JSON object under either parse."""
     parsed = strict.isNotNull() | (lenient.isNotNull() & lenient[MALFORMED].isNull())
-    return parsed & F.ltrim(text).startswith("{")
+    return parsed & starts_object(text)
 
 
 def token_type(token: Column) -> Column:
@@ -64,9 +64,14 @@ def token_type(token: Column) -> Column:
     return F.schema_of_variant(token)
 
 
+def starts_object(text: Column) -> Column:
+    """The text's first character other than JSON white space opens an object."""
+    return F.regexp_replace(F.substring(text, 1, 64), r"^[ \t\r\n]+", "").startswith("{")
+
+
 def is_object(parsed: Column, text: Column) -> Column:
     """The text was one JSON object."""
-    return parsed.isNotNull() & parsed[MALFORMED].isNull() & F.ltrim(text).startswith("{")
+    return parsed.isNotNull() & parsed[MALFORMED].isNull() & starts_object(text)
 
 
 def is_number(kind: Column) -> Column:

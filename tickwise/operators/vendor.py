@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.functions.decode import starts_object
 from tickwise.functions.timeutil import MICROS_PER_SECOND, utc_iso_text, wall_time_instant
 from tickwise.operators.compaction import pick_greatest
 
@@ -42,7 +43,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     series = F.try_variant_get(b.getField(SERIES), "$", "map<string,variant>")
     out = parsed.select(
         *responses.columns,
-        (b.isNotNull() & b.getField("_malformed").isNull() & F.ltrim("payload").startswith("{")).alias("is_object"),
+        (b.isNotNull() & b.getField("_malformed").isNull() & starts_object(F.col("payload"))).alias("is_object"),
         b.getField("Note").isNotNull().alias("has_note"),
         b.getField("Error Message").isNotNull().alias("has_error"),
         series.alias("series"),
