@@ -101,11 +101,13 @@ class TableStore:
         return number
 
     def merge_latest(self, incoming: DataFrame, table: str, keys: Sequence[str], order: Sequence[str],
-                     day_col: str) -> None:
+                     day_col: str, unique: bool = False) -> None:
         """Upsert `incoming` into a table partitioned by `day_col`, keeping per key the row
-        greatest by `order`. Only the days present in `incoming` are read and rewritten."""
+        greatest by `order`. Only the days present in `incoming` are read and rewritten.
+        `unique` says `incoming` already has one row per key (an update-mode batch does), so
+        it is not compacted on its own first."""
         cols = incoming.columns
-        fresh = pick_greatest(incoming, keys, order, [c for c in cols if c not in keys])
+        fresh = incoming if unique else pick_greatest(incoming, keys, order, [c for c in cols if c not in keys])
         if self._exists(self.path(table)):
             days = fresh.select(day_col).distinct()
             # Semi join on the partition column with a small broadcast side: Spark prunes the

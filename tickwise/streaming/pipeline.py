@@ -110,7 +110,9 @@ class TickPipeline:
                 ensure_checkpoint_dir(self.store.spark)
                 rows = revised.select(*METRIC_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"),
                                       utc_date("window_start").alias("day"))
-                self.store.merge_latest(rows, CURRENT, ["symbol", "window_start"], ["tick_count", "batch_id"], "day")
+                # An update-mode batch holds one revision per window, so it needs no compaction.
+                self.store.merge_latest(rows, CURRENT, ["symbol", "window_start"], ["tick_count", "batch_id"], "day",
+                                        unique=True)
         finally:
             revised.unpersist()
 
