@@ -62,6 +62,9 @@ def test_revisions_late_data_and_anomalies(spark, scratch):
     assert current.count() == 4 and current.agg(F.sum("tick_count")).first()[0] == 8
     drops = {(r.window_start.strftime("%H:%M"), r.stored_ticks, r.counted_ticks) for r in pipeline.late_drops().collect()}
     assert drops == {("09:30", 6, 5), ("09:32", 1, 0)}
+    marks = {r.batch_id: r.watermark.strftime("%H:%M:%S") if r.watermark else None
+             for r in pipeline.batch_watermarks().collect()}
+    assert [marks[b] for b in range(5)] == [None, "09:28:20", "09:29:00", "09:33:00", "09:33:00"]
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, scratch):
