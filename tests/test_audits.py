@@ -65,3 +65,10 @@ def test_quantiles_are_within_the_rank_bound(spark, data_dir, scale):
             ranks = [i + 1 for i, x in enumerate(values) if abs(x - v) <= 1e-12 * max(1.0, abs(x))]
             assert ranks, (sym, q, v)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (sym, q, n, ranks[:3])
+
+
+def test_sweep_agrees_with_retractions_at_the_default_threshold(spark, data_dir):
+    revisions = read_table(spark, f"{data_dir}/sf0.01", "metric_revisions")
+    row = audits.threshold_sweep(revisions).where(F.col("threshold") == 0.03).first()
+    assert row.retracted_windows == audits.retractions(revisions).count()
+    assert row.alerting_windows >= row.final_alerting_windows

@@ -30,6 +30,7 @@ PAIRS = {
     "current_anomalies": (stored.current_anomalies, stored.CURRENT_ANOMALIES_SQL),
     "anomaly_counts_daily": (stored.anomaly_counts_daily, stored.ANOMALY_COUNTS_DAILY_SQL),
     "anomaly_severity_top": (stored.anomaly_severity_top, stored.SEVERITY_TOP_SQL),
+    "anomaly_threshold_sweep": (stored.anomaly_threshold_sweep, stored.THRESHOLD_SWEEP_SQL),
     "normalise_watchlists": (lists.normalise_watchlists, lists.NORMALISED_WATCHLISTS_SQL),
     "watchlist_ticks": (lists.watchlist_ticks, lists.WATCHLIST_TICKS_SQL),
     "watchlist_latest_metrics": (lists.watchlist_latest_metrics, lists.WATCHLIST_LATEST_METRICS_SQL),

@@ -175,3 +175,31 @@ def severity_top(anomaly_log: DataFrame, limit: int = 25) -> DataFrame:
     top = windows.orderBy(*order).limit(limit)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "symbol", "event_time", "pct_deviation", "price", "revisions")
+
+
+DEFAULT_SWEEP = (0.01, 0.02, 0.03, 0.04, 0.05, 0.075, 0.1)
+
+
+def threshold_sweep(revisions: DataFrame, thresholds=DEFAULT_SWEEP) -> DataFrame:
+    """For each candidate threshold: windows alerting on some revision, windows whose final
+    revision alerts, and windows retracted (alerted, then ended below), scored exactly on
+    the stored decimals. Windows are reduced to two scores first; each is then paired with
+    the handful of thresholds, so the work is one aggregate over the revisions."""
+    score = exact_deviation("max_price", "avg_price")
+    per_window = revisions.withColumn("_score", score).groupBy("symbol", "window_start").agg(
+        F.max("_score").alias("max_score"),
+        F.max(F.struct("tick_count", "created_at", "id", "_score"))["_score"].alias("final_score"),
+    )
+    grid = per_window.select("max_score", "final_score",
+                             F.explode(F.array(*[F.lit(Decimal(str(t))) for t in thresholds])).alias("threshold"))
+    hit = F.coalesce(F.col("max_score") >= F.col("threshold"), F.lit(False))
+    final_hit = F.coalesce(F.col("final_score") >= F.col("threshold"), F.lit(False))
+    out = grid.groupBy("threshold").agg(
+        F.count(F.when(hit, 1)).alias("alerting_windows"),
+        F.count(F.when(final_hit, 1)).alias("final_alerting_windows"),
+        F.count(F.when(hit & ~final_hit, 1)).alias("retracted_windows"),
+    )
+    return out.select(F.col("threshold").cast("double").alias("threshold"), "alerting_windows",
+                      "final_alerting_windows", "retracted_windows",
+                      F.when(F.col("alerting_windows") > 0,
+                             F.col("retracted_windows") / F.col("alerting_windows")).alias("retracted_share"))

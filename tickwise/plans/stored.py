@@ -364,3 +364,29 @@ FROM (SELECT symbol, event_time, max(pct_deviation) AS pct_deviation,
 
 def anomaly_severity_top(spark: SparkSession, folder: str) -> DataFrame:
     return audits.severity_top(_t(spark, folder, "anomaly_log"), 25)
+
+
+THRESHOLD_SWEEP_SQL = """
+WITH w AS (
+  SELECT symbol, window_start,
+         max(CASE WHEN avg_price <> 0 THEN abs(max_price - avg_price) / avg_price END) AS max_score,
+         arg_max(CASE WHEN avg_price <> 0 THEN abs(max_price - avg_price) / avg_price END,
+                 (tick_count, created_at, id)) AS final_score
+  FROM metric_revisions GROUP BY 1, 2),
+g AS (SELECT *, unnest([0.01, 0.02, 0.03, 0.04, 0.05, 0.075, 0.1]) AS threshold FROM w)
+SELECT CAST(threshold AS DOUBLE) AS threshold,
+       count(*) FILTER (WHERE max_score >= threshold) AS alerting_windows,
+       count(*) FILTER (WHERE final_score >= threshold) AS final_alerting_windows,
+       count(*) FILTER (WHERE max_score >= threshold AND NOT coalesce(final_score >= threshold, false))
+         AS retracted_windows,
+       CASE WHEN count(*) FILTER (WHERE max_score >= threshold) > 0
+            THEN count(*) FILTER (WHERE max_score >= threshold AND NOT coalesce(final_score >= threshold, false))
+                 / count(*) FILTER (WHERE max_score >= threshold) END AS retracted_share
+FROM g GROUP BY threshold
+"""
+
+
+def anomaly_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many stored windows alert, alert finally and are retracted at each candidate
+    threshold, to choose the anomaly threshold."""
+    return audits.threshold_sweep(_t(spark, folder, "metric_revisions"))
