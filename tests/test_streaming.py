@@ -124,3 +124,28 @@ def test_stream_equals_batch_however_split(spark, data_dir, scratch):
         final = pipeline.revisions().groupBy("symbol", "window_start").agg(F.max("tick_count").alias("n"))
         batch = metrics.window_metrics(valid).select("symbol", "window_start", F.col("tick_count").alias("n"))
         assert final.exceptAll(batch).count() == 0 and batch.exceptAll(final).count() == 0
+
+
+def test_vendor_stream_handles_each_response_once(spark, data_dir, scratch):
+    from tickwise.operators import vendor
+    from tickwise.sources.tables import read_table
+    from tickwise.streaming.vendor_stream import VendorIngest
+
+    responses = read_table(spark, f"{data_dir}/sf0.01", "vendor_responses")
+    land = f"{scratch}/responses"
+    responses.where(F.col("response_id") <= 100).coalesce(1).write.parquet(f"{land}/a")
+    ingest = VendorIngest(TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt")
+
+    def stream():
+        return spark.readStream.schema(responses.schema).option("recursiveFileLookup", "true").parquet(land)
+
+    ingest.run(stream())
+    first = ingest.ticks().count()
+    # More responses land; the restarted stream takes only those. A retried batch is replaced.
+    responses.where(F.col("response_id") > 100).coalesce(1).write.parquet(f"{land}/b")
+    ingest.run(stream())
+    ingest.write_batch(responses.where(F.col("response_id") > 100), 1)
+    got = ingest.ticks()
+    want = vendor.to_ticks(vendor.classify(responses))
+    assert 0 < first < got.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
