@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,6 +52,7 @@ class PipelineSettings:
     run_ticks: bool = True
     run_metrics: bool = True
     state_partitions: int | None = None
+    enforce_contract: bool = True
     watchlists: DataFrame | None = None
     query_names: dict[str, str] = field(default_factory=lambda: {"ticks": "ticks", "metrics": "metrics"})
 
@@ -95,17 +96,12 @@ class TickPipeline:
         try:
             if not _non_empty(revised):
                 return
-            # Both outputs are held to the stored tables' contract; a row that breaks it (an
-            # overflowing deviation, say) is set aside with the rule it broke.
-            rows = contract.conform(revised.select(*METRIC_COLUMNS), METRICS)
-            found = contract.conform(anomalies.revision_anomalies(revised, self.settings.threshold), ANOMALY)
-            self.store.append_batch(contract.holding(rows), REVISIONS, batch_id)
-            self.store.append_batch(contract.holding(found), ANOMALY_REVISIONS, batch_id)
-            broken = (contract.breaking(rows).select(F.lit(REVISIONS).alias("table_name"), "symbol", "violation")
-                      .unionByName(contract.breaking(found).select(F.lit(ANOMALY_REVISIONS).alias("table_name"),
-                                                                    "symbol", "violation")))
-            if _non_empty(broken):
-                self.store.append_batch(broken, CONTRACT_REJECTS, batch_id)
+            if self.settings.enforce_contract:
+                self._write_conformed(revised, batch_id)
+            else:
+                self.store.append_batch(revised.select(*METRIC_COLUMNS), REVISIONS, batch_id)
+                self.store.append_batch(anomalies.revision_anomalies(revised, self.settings.threshold),
+                                        ANOMALY_REVISIONS, batch_id)
             if self.settings.keep_current:
                 ensure_checkpoint_dir(self.store.spark)
                 rows = revised.select(*METRIC_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"),
@@ -116,6 +112,24 @@ class TickPipeline:
         finally:
             revised.unpersist()
 
+    def _write_conformed(self, revised: DataFrame, batch_id: int) -> None:
+        # Both outputs are held to the stored tables' contract; a row that breaks it (an
+        # overflowing deviation, say) is set aside with the rule it broke. Broken rows are
+        # counted while the outputs are written, so checking for them costs no extra job.
+        rows = contract.conform(revised.select(*METRIC_COLUMNS), METRICS)
+        found = contract.conform(anomalies.revision_anomalies(revised, self.settings.threshold), ANOMALY)
+        seen = {}
+        for name, conformed in ((REVISIONS, rows), (ANOMALY_REVISIONS, found)):
+            watch = Observation(f"{name}_{batch_id}")
+            observed = conformed.observe(watch, F.count(F.col("violation")).alias("broken"))
+            self.store.append_batch(contract.holding(observed), name, batch_id)
+            seen[name] = watch.get.get("broken", 0)
+        broken = [contract.breaking(df).select(F.lit(name).alias("table_name"), "symbol", "violation")
+                  for name, df in ((REVISIONS, rows), (ANOMALY_REVISIONS, found)) if seen[name]]
+        if broken:
+            union = broken[0] if len(broken) == 1 else broken[0].unionByName(broken[1])
+            self.store.append_batch(union, CONTRACT_REJECTS, batch_id)
+
     # -- queries -------------------------------------------------------------------------
     def metric_revisions(self, records: DataFrame) -> DataFrame:
         valid = ticks.decode_ticks(records).withWatermark("event_time", self.settings.watermark)
