@@ -66,7 +66,7 @@ def token_type(token: Column) -> Column:
 
 def starts_object(text: Column) -> Column:
     """The text's first character other than JSON white space opens an object."""
-    return F.regexp_replace(F.substring(text, 1, 64), r"^[ \t\r\n]+", "").startswith("{")
+    return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
 def is_object(parsed: Column, text: Column) -> Column:
