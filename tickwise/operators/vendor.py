@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tickwise.functions.decode import starts_object
-from tickwise.functions.timeutil import MICROS_PER_SECOND, utc_iso_text, wall_time_instant
+from tickwise.functions.timeutil import MICROS_PER_SECOND, utc_date, utc_iso_text, wall_time_instant
 from tickwise.operators.compaction import pick_greatest
 
 SERIES = "Time Series (1min)"
@@ -165,3 +166,35 @@ def tick_records(vendor_ticks: DataFrame, source: str = VENDOR_SOURCE) -> DataFr
                               F.lit(source).alias("source")))
     return vendor_ticks.select("response_id", F.encode("symbol", "UTF-8").alias("key"),
                                F.encode(body, "UTF-8").alias("value"))
+
+
+def poll_gaps(classified: DataFrame) -> DataFrame:
+    """Per symbol, the time between consecutive usable polls and how many polls brought no
+    newer candle than the poll before: symbol, polls, gaps, min/avg/max_gap_seconds,
+    stale_polls.
+
+    Consecutive pairs are found within (symbol, UTC day) partitions; the first poll of a day
+    is paired with the last poll of the symbol's previous day through a table of one row per
+    (symbol, day). A symbol with most of the polls is thus spread over its days instead of
+    being ordered in one task.
+    """
+    ok = classified.where(F.col("status") == OK).select(
+        "symbol", "response_id", "requested_at", F.col("newest_key").alias("candle"),
+        utc_date("requested_at").alias("day"))
+    in_day = Window.partitionBy("symbol", "day").orderBy("requested_at", "response_id")
+    paired = ok.withColumn("_prev", F.lag(F.struct("requested_at", "candle")).over(in_day))
+    last_of_day = ok.groupBy("symbol", "day").agg(
+        F.max(F.struct("requested_at", "response_id", "candle")).alias("_last"))
+    before = Window.partitionBy("symbol").orderBy("day")
+    carried = last_of_day.select("symbol", "day", F.lag(F.struct(
+        F.col("_last.requested_at").alias("requested_at"), F.col("_last.candle").alias("candle"))).over(before)
+        .alias("_carry"))
+    rows = paired.join(carried, ["symbol", "day"]).withColumn("_p", F.coalesce("_prev", "_carry"))
+    gap = (F.unix_micros("requested_at") - F.unix_micros(F.col("_p.requested_at"))) / F.lit(float(MICROS_PER_SECOND))
+    stale = F.col("_p").isNotNull() & (F.col("candle") <= F.col("_p.candle"))
+    return rows.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.count(gap).alias("gaps"),
+        F.min(gap).alias("min_gap_seconds"), F.avg(gap).alias("avg_gap_seconds"), F.max(gap).alias("max_gap_seconds"),
+        F.count(F.when(stale, 1)).alias("stale_polls"),
+    )

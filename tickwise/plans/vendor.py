@@ -168,6 +168,28 @@ def vendor_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.status_summary(_classified(spark, folder))
 
 
+POLL_GAPS_SQL = f"""
+WITH ok AS (
+  SELECT symbol, response_id, requested_at, newest_key AS candle FROM ({PARSED_RESPONSES_SQL}) WHERE status = 'ok'),
+p AS (
+  SELECT *, lag(requested_at) OVER (PARTITION BY symbol ORDER BY requested_at, response_id) AS prev_at,
+            lag(candle) OVER (PARTITION BY symbol ORDER BY requested_at, response_id) AS prev_candle
+  FROM ok)
+SELECT symbol, count(*) AS polls, count(prev_at) AS gaps,
+       min((epoch_us(requested_at) - epoch_us(prev_at)) / 1e6) AS min_gap_seconds,
+       avg((epoch_us(requested_at) - epoch_us(prev_at)) / 1e6) AS avg_gap_seconds,
+       max((epoch_us(requested_at) - epoch_us(prev_at)) / 1e6) AS max_gap_seconds,
+       count(*) FILTER (WHERE prev_at IS NOT NULL AND candle <= prev_candle) AS stale_polls
+FROM p GROUP BY symbol
+"""
+
+
+def vendor_poll_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, the spacing of usable polls and how many brought no newer candle, to size
+    the polling interval."""
+    return vendor.poll_gaps(_classified(spark, folder))
+
+
 def conform_vendor_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Vendor ticks held to the stored tick table's contract: price DECIMAL(12,4) rounded half
     away from zero, no nulls; rows that break it carry the broken rule in `violation`."""
