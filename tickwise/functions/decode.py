@@ -14,11 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.functions.numeric import PRICE, PRICE_LIMIT
 from tickwise.functions.timeutil import parse_iso_instant
 
-MALFORMED = "_malformed"
-TICK_TOKENS = (
-    "symbol VARIANT, price VARIANT, volume VARIANT, event_time VARIANT, source VARIANT, "
-    f"{MALFORMED} STRING"
-)
+TICK_TOKENS = "symbol VARIANT, price VARIANT, volume VARIANT, event_time VARIANT, source VARIANT"
 
 # Reasons a record is not a valid tick, in the order they are checked.
 NOT_JSON = "not_json"
@@ -26,7 +22,6 @@ BAD_SYMBOL = "bad_symbol"
 BAD_PRICE = "bad_price"
 BAD_VOLUME = "bad_volume"
 BAD_EVENT_TIME = "bad_event_time"
-REASONS = (NOT_JSON, BAD_SYMBOL, BAD_PRICE, BAD_VOLUME, BAD_EVENT_TIME)
 
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
@@ -35,28 +30,43 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 FIELDS = ("symbol", "price", "volume", "event_time", "source")
 
 
-def parse_tokens(text: Column) -> Column:
-    """Struct of VARIANT fields, plus the raw text under _malformed when it is not JSON.
+# JSON parsers stop at the end of the first value and ignore what follows it. So a text is parsed
+# as the first element of an array that ends in a marker: the marker is the second element
+# exactly if the text is one value.
+END = "_end"
 
-    This parser accepts NaN and Infinity literals and repeated keys (the last one wins)."""
-    return F.from_json(text, TICK_TOKENS, {"columnNameOfCorruptRecord": MALFORMED, "mode": "PERMISSIVE"})
+
+def _in_array(text: Column) -> Column:
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+
+
+def parse_object(text: Column, fields: str) -> Column:
+    """Array whose first element is a struct of the named fields. This parser accepts NaN and
+    Infinity literals and repeated keys (the last one wins)."""
+    return F.from_json(_in_array(text), f"array<struct<{fields}, {END} VARIANT>>", {"allowSingleQuotes": "false"})
+
+
+def object_in(parsed: Column, text: Column) -> Column:
+    """`text` was one JSON object, given its `parse_object`."""
+    ends = F.get(parsed, F.lit(1)).getField(END).isNotNull()
+    return F.coalesce(ends, F.lit(False)) & starts_object(text)
 
 
 def strict_parse(text: Column) -> Column:
-    """The whole value as one VARIANT; null unless it is strict JSON without repeated keys.
-    It is the cheaper parse, so it is tried first."""
-    return F.try_parse_json(text)
+    """VARIANT array whose first element is the value; null unless it is strict JSON without
+    repeated keys. It is the cheaper parse, so it is tried first."""
+    return F.try_parse_json(_in_array(text))
 
 
 def field_token(strict: Column, lenient: Column, name: str) -> Column:
     """A field of the strictly parsed value or, when that failed, of the lenient parse."""
-    return F.coalesce(F.try_variant_get(strict, f"$.{name}", "variant"), lenient[name])
+    return F.coalesce(F.try_variant_get(strict, f"$[0].{name}", "variant"), F.get(lenient, F.lit(0)).getField(name))
 
 
 def object_check(strict: Column, lenient: Column, text: Column) -> Column:
-    """The value was one JSON object under either parse."""
-    parsed = strict.isNotNull() | (lenient.isNotNull() & lenient[MALFORMED].isNull())
-    return parsed & starts_object(text)
+    """The value was one JSON object, in valid UTF-8, under either parse."""
+    one = F.try_variant_get(strict, f"$[1].{END}", "int").isNotNull() & starts_object(text)
+    return F.coalesce((one | object_in(lenient, text)) & F.is_valid_utf8(text), F.lit(False))
 
 
 def token_type(token: Column) -> Column:
@@ -69,11 +79,6 @@ def starts_object(text: Column) -> Column:
     return F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
 
 
-def is_object(parsed: Column, text: Column) -> Column:
-    """The text was one JSON object."""
-    return parsed.isNotNull() & parsed[MALFORMED].isNull() & starts_object(text)
-
-
 def is_number(kind: Column) -> Column:
     """The variant type name is a JSON number's."""
     return kind.isin(*_NUMBER_TYPES) | kind.startswith("DECIMAL(")
@@ -85,11 +90,13 @@ _NUMBER_SYMBOL = r'"symbol"\s*:\s*(-?[0-9][0-9.eE+-]*)'
 def symbol_text(token: Column, kind: Column, text: Column) -> Column:
     """A string token as is, a number token as its literal JSON text, anything else null.
 
-    A number's literal is read from the value text (a parsed number would lose its spelling:
-    1.50 would become 1.5); only the rare numeric symbols pay for that match."""
-    literal = F.regexp_extract(text, _NUMBER_SYMBOL, 1)
+    A parsed number has lost its spelling (1.50 would become 1.5), so the literal is read from the
+    value text: the first number under the key "symbol" that equals the parsed one, as other
+    objects in the value can have that key too. Only the rare numeric symbols pay for that."""
+    parsed = F.try_variant_get(token, "$", "double")
+    literals = F.filter(F.regexp_extract_all(text, F.lit(_NUMBER_SYMBOL), F.lit(1)), lambda x: x.try_cast("double") == parsed)
     return (F.when(kind == "STRING", F.try_variant_get(token, "$", "string"))
-            .when(is_number(kind), F.coalesce(F.nullif(literal, F.lit("")), F.try_variant_get(token, "$", "string"))))
+            .when(is_number(kind), F.coalesce(F.get(literals, F.lit(0)), F.try_variant_get(token, "$", "string"))))
 
 
 def price_value(token: Column, kind: Column) -> Column:

@@ -29,12 +29,6 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def utc_day_start(ts: Column | str) -> Column:
-    """Midnight UTC of the day holding the timestamp."""
-    micros = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)) * F.lit(MICROS_PER_DAY)
-    return F.timestamp_micros(micros.cast("long"))
-
-
 def utc_time_label(ts: Column | str) -> Column:
     """'HH:mm:ss' of the timestamp in UTC, 24-hour and zero-padded."""
     secs = F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_SECOND)), F.lit(86_400))

@@ -36,11 +36,12 @@ def deviation_scores(metrics: DataFrame) -> DataFrame:
     )
 
 
-def detect(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+def detect(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD, keep: tuple[str, ...] = ()) -> DataFrame:
     """Anomaly rows of the windows scoring at least `threshold`.
 
     symbol, price (the window maximum), avg_price (rounded mean), pct_deviation (the score
-    rounded half away from zero to four places), event_time (the window end).
+    rounded half away from zero to four places), event_time (the window end); then the columns
+    named by `keep`.
     """
     score = float_deviation("max_price", float_mean("price_sum", "tick_count"))
     return metrics.where(score >= F.lit(threshold)).select(
@@ -49,6 +50,7 @@ def detect(metrics: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFram
         "avg_price",
         round_half_up(score, 4, DEVIATION).alias("pct_deviation"),
         F.col("window_end").alias("event_time"),
+        *keep,
     )
 
 
@@ -64,9 +66,3 @@ def score_revisions(revisions: DataFrame, threshold: float = DEFAULT_THRESHOLD)
         round_half_up(score, 4, DEVIATION).alias("pct_deviation"),
         F.col("window_end").alias("event_time"),
     )
-
-
-def revision_anomalies(revisions: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
-    """Anomaly rows of metric revisions that carry `price_sum` (a streaming batch), scored in
-    doubles like `detect`."""
-    return detect(revisions, threshold)

@@ -45,14 +45,3 @@ def final_revisions(revisions: DataFrame, payload: Sequence[str] | None = None)
     keep = list(payload) if payload is not None else [c for c in revisions.columns if c not in ("symbol", "window_start")]
     return pick_greatest(revisions, ["symbol", "window_start"], REVISION_ORDER, keep)
 
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = 1_000_000) -> DataFrame:
-    """Join `big` with `small`, broadcasting `small` only when a count shows it has at most
-    `max_rows` rows; beyond that, a shuffle join (with adaptive skew handling) is used.
-
-    The count is one aggregate over the small side, which is already reduced (a distinct
-    set or a per-key aggregate) wherever this is called.
-    """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)

@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType, DoubleType, FloatType, StructType
 
 def _typed(col: Column, dtype) -> Column:
     if isinstance(dtype, DecimalType):
-        return F.round(col.cast(DecimalType(38, 18)), dtype.scale).try_cast(dtype)
+        return F.round(col.try_cast(DecimalType(38, 18)), dtype.scale).try_cast(dtype)
     return col.try_cast(dtype)
 
 

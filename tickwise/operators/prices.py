@@ -9,8 +9,8 @@ of log1p(r) and m_i the least S_k over the steps k <= i that have a return,
 Running sums and minima are associative, so they are computed as a two-level prefix scan:
 each symbol's steps are cut into chunks of consecutive seq numbers, scanned in parallel,
 and stitched together with a small scan over the chunk totals. A hot symbol is thereby
-spread over many tasks instead of sorting its whole history in one. Returns must be
-greater than -1, as a price cannot fall to zero or below before the floor applies.
+spread over many tasks instead of sorting its whole history in one. A return of -1 or less
+takes any price to the floor, as does the finite fall that stands for it in the sums.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+#: Logarithm of a fall that takes any double to below any floor.
+TOTAL_LOSS = -1000.0
+
+
 def start_prices(returns: DataFrame, listings: DataFrame, default_start: float = 100.0) -> DataFrame:
     """symbol, start_price, defaulted for each distinct symbol of `returns`: the listed
     start price when present and not null, else `default_start`."""
@@ -44,7 +48,7 @@ def compound(returns: DataFrame, listings: DataFrame, default_start: float = 100
     steps = chunked.groupBy("symbol", "chunk", "seq").agg(F.max("ret").alias("ret"))
     steps = steps.select(
         "symbol", "seq", "chunk",
-        F.when(F.col("ret").isNotNull(), F.log1p("ret")).otherwise(F.lit(0.0)).alias("x"),
+        F.when(F.col("ret") <= -1, F.lit(TOTAL_LOSS)).when(F.col("ret").isNotNull(), F.log1p("ret")).otherwise(F.lit(0.0)).alias("x"),
         F.col("ret").isNotNull().alias("has_ret"),
     )
     # Level 1: prefix sums and minima within each chunk, chunks in parallel.

@@ -3,7 +3,7 @@ the chart series, as text columns ready to show."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.window import Window
 from tickwise.functions.text import money_or_dash, money_text, percent_text, thousands_text
 from tickwise.functions.timeutil import utc_time_label
 from tickwise.operators import serving
+from tickwise.sources.store import TableStore
 
 
 def _numbered(top: DataFrame, order) -> DataFrame:
@@ -69,6 +70,12 @@ class Dashboard:
     series: DataFrame
 
 
+def store_dashboard(store: TableStore, board: Dashboard) -> None:
+    """Write every list of a refresh as the next version of the table of its name."""
+    for part in fields(board):
+        store.replace(getattr(board, part.name), part.name)
+
+
 def dashboard(revisions: DataFrame, ticks: DataFrame, anomalies: DataFrame, symbol: str) -> Dashboard:
     """Everything one dashboard refresh shows: the cards, the 20 newest ticks, the 10 newest
     anomalies and the selected symbol's 30 newest revisions as a series, oldest first."""

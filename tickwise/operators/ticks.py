@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tickwise.functions import decode as D
 
 
-def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "offset"), with_text: bool = True) -> DataFrame:
     """Topic records with their decoded tick fields and a `reason` (null when valid).
 
     Returns the `keep` columns of each record with value_text, symbol, price DECIMAL(12,4),
     volume INT, event_time TIMESTAMP (UTC), source and reason. Only `value` and the kept
-    columns are read from the source.
+    columns are read from the source. Without `with_text` the value text, which can be long,
+    is left out of the result.
     """
     records = records.select(*dict.fromkeys([*keep, "value"]))
     keep_cols = list(keep)
@@ -28,7 +29,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
     strict = records.select(*keep_cols, text.alias("value_text")).withColumn(
         "_strict", D.strict_parse(F.col("value_text")))
     parsed = strict.withColumn(
-        "_lenient", F.when(F.col("_strict").isNull(), D.parse_tokens(F.col("value_text"))))
+        "_lenient", F.when(F.col("_strict").isNull(), D.parse_object(F.col("value_text"), D.TICK_TOKENS)))
     names = D.FIELDS
     tokens = parsed.select(
         *keep_cols, "value_text",
@@ -53,7 +54,7 @@ def decode_records(records: DataFrame, keep: tuple[str, ...] = ("partition", "of
         D.string_value(*tk("source")).alias("source"),
     )
     reason = D.first_failure(F.col("_object"), F.col("symbol"), F.col("price"), F.col("volume"), F.col("event_time"))
-    decoded = fields.withColumn("reason", reason).drop("_object")
+    decoded = fields.withColumn("reason", reason).drop("_object", *([] if with_text else ["value_text"]))
     # Emit each decoded record through a one-row generator. Filters on the decoded columns
     # (valid or rejected) then stay above it; without it the optimizer pushes them down
     # past the parse, where each reference to a field would parse the JSON value again.
@@ -75,4 +76,4 @@ def rejects(decoded: DataFrame) -> DataFrame:
 
 def decode_ticks(records: DataFrame) -> DataFrame:
     """Shorthand: the valid ticks of topic records."""
-    return valid_ticks(decode_records(records))
+    return valid_ticks(decode_records(records, with_text=False))

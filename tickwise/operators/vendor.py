@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tickwise.functions.decode import starts_object
+from tickwise.functions.decode import object_in, parse_object
 from tickwise.functions.timeutil import MICROS_PER_SECOND, utc_date, utc_iso_text, wall_time_instant
 from tickwise.operators.compaction import pick_greatest
 
 SERIES = "Time Series (1min)"
-BODY = f"`{SERIES}` VARIANT, Note VARIANT, `Error Message` VARIANT, _malformed STRING"
+BODY = f"`{SERIES}`: VARIANT, Note: VARIANT, `Error Message`: VARIANT"
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 OK = "ok"
@@ -27,7 +27,6 @@ MALFORMED = "malformed"
 RATE_LIMITED = "rate_limited"
 VENDOR_ERROR = "vendor_error"
 NO_DATA = "no_data"
-STATUSES = (OK, HTTP_ERROR, MALFORMED, RATE_LIMITED, VENDOR_ERROR, NO_DATA)
 VENDOR_SOURCE = "vendor_feed"
 
 
@@ -38,17 +37,20 @@ def _field(candle: Column, name: str) -> Column:
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Responses with the parsed body's parts: is_object, has_note, has_error, series
     (map of candle key to candle), newest_key, newest (the candle), close_text, volume_text."""
-    body = F.from_json("payload", BODY, {"columnNameOfCorruptRecord": "_malformed"})
-    parsed = responses.withColumn("_b", body)
-    b = F.col("_b")
+    parsed = responses.withColumn("_p", parse_object(F.col("payload"), BODY))
+    b = F.get("_p", F.lit(0))
     series = F.try_variant_get(b.getField(SERIES), "$", "map<string,variant>")
     out = parsed.select(
         *responses.columns,
-        (b.isNotNull() & b.getField("_malformed").isNull() & starts_object(F.col("payload"))).alias("is_object"),
+        object_in(F.col("_p"), F.col("payload")).alias("is_object"),
         b.getField("Note").isNotNull().alias("has_note"),
         b.getField("Error Message").isNotNull().alias("has_error"),
         series.alias("series"),
     )
+    # A one-row generator keeps later filters and projections above the parse; pushed below it,
+    # each of their references would parse the body again.
+    row = F.struct(*[F.col(c) for c in out.columns])
+    out = out.select(F.explode(F.array(row)).alias("_r")).select("_r.*")
     out = out.withColumn("newest_key", F.array_max(F.map_keys("series")))
     out = out.withColumn("newest", F.try_element_at("series", F.col("newest_key")))
     return out.withColumn("close_text", _field(F.col("newest"), "4. close")).withColumn(

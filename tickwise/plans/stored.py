@@ -8,9 +8,11 @@ tests compare the jobs with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.operators import audits, reports, serving
 from tickwise.operators.anomalies import score_revisions
+from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_table
 
 
@@ -153,11 +155,16 @@ WHERE rn = 1
 
 
 def dashboard_refresh(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
-    """The summary cards of one refresh; the tick, anomaly and series lists come with it."""
-    s = symbol if symbol is not None else _test_symbol(spark, folder)
+    """One refresh: the cards, the newest ticks and anomalies and the selected symbol's price
+    series are stored as the dashboard's tables; returns the stored cards. Without a symbol the
+    first one in the symbol picker is selected."""
+    revisions = _t(spark, folder, "metric_revisions")
+    s = symbol if symbol is not None else revisions.agg(F.min("symbol")).first()[0] or ""
     board = reports.dashboard(_t(spark, folder, "metric_revisions"), _t(spark, folder, "tick_log"),
                               _t(spark, folder, "anomaly_log"), s)
-    return board.cards
+    store = TableStore(spark, work_root(spark, "dashboard_refresh"))
+    reports.store_dashboard(store, board)
+    return store.read("cards")
 
 
 SYMBOL_LIST_SQL = """

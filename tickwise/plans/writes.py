@@ -24,6 +24,7 @@ CURRENT_METRICS = "current_metrics"
 ANOMALIES = "anomalies"
 TICKS_BY_DAY = "ticks_by_day"
 TICK_STORE = "tick_store"
+HIGHEST_ID = "tick_store_highest_id"
 
 
 def _store(spark: SparkSession, purpose: str) -> TableStore:
@@ -33,17 +34,24 @@ def _store(spark: SparkSession, purpose: str) -> TableStore:
 # -- library functions: take a store ---------------------------------------------------------
 
 def backfill_metrics_into(store: TableStore, tick_log: DataFrame) -> DataFrame:
-    """Recompute final one-minute metrics from all stored ticks and replace the stored rows
-    of those windows' days. Returns the current-metrics table."""
+    """Recompute final one-minute metrics from the given ticks and put them in place of the stored
+    rows of the same windows; all others stay. Returns the current-metrics table."""
+    ensure_checkpoint_dir(store.spark)
     fresh = metrics.metric_columns(metrics.window_metrics(tick_log, "1 minute"))
-    store.replace_partitions(fresh.withColumn("day", utc_date("window_start")), CURRENT_METRICS, ["day"])
+    store.replace_keys(fresh.withColumn("day", utc_date("window_start")), CURRENT_METRICS, ["symbol", "window_start"], "day")
     return store.read(CURRENT_METRICS).select(*METRIC_COLUMNS)
 
 
 def backfill_anomalies_into(store: TableStore, tick_log: DataFrame, threshold: float = 0.03) -> DataFrame:
-    """Recompute final one-minute anomalies from all stored ticks and swap them in for the
-    stored anomaly changelog as one new version. Returns the stored anomalies."""
-    fresh = anomalies.detect(metrics.window_metrics(tick_log, "1 minute"), threshold)
+    """Recompute final one-minute anomalies from the given ticks. Stored anomalies of the recomputed
+    windows go, whether or not the windows still alert; those of other windows stay. The result is
+    the table's next version. Returns the stored anomalies."""
+    windows = metrics.window_metrics(tick_log, "1 minute")
+    fresh = anomalies.detect(windows, threshold).select(*ANOMALY_COLUMNS)
+    if store.holds(ANOMALIES):
+        recomputed = windows.select("symbol", F.col("window_end").alias("event_time"))
+        kept = store.read(ANOMALIES).select(*ANOMALY_COLUMNS).join(recomputed, ["symbol", "event_time"], "left_anti")
+        fresh = fresh.unionByName(kept.select(*ANOMALY_COLUMNS))
     store.replace(fresh, ANOMALIES)
     return store.read(ANOMALIES).select(*ANOMALY_COLUMNS)
 
@@ -60,10 +68,20 @@ def upsert_current_into(store: TableStore, revisions: DataFrame) -> DataFrame:
 
 def dedupe_ticks_into(store: TableStore, tick_log: DataFrame) -> DataFrame:
     """Write the stored ticks without repeated copies as the tick table's next version."""
+    _remember_ids(store, tick_log.agg(F.max("id")).first()[0])
     store.replace(audits.dedupe_ticks(tick_log), TICK_STORE)
     return store.read(TICK_STORE)
 
 
+def _remember_ids(store: TableStore, given: int | None) -> int:
+    """The highest row id ever given in the tick store, counting `given`; kept in a table of its own,
+    since the rows that had an id can go."""
+    known = store.read(HIGHEST_ID).first()[0] if store.holds(HIGHEST_ID) else 0
+    if (given or 0) > known:
+        store.replace(store.spark.createDataFrame([(given,)], "id long"), HIGHEST_ID)
+    return max(known, given or 0)
+
+
 def store_ticks_by_day(store: TableStore, valid: DataFrame) -> DataFrame:
     """Write ticks partitioned by UTC event day; rewriting a day replaces only that day.
     A filter on `day` then reads only the matching folders."""
@@ -75,20 +93,17 @@ def store_ticks_by_day(store: TableStore, valid: DataFrame) -> DataFrame:
 def stamp_and_append(store: TableStore, valid: DataFrame, loaded_at: dt.datetime | None = None) -> DataFrame:
     """Append ticks to the tick store with a row id and a load time, as an insert would.
 
-    Ids continue after the greatest id already stored, so they stay unique across loads and
-    restarts and rise from one load to the next; all rows of a load share its load time.
-    One writer per store is assumed. Returns this load's (partition, offset, id, created_at).
+    Ids continue after the greatest id ever given, so they stay unique across loads, restarts and
+    removals, and rise from one load to the next; all rows of a load share its load time, a UTC
+    instant. One writer per store is assumed. Returns this load's (partition, offset, id, created_at).
     """
-    stamp = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    existing = store.read(TICK_STORE) if store.exists(TICK_STORE) else None
-    first = 1
-    if existing is not None:
-        top = existing.agg(F.max("id")).collect()[0][0]
-        first = (top or 0) + 1
-    stamped = wire.stamp_rows(valid, first, stamp)
-    store.append(stamped, TICK_STORE)
-    loaded = store.read(TICK_STORE).where(F.col("created_at") == F.lit(stamp).cast("timestamp"))
-    return loaded.select("partition", "offset", "id", "created_at")
+    stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
+    stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
+    highest = lambda: store.read(TICK_STORE).agg(F.max("id")).first()[0] if store.holds(TICK_STORE) else None
+    first = _remember_ids(store, highest()) + 1
+    store.append(wire.stamp_rows(valid, first, stamp), TICK_STORE)
+    _remember_ids(store, highest())
+    return store.read(TICK_STORE).where(F.col("id") >= first).select("partition", "offset", "id", "created_at")
 
 
 # -- registered jobs ---------------------------------------------------------------------------

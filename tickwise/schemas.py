@@ -79,15 +79,7 @@ VENDOR_RESPONSE = _schema(
     ("http_status", IntegerType()),
     ("payload", StringType()),
 )
-VENDOR_TICK = _schema(
-    ("response_id", LongType()),
-    ("symbol", StringType()),
-    ("price", DoubleType()),
-    ("volume", IntegerType()),
-    ("event_time", TimestampType()),
-)
 
 LISTINGS = _schema(("symbol", StringType()), ("start_price", DoubleType()))
 WATCHLISTS = _schema(("watchlist_id", LongType()), ("symbols", StringType()), ("updated_at", TimestampType()))
 TICK_RETURNS = _schema(("symbol", StringType()), ("seq", LongType()), ("ret", DoubleType()))
-START_PRICE = _schema(("symbol", StringType()), ("start_price", DoubleType()), ("defaulted", BooleanType()))

@@ -30,16 +30,17 @@ def read_rows(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return spark.read.jdbc(url, table, properties=properties or {})
 
 
-class JdbcBatchWriter:
-    """A foreachBatch writer appending each non-empty micro-batch to one database table."""
+class JdbcSink:
+    """Takes the place of a table store as the sink of a tick pipeline: each non-empty micro-batch is
+    appended to the database table of the same name."""
 
-    def __init__(self, url: str, table: str, properties: dict[str, str] | None = None):
-        self.url, self.table, self.properties = url, table, properties or {}
+    def __init__(self, url: str, properties: dict[str, str] | None = None, write=append_rows):
+        self.url, self.properties, self.write = url, properties or {}, write
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+    def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
+        df = df.persist()
         try:
-            if not batch.isEmpty():
-                append_rows(batch, self.url, self.table, self.properties)
+            if not df.isEmpty():
+                self.write(df, self.url, table, self.properties)
         finally:
-            batch.unpersist()
+            df.unpersist()

@@ -7,6 +7,7 @@ Four write patterns cover the pipeline's needs without a table format:
 - `replace_partitions`: dynamic partition overwrite; rewriting a day replaces that day only.
 - `replace`: a new numbered version folder; readers take the newest version whose write
   committed (Spark's `_SUCCESS` marker), so a swap is atomic and a failed write is ignored.
+  `append` adds to that version.
 - `merge_latest`: upsert by key into a day-partitioned table, keeping per key the row that
   is greatest by given order columns. Only touched days are read and rewritten, and the
   result does not depend on merge order, so a repeated merge changes nothing.
@@ -20,7 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tickwise.operators.compaction import join_small, pick_greatest
+from tickwise.operators.compaction import pick_greatest
 
 VERSION_PREFIX = "v="
 
@@ -59,26 +60,41 @@ class TableStore:
                 out.append((int(name[len(VERSION_PREFIX):]), bool(done)))
         return sorted(out)
 
+    def _current(self, table: str) -> str | None:
+        """The folder that holds the table's rows: its newest committed version, or the table's own
+        folder when it has no versions. None when nothing was ever committed."""
+        versions = self._versions(table)
+        committed = [n for n, done in versions if done]
+        if committed:
+            return f"{self.path(table)}/{VERSION_PREFIX}{committed[-1]}"
+        return self.path(table) if not versions and self.exists(table) else None
+
     # -- reading -----------------------------------------------------------------------
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
-        """The table's rows; the newest committed version of a replaced table; an absent
-        table reads as empty when a schema is given."""
-        committed = [n for n, done in self._versions(table) if done]
-        if committed:
-            return self.spark.read.parquet(f"{self.path(table)}/{VERSION_PREFIX}{committed[-1]}")
-        if self._exists(self.path(table)):
-            return self.spark.read.parquet(self.path(table))
+        """The table's rows; an absent table, or one whose first version was never committed,
+        reads as empty when a schema is given."""
+        current = self._current(table)
+        if current:
+            return self.spark.read.parquet(current)
         if schema is None:
             raise FileNotFoundError(self.path(table))
         return self.spark.createDataFrame([], schema)
 
+    def holds(self, table: str) -> bool:
+        return self._current(table) is not None
+
     # -- writing -----------------------------------------------------------------------
     def append_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
         """Write one micro-batch to its own folder; a retry of the batch overwrites it."""
         df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={int(batch_id)}")
 
     def append(self, df: DataFrame, table: str) -> None:
-        df.write.mode("append").parquet(self.path(table))
+        """Add rows to the table's current version, or make them its first."""
+        current = self._current(table)
+        if current:
+            df.write.mode("append").parquet(current)
+        else:
+            self.replace(df, table)
 
     def replace_partitions(self, df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
         """Overwrite only the partitions present in `df`.
@@ -92,8 +108,7 @@ class TableStore:
     def replace(self, df: DataFrame, table: str) -> int:
         """Write `df` as the table's next version and return its number.
 
-        The data is checkpointed first when it reads the table itself, so the new version
-        never depends on files of the one it supersedes.
+        `df` may read the table itself: older versions stay as they are.
         """
         versions = self._versions(table)
         number = (versions[-1][0] + 1) if versions else 1
@@ -110,9 +125,9 @@ class TableStore:
         fresh = incoming if unique else pick_greatest(incoming, keys, order, [c for c in cols if c not in keys])
         if self._exists(self.path(table)):
             days = fresh.select(day_col).distinct()
-            # Semi join on the partition column with a small broadcast side: Spark prunes the
+            # Semi join on the partition column: Spark broadcasts the days if they are few and prunes the
             # table's partitions to the touched days before reading them.
-            existing = join_small(self.spark.read.parquet(self.path(table)), days, day_col, "left_semi").select(*cols)
+            existing = self.spark.read.parquet(self.path(table)).join(days, day_col, "left_semi").select(*cols)
             merged = pick_greatest(existing.unionByName(fresh.select(*cols)), keys, order,
                                    [c for c in cols if c not in keys])
             # Cut the lineage: the rewrite must not read the partitions it replaces.
@@ -121,6 +136,16 @@ class TableStore:
             merged = fresh
         self.replace_partitions(merged.select(*cols), table, [day_col])
 
+    def replace_keys(self, fresh: DataFrame, table: str, keys: Sequence[str], day_col: str) -> None:
+        """Put `fresh` in place of the stored rows with the same keys, in a table partitioned by
+        `day_col`. All other rows of the touched days are kept; other days are not read."""
+        if self._exists(self.path(table)):
+            stored = self.spark.read.parquet(self.path(table)).join(fresh.select(day_col).distinct(), day_col, "left_semi")
+            kept = stored.join(fresh.select(*keys), list(keys), "left_anti").select(*fresh.columns)
+            # Cut the lineage: the rewrite must not read the partitions it replaces.
+            fresh = kept.unionByName(fresh).checkpoint(eager=True)
+        self.replace_partitions(fresh, table, [day_col])
+
 
 def work_root(spark: SparkSession, purpose: str) -> str:
     """A folder for a job's tables and stream checkpoints under the shared checkpoint folder

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickwise import schemas
-from tickwise.operators.compaction import join_small
+
+#: Modification time of the first slice of a replay.
+REPLAY_EPOCH_MS = 1_000_000_000_000
 
 
 def with_text(records: DataFrame) -> DataFrame:
@@ -52,38 +54,34 @@ def read_landed_stream(spark: SparkSession, folder: str, glob: str | None = None
 def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day", files_per_slice: int = 1) -> int:
     """Land topic records in slices of broker time, for an ordered replay.
 
-    Each slice is written by `files_per_slice` tasks, as up to that many Parquet files, and
-    file modification times are set to rise with the slice, so a file stream taking
-    `files_per_slice` files per trigger replays the topic slice by slice, in broker-time
-    order, as a live consumer would have seen it. A large topic sets `files_per_slice` so
-    that no task writes more than a few hundred megabytes. Rows are not changed. Returns
-    the number of slices.
+    Each slice becomes exactly `files_per_slice` Parquet files, each written by its own task, and file
+    modification times rise with the slice. A file stream that takes `files_per_slice` files per
+    trigger thus replays the topic slice by slice, in broker-time order, as a live consumer would have
+    seen it. Slices with fewer records than files get empty files, so that no batch mixes two slices.
+    Rows are not changed. Returns the number of slices.
     """
     spark = records.sparkSession
     sliced = records.withColumn("_slice", F.window("timestamp", every).start)
-    # One row per slice of the time range: small, so numbering it in one task is fine.
+    # One row per slice of the time range: few, so numbering them in one task is fine.
     slices = sliced.select("_slice").distinct().withColumn("_slice_no", F.row_number().over(Window.orderBy("_slice")) - 1)
-    numbered = join_small(sliced, slices, "_slice").drop("_slice")
-    part = F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice))
-    (numbered.repartition(F.col("_slice_no"), part).write.mode("errorifexists")
-     .partitionBy("_slice_no").parquet(folder))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    files = fs.listFiles(root, True)
-    base = 1_000_000_000_000
-    count = 0
-    while files.hasNext():
-        status = files.next()
-        path = status.getPath()
-        name = path.getName()
-        if not name.endswith(".parquet"):
-            continue
-        slice_no = int(path.getParent().getName().split("=", 1)[1])
-        fs.setTimes(path, base + slice_no * 1000, -1)
-        count = max(count, slice_no + 1)
-    return count
+    numbered = sliced.join(slices, "_slice").drop("_slice")
+    numbered = numbered.withColumn("_file", F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice)))
+    (numbered.repartition("_slice_no", "_file").write.mode("errorifexists")
+     .partitionBy("_slice_no", "_file").parquet(folder))
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    root = path_of(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    numbers = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(root) if s.isDirectory())
+    none = spark.createDataFrame([], records.schema).coalesce(1)
+    for number in numbers:
+        for file in range(files_per_slice):
+            part = path_of(f"{folder}/_slice_no={number}/_file={file}")
+            if not fs.exists(part):
+                none.write.parquet(part.toString())
+            for status in fs.listStatus(part):
+                if status.getPath().getName().endswith(".parquet"):
+                    fs.setTimes(status.getPath(), REPLAY_EPOCH_MS + number * 1000, -1)
+    return len(numbers)
 
 
 def write_topic(records: DataFrame, target: str, kafka_servers: str | None = None, topic: str | None = None) -> None:

@@ -16,17 +16,19 @@ pipeline again with the same folders resumes where each query stopped.
 
 from __future__ import annotations
 
+import datetime as dt
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
-from tickwise.operators import anomalies, contract, metrics, ticks, watchlists
+from tickwise.operators import anomalies, contract, metrics, ticks, watchlists, wire
 from tickwise.operators.compaction import pick_greatest
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tickwise.schemas import ANOMALY, ANOMALY_COLUMNS, DECODED_TICK, METRIC_COLUMNS, METRICS, REJECT
+from tickwise.schemas import ANOMALY, ANOMALY_COLUMNS, ANOMALY_LOG, DECODED_TICK, METRIC_COLUMNS, METRIC_REVISIONS, METRICS, REJECT
 from tickwise.functions.timeutil import utc_date
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir
 
@@ -36,6 +38,9 @@ REVISIONS = "metric_revisions"
 ANOMALY_REVISIONS = "anomalies"
 CURRENT = "current_metrics"
 CONTRACT_REJECTS = "contract_rejects"
+BATCHES = "metric_batches"
+PROGRESS = "batch_id long, watermark_text string, input_rows long, dropped_by_watermark long, windows_in_state long"
+IDS_PER_BATCH = 1 << 40
 
 
 class RejectedRecords(RuntimeError):
@@ -51,8 +56,6 @@ class PipelineSettings:
     keep_current: bool = True
     run_ticks: bool = True
     run_metrics: bool = True
-    state_partitions: int | None = None
-    enforce_contract: bool = True
     watchlists: DataFrame | None = None
     query_names: dict[str, str] = field(default_factory=lambda: {"ticks": "ticks", "metrics": "metrics"})
 
@@ -65,9 +68,39 @@ def _non_empty(df: DataFrame) -> bool:
     return not df.isEmpty()
 
 
+class _Progress(StreamingQueryListener):
+    """Keeps what Spark reports of every batch of one run of a query. The session itself keeps only
+    the last reports."""
+
+    def __init__(self):
+        self.name, self.run, self.rows, self.ended = None, None, [], threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == self.name:
+            self.run = event.runId
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if p.name == self.name:
+            state = p.stateOperators[0] if p.stateOperators else None
+            self.rows.append((p.batchId, p.eventTime.get("watermark"), p.numInputRows,
+                              state.numRowsDroppedByWatermark if state else 0, state.numRowsTotal if state else 0))
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if event.runId == self.run:
+            self.ended.set()
+
+
 class TickPipeline:
-    def __init__(self, store: TableStore, checkpoint_root: str, settings: PipelineSettings | None = None):
+    """`sink` takes the batches of ticks, rejects, revisions and anomalies: anything with the store's
+    `append_batch`. It is the store itself unless given; only that can be read back here."""
+
+    def __init__(self, store: TableStore, checkpoint_root: str, settings: PipelineSettings | None = None, sink=None):
         self.store = store
+        self.sink = sink or store
         self.checkpoints = checkpoint_root.rstrip("/")
         self.settings = settings or PipelineSettings()
 
@@ -85,8 +118,8 @@ class TickPipeline:
             good = ticks.valid_ticks(decoded)
             if self.settings.watchlists is not None:
                 good = watchlists.restrict(good, self.settings.watchlists)
-            self.store.append_batch(good, TICKS, batch_id)
-            self.store.append_batch(bad, REJECTS, batch_id)
+            self.sink.append_batch(self._stamped(good, batch_id), TICKS, batch_id)
+            self.sink.append_batch(bad, REJECTS, batch_id)
         finally:
             decoded.unpersist()
 
@@ -96,12 +129,7 @@ class TickPipeline:
         try:
             if not _non_empty(revised):
                 return
-            if self.settings.enforce_contract:
-                self._write_conformed(revised, batch_id)
-            else:
-                self.store.append_batch(revised.select(*METRIC_COLUMNS), REVISIONS, batch_id)
-                self.store.append_batch(anomalies.revision_anomalies(revised, self.settings.threshold),
-                                        ANOMALY_REVISIONS, batch_id)
+            self._write_conformed(revised, batch_id)
             if self.settings.keep_current:
                 ensure_checkpoint_dir(self.store.spark)
                 rows = revised.select(*METRIC_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"),
@@ -116,19 +144,26 @@ class TickPipeline:
         # Both outputs are held to the stored tables' contract; a row that breaks it (an
         # overflowing deviation, say) is set aside with the rule it broke. Broken rows are
         # counted while the outputs are written, so checking for them costs no extra job.
-        rows = contract.conform(revised.select(*METRIC_COLUMNS), METRICS)
-        found = contract.conform(anomalies.revision_anomalies(revised, self.settings.threshold), ANOMALY)
+        stamped = self._stamped(revised, batch_id)
+        rows = contract.conform(stamped, METRIC_REVISIONS)
+        found = contract.conform(anomalies.detect(stamped, self.settings.threshold, ("id", "created_at")), ANOMALY_LOG)
         seen = {}
         for name, conformed in ((REVISIONS, rows), (ANOMALY_REVISIONS, found)):
             watch = Observation(f"{name}_{batch_id}")
             observed = conformed.observe(watch, F.count(F.col("violation")).alias("broken"))
-            self.store.append_batch(contract.holding(observed), name, batch_id)
+            self.sink.append_batch(contract.holding(observed), name, batch_id)
             seen[name] = watch.get.get("broken", 0)
         broken = [contract.breaking(df).select(F.lit(name).alias("table_name"), "symbol", "violation")
                   for name, df in ((REVISIONS, rows), (ANOMALY_REVISIONS, found)) if seen[name]]
         if broken:
             union = broken[0] if len(broken) == 1 else broken[0].unionByName(broken[1])
-            self.store.append_batch(union, CONTRACT_REJECTS, batch_id)
+            self.sink.append_batch(union, CONTRACT_REJECTS, batch_id)
+
+    @staticmethod
+    def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+        """Rows with an id and a load time, as stored rows have. Ids rise from batch to batch, and a
+        retried batch gives its rows the same ones."""
+        return wire.stamp_rows(rows, batch_id * IDS_PER_BATCH + 1, dt.datetime.now(dt.timezone.utc))
 
     # -- queries -------------------------------------------------------------------------
     def metric_revisions(self, records: DataFrame) -> DataFrame:
@@ -146,23 +181,9 @@ class TickPipeline:
             writer = (self.metric_revisions(records).writeStream.outputMode("update")
                       .foreachBatch(self.write_metric_batch)
                       .option("checkpointLocation", f"{self.checkpoints}/metrics").queryName(self._name("metrics")))
-            started.append(self._start_stateful(self._trigger(writer, available_now)))
+            started.append(self._trigger(writer, available_now).start())
         return started
 
-    def _start_stateful(self, writer) -> StreamingQuery:
-        """Start the stateful query; its state is split into `state_partitions` when given.
-        The count is fixed at the query's first start and kept in its checkpoint."""
-        n = self.settings.state_partitions
-        if n is None:
-            return writer.start()
-        conf = self.store.spark.conf
-        before = conf.get("spark.sql.shuffle.partitions")
-        conf.set("spark.sql.shuffle.partitions", str(n))
-        try:
-            return writer.start()
-        finally:
-            conf.set("spark.sql.shuffle.partitions", before)
-
     def _name(self, kind: str) -> str:
         return f"{self.settings.query_names.get(kind, kind)}_{abs(hash(self.checkpoints)) % 10**8}"
 
@@ -172,37 +193,49 @@ class TickPipeline:
 
     def run(self, records: DataFrame) -> None:
         """Process everything available now and wait; re-raise the first query failure."""
-        queries = self.start(records, available_now=True)
+        self._follow(records, available_now=True)
+
+    def run_live(self, records: DataFrame) -> None:
+        """Process records as they arrive, until any query ends: then stop the others, and raise its
+        failure if it failed."""
+        self._follow(records, available_now=False)
+
+    def _follow(self, records: DataFrame, available_now: bool) -> None:
+        streams, progress = self.store.spark.streams, _Progress()
+        progress.name = self._name("metrics")
+        streams.addListener(progress)
+        queries = []
         try:
+            queries = self.start(records, available_now)
+            done = all if available_now else any
+            while not done(not q.isActive for q in queries) and not any(q.exception() for q in queries):
+                next(q for q in queries if q.isActive).awaitTermination(0.2)
             for q in queries:
-                q.awaitTermination()
+                if q.exception():
+                    raise q.exception()
         finally:
             for q in queries:
-                if q.isActive:
-                    q.stop()
-        self.progress = {self._kind(q): q.recentProgress for q in queries}
-
-    def _kind(self, q: StreamingQuery) -> str:
-        return "metrics" if (q.name or "").startswith(self.settings.query_names.get("metrics", "metrics")) else "ticks"
+                q.stop()
+            self._store_progress(progress, queries)
+            streams.removeListener(progress)
+
+    def _store_progress(self, progress: _Progress, queries: list[StreamingQuery]) -> None:
+        """Write one row per batch of the metrics query, once all its reports are in."""
+        if any(q.name == progress.name for q in queries):
+            progress.ended.wait(30)
+        if progress.rows:
+            rows = self.store.spark.createDataFrame(sorted(progress.rows), PROGRESS)
+            self.store.append_batch(rows, BATCHES, progress.rows[0][0])
 
     def batch_watermarks(self) -> DataFrame:
-        """One row per micro-batch of the last run's metrics query: batch_id, the event-time
-        watermark it used, its input rows, the rows its state operator dropped as late, and
-        the windows held in state. Drawn from Spark's progress reports (the most recent ones
-        Spark keeps, spark.sql.streaming.numRecentProgressUpdates)."""
-        rows = []
-        for p in getattr(self, "progress", {}).get("metrics", []):
-            ops = p.get("stateOperators") or [{}]
-            watermark = (p.get("eventTime") or {}).get("watermark")
-            rows.append((int(p["batchId"]), watermark, int(p.get("numInputRows") or 0),
-                         int(ops[0].get("numRowsDroppedByWatermark") or 0), int(ops[0].get("numRowsTotal") or 0)))
-        schema = ("batch_id long, watermark_text string, input_rows long, dropped_by_watermark long, "
-                  "windows_in_state long")
-        df = self.store.spark.createDataFrame(rows, schema)
+        """One row per micro-batch of the metrics query, over all runs: batch_id, the event-time
+        watermark it used, its input rows, the rows its state operator dropped as late, and the
+        windows held in state."""
+        rows = self.store.spark.read.schema(PROGRESS).option("recursiveFileLookup", "true").parquet(self.store.path(BATCHES))
         # Spark reports the epoch until the first watermark exists.
         mark = F.try_to_timestamp("watermark_text")
-        return df.select("batch_id", F.when(F.unix_micros(mark) > 0, mark).alias("watermark"), "input_rows",
-                         "dropped_by_watermark", "windows_in_state")
+        return rows.select("batch_id", F.when(F.unix_micros(mark) > 0, mark).alias("watermark"), "input_rows",
+                           "dropped_by_watermark", "windows_in_state")
 
     # -- reading the outputs -------------------------------------------------------------
     def stored_ticks(self) -> DataFrame:
