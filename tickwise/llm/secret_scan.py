@@ -93,4 +93,5 @@ def redact(docs: DataFrame, scope: int = 200, mark: str = "[SECRET]", doc_id: st
     cut = lambda start, end: F.substring(whole, (start + 1).cast("int"), (end - start).cast("int"))
     before = F.transform("pieces", lambda p, i: F.when((p["start"] > p["from"]) | (i == 0), F.concat(cut(p["from"], p["start"]), F.lit(mark))).otherwise(""))
     clean = F.when(F.col("secret_key").isNull(), whole).otherwise(F.concat(F.array_join(before, ""), cut(F.col("rest"), F.length(whole).cast("long"))))
-    return rows.join(pieces, F.col("row_key") == F.col("secret_key"), "left").select("row.*", clean.alias("clean_text_")).select(*(F.col("clean_text_").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
+    joined = rows.join(pieces, F.col("row_key") == F.col("secret_key"), "left").select("row", clean.alias("clean"))
+    return joined.select(*((F.col("clean") if c == text else F.col("row")[c]).alias(c) for c in docs.columns))
