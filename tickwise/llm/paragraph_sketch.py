@@ -2,7 +2,7 @@
 
 A text is cut into passages: paragraphs, and within them the parts between punctuation marks. A
 fingerprint is an invertible Bloom lookup sketch of the passages' digests: each digest is added to three
-cells, which keep a count, the XOR of their digests and the XOR of a check value. Subtracting two sketches
+cells, which keep a count, the sum of their digests and the sum of a check value (modulo 2^64). Subtracting two sketches
 cancels what the versions share. What is left is peeled: a cell with a single digest reveals it, and
 removing it may free others. If digests remain, the sketches were too small, and the comparison is
 repeated with four times the cells until it succeeds.
@@ -56,33 +56,48 @@ def digests(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return _mix(keys + occurrence.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15), 7), owners
 
 
+def of_texts(found: tuple, chosen: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of chosen texts, with their place in ``chosen`` as owner."""
+    keys, owners = found
+    first, end = (np.searchsorted(owners, chosen, side) for side in ("left", "right"))
+    lengths = end - first
+    at = np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
+    return keys[at], np.repeat(np.arange(len(chosen)), lengths)
+
+
 class Sketches:
     """Sketches of several texts, all with the same number of cells."""
 
     def __init__(self, n: int, cells: int):
         self.cells = cells // HASHES * HASHES
-        self.count = np.zeros(n * self.cells, np.int32)
+        self.count = np.zeros(n * self.cells, np.int64)
         self.keys = np.zeros(n * self.cells, np.uint64)
         self.checks = np.zeros(n * self.cells, np.uint64)
 
-    def add(self, keys: np.ndarray, owners: np.ndarray, sign) -> None:
+    def add(self, keys: np.ndarray, owners: np.ndarray, signs: np.ndarray) -> None:
+        signs = signs.astype(np.int64)
+        signed, checks = keys * signs.view(np.uint64), _mix(keys, 99) * signs.view(np.uint64)
         third = self.cells // HASHES
         for h in range(HASHES):
             at = owners * self.cells + h * third + (_mix(keys, h + 1) % np.uint64(third)).astype(np.int64)
-            np.add.at(self.count, at, sign)
-            np.bitwise_xor.at(self.keys, at, keys)
-            np.bitwise_xor.at(self.checks, at, _mix(keys, 99))
+            np.add.at(self.count, at, signs)
+            np.add.at(self.keys, at, signed)
+            np.add.at(self.checks, at, checks)
 
     def peel(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Digests found, their owners and signs, and which owners are not fully peeled."""
-        keys, owners, signs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        keys, owners, signs = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         while True:
-            single = np.flatnonzero((abs(self.count) == 1) & (self.checks == _mix(self.keys, 99)))
-            found = np.unique(np.rec.fromarrays([single // self.cells, self.keys[single], self.count[single]], names="owner,key,sign"))
-            if not len(found):
+            single = np.flatnonzero(abs(self.count) == 1)
+            sign = self.count[single].view(np.uint64)
+            single = single[self.checks[single] * sign == _mix(self.keys[single] * sign, 99)]
+            if not len(single):
                 break
-            self.add(found.key, found.owner, -found.sign)
-            keys.append(found.key), owners.append(found.owner), signs.append(found.sign)
+            # A digest can be alone in several of its cells; it is taken out once.
+            _, once = np.unique(self.keys[single] ^ _mix((single // self.cells).astype(np.uint64), 5), return_index=True)
+            single = single[once]
+            keys.append(self.keys[single] * self.count[single].view(np.uint64)), owners.append(single // self.cells), signs.append(self.count[single])
+            self.add(keys[-1], owners[-1], -signs[-1])
         left = ((self.count != 0) | (self.keys != 0)).reshape(-1, self.cells).any(axis=1)
         return np.concatenate(keys), np.concatenate(owners), np.concatenate(signs), left
 
@@ -106,7 +121,7 @@ def differences(old: tuple, new: tuple, n: int, cells: int = CELLS) -> tuple[np.
         sketches = Sketches(len(todo), cells)
         for (keys, owners), sign in ((old, -1), (new, 1)):
             mine = place[owners] >= 0
-            sketches.add(keys[mine], place[owners[mine]], sign)
+            sketches.add(keys[mine], place[owners[mine]], np.full(mine.sum(), sign))
         keys, owners, signs, left = sketches.peel()
         done = ~left[owners]
         out.append((keys[done], todo[owners[done]], signs[done]))
@@ -125,7 +140,7 @@ def likeness(old: tuple, new: tuple, n: int) -> np.ndarray:
 def fingerprints(found: tuple, n: int) -> list[str]:
     """The fingerprints of ``n`` texts from their digests."""
     sketches = Sketches(n, CELLS)
-    sketches.add(*found, 1)
+    sketches.add(*found, np.ones(len(found[0])))
     return sketches.rows()
 
 
@@ -140,7 +155,11 @@ RESULT = "n_chars bigint, edited_sha256 string, fingerprint string, edited_finge
 
 def _compare(ids: list, texts: list[str], following: list[str], schema: pa.Schema) -> pa.RecordBatch:
     n, changed = len(ids), [edited(a, b) for a, b in zip(texts, following)]
-    own, new, after = digests(texts), digests(changed), digests(following)
+    # Most following texts are among the texts already; each is cut into passages once.
+    distinct = {id(t): t for t in [*texts, *changed, *following]}
+    place = {key: i for i, key in enumerate(distinct)}
+    found = digests(list(distinct.values()))
+    own, new, after = (of_texts(found, [place[id(t)] for t in part]) for part in (texts, changed, following))
     sha = [hashlib.sha256(t.encode()).hexdigest() for t in changed]
     columns = [ids, [len(t) for t in texts], sha, fingerprints(own, n), fingerprints(new, n), likeness(own, new, n), likeness(own, after, n)]
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -168,13 +187,15 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES
     low, high = rows.agg(F.percentile_approx("doc_id", [0.1, 0.9])).first()[0] or (0, 0)
     width = max(1, round((high - low) / 0.8 / n_parts))
-    part = F.coalesce(F.floor(F.col("doc_id") / width), F.lit(-(1 << 62)))
+    # Ids far outside share the outermost ranges, so there are at most 3 n_parts + 2 ranges.
+    part = F.greatest(F.lit(-n_parts), F.least(F.lit(2 * n_parts), F.floor((F.col("doc_id") - low) / width)))
+    part = F.coalesce(part, F.lit(-n_parts - 1))
     rows = rows.select(part.alias("part"), F.lit(False).alias("guest"), "doc_id", "text")
     starts = rows.groupBy("part").agg(F.min("doc_id").alias("first_id"))
     order = Window.orderBy("part")
     last = F.max("part").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     starts = starts.select("first_id", F.coalesce(F.lag("part").over(order), last).alias("before"))
-    guests = rows.join(starts, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(F.col("before").alias("part"), F.lit(True).alias("guest"), "doc_id", "text")
+    guests = rows.join(F.broadcast(starts), F.col("doc_id").eqNullSafe(F.col("first_id"))).select(F.col("before").alias("part"), F.lit(True).alias("guest"), "doc_id", "text")
     sorted_rows = rows.union(guests).repartition("part").sortWithinPartitions("part", "guest", "doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
