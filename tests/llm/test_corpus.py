@@ -110,7 +110,8 @@ def test_bpe_matches_the_library_and_round_trips(docs):
 
 
 def test_long_words_stream_as_they_encode():
-    encoder, decoder = bpe_stream._coders(bpe_stream._definition(None))
+    definition = bpe_stream._definition(None)
+    encoder, decoder = bpe_stream._encoder(definition), bpe_stream._decoder(definition)
     random.seed(1)
     for alphabet in ("ab", "etaoin", "-=", "é漢"):
         word = "".join(random.choice(alphabet) for _ in range(3000)).encode()

@@ -29,6 +29,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from tickwise.llm.common import text_of
 
@@ -39,7 +40,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Characters of text handled at once.
 STRETCH = 1 << 16
 #: Spellings kept for words seen before.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 #: Documents turned into Arrow columns at once.
 ROWS = 512
 
@@ -68,7 +69,6 @@ class Vocabulary:
         raw = lambda token: bytes(to_byte[c] for c in token)
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.ids = {raw(token): i for token, i in spec["model"]["vocab"].items() if token not in self.special}
-        self.bytes = {i: token for token, i in self.ids.items()} | {i: t.encode() for t, i in self.special.items()}
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {(raw(a), raw(b)): rank for rank, (a, b) in enumerate(pairs)}
         self.reach = max(map(len, self.ids))
@@ -187,8 +187,10 @@ class _Spellings(dict):
 class Decoder:
     """Turns ids back into text; bytes that are no valid UTF-8 become replacement characters."""
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._bytes = vocabulary.bytes
+    def __init__(self, definition: str):
+        spec, to_byte = json.loads(definition), _byte_characters()
+        self._bytes = {i: bytes(map(to_byte.__getitem__, token)) for token, i in spec["model"]["vocab"].items()}
+        self._bytes |= {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
 
     def decode(self, ids: Iterable[int], block: int = 4096) -> Iterator[str]:
         state = codecs.getincrementaldecoder("utf-8")("replace")
@@ -198,9 +200,13 @@ class Decoder:
 
 
 @lru_cache(maxsize=1)
-def _coders(definition: str) -> tuple[Encoder, Decoder]:
-    vocabulary = Vocabulary(definition)
-    return Encoder(vocabulary), Decoder(vocabulary)
+def _encoder(definition: str) -> Encoder:
+    return Encoder(Vocabulary(definition))
+
+
+@lru_cache(maxsize=1)
+def _decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
 def _definition(path: str | None) -> str:
@@ -208,19 +214,19 @@ def _definition(path: str | None) -> str:
         return file.read()
 
 
-def _map_column(df: DataFrame, source: str, target: str, kind: str, convert) -> DataFrame:
+def _map_column(df: DataFrame, source: str, target: str, kind, convert) -> DataFrame:
     """``df`` with ``target`` added (or replaced): ``convert`` of a few values of ``source`` at a time."""
 
+    others = [c for c in df.columns if c != target]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
                 part = batch.slice(at, ROWS)
-                values = convert(part.column("value_"))
-                yield pa.RecordBatch.from_arrays([part.column("row_"), values], ["row_", "made_"])
+                yield pa.RecordBatch.from_arrays([*map(part.column, others), convert(part.column(source))], [*others, target])
 
-    rows = df.select(F.struct("*").alias("row_"), F.col(source).alias("value_"))
-    made = rows.mapInArrow(run, f"row_ {rows.schema['row_'].dataType.simpleString()}, made_ {kind}")
-    return made.select(*(F.col("row_")[c].alias(c) for c in df.columns if c != target), F.col("made_").alias(target))
+    schema = StructType([df.schema[c] for c in others]).add(target, kind)
+    return df.mapInArrow(run, schema)
 
 
 def encode(df: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str | None = None) -> DataFrame:
@@ -229,12 +235,12 @@ def encode(df: DataFrame, text: str = "text", ids: str = "ids", tokenizer: str |
     definition = _definition(tokenizer)
 
     def convert(texts: pa.Array) -> pa.Array:
-        encoder, _ = _coders(definition)
+        encoder = _encoder(definition)
         found = [np.fromiter(chain.from_iterable(encoder.encode(t or "")), np.int32) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
 
-    return _map_column(df, text, ids, "array<int>", convert)
+    return _map_column(df, text, ids, ArrayType(IntegerType()), convert)
 
 
 def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", tokenizer: str | None = None) -> DataFrame:
@@ -242,10 +248,10 @@ def decode(df: DataFrame, ids: str = "ids", text: str = "decoded", tokenizer: st
     definition = _definition(tokenizer)
 
     def convert(lists: pa.Array) -> pa.Array:
-        _, decoder = _coders(definition)
+        decoder = _decoder(definition)
         return pa.array(["".join(decoder.decode(x.values.to_numpy(zero_copy_only=False).tolist() if x.is_valid else [])) for x in lists], pa.string())
 
-    return _map_column(df, ids, text, "string", convert)
+    return _map_column(df, ids, text, StringType(), convert)
 
 
 def round_trip(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", tokenizer: str | None = None) -> DataFrame:
