@@ -129,7 +129,8 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_distance: int = 2, doc_id: s
     firsts = members.groupBy("root", "doc_id", "key").agg(F.count("*").alias("copies")).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("first"))
     kept = land(firsts.select(F.col("first.key").alias("kept_key"), "first.copies"), "kept")
     rows = docs.select(F.struct("*").alias("row"), row_key(F.col(doc_id), text_of(text)).alias("row_key"))
-    matching = lambda condition: rows.join(kept.filter(condition), F.col("row_key") == F.col("kept_key"), "left_semi")
+    # The kept keys grow with the documents, so they are never broadcast.
+    matching = lambda condition: rows.join(kept.filter(condition).hint("merge"), F.col("row_key") == F.col("kept_key"), "left_semi")
     once = matching("copies = 1").select("row.*")
     if kept.filter("copies > 1").isEmpty():
         return once

@@ -98,7 +98,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_passes: int
 
     Texts stay whole, so the document at a source's cut is taken if at least half of it fits.
     """
-    plan = cuts(land(sized(docs, doc_id, text, source), "mix-sizes"), weights, max_passes)
+    # Written first, so that Spark knows its size before it plans the join: few sources need no shuffle of texts.
+    plan = land(cuts(land(sized(docs, doc_id, text, source), "mix-sizes"), weights, max_passes), "mix-cuts")
     rows = docs.select(F.struct("*").alias("row"), F.col(source).alias("mix_source"), F.size(words(text_of(text))).alias("mix_size"), _key(doc_id, text).alias("mix_key"))
     copies = F.round(_taken(F.col("mix_size"), F.col("mix_key")) / F.nullif("mix_size", F.lit(0))).cast("int")
     joined = rows.join(plan, F.col("mix_source").eqNullSafe(F.col("cut_source")))
