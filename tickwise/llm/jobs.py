@@ -28,7 +28,7 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes of each document."""
     sizes = land(source_mix.sized(_documents(spark, folder)), "mix-sizes")
-    return source_mix.take(sizes, source_mix.cuts(sizes, SOURCE_WEIGHTS))
+    return source_mix.take(sizes, land(source_mix.cuts(sizes, SOURCE_WEIGHTS), "mix-cuts"))
 
 
 def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
