@@ -31,6 +31,9 @@ PAIRS = {
     "anomaly_counts_daily": (stored.anomaly_counts_daily, stored.ANOMALY_COUNTS_DAILY_SQL),
     "anomaly_severity_top": (stored.anomaly_severity_top, stored.SEVERITY_TOP_SQL),
     "anomaly_threshold_sweep": (stored.anomaly_threshold_sweep, stored.THRESHOLD_SWEEP_SQL),
+    "price_candles": (stored.price_candles, stored.PRICE_CANDLES_SQL),
+    "rolling_price_alerts": (stored.rolling_price_alerts, stored.ROLLING_ALERTS_SQL),
+    "watchlist_daily_returns": (lists.watchlist_daily_returns, lists.WATCHLIST_RETURNS_SQL),
     "normalise_watchlists": (lists.normalise_watchlists, lists.NORMALISED_WATCHLISTS_SQL),
     "watchlist_ticks": (lists.watchlist_ticks, lists.WATCHLIST_TICKS_SQL),
     "watchlist_latest_metrics": (lists.watchlist_latest_metrics, lists.WATCHLIST_LATEST_METRICS_SQL),

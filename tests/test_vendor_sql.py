@@ -14,6 +14,7 @@ PAIRS = {
     "vendor_freshness": (vendor.vendor_freshness, vendor.FRESHNESS_SQL),
     "vendor_duplicate_candles": (vendor.vendor_duplicate_candles, vendor.DUPLICATE_CANDLES_SQL),
     "vendor_candle_backfill": (vendor.vendor_candle_backfill, vendor.CANDLE_BACKFILL_SQL),
+    "confirm_anomalies": (vendor.confirm_anomalies, vendor.CONFIRMED_ANOMALIES_SQL),
     "vendor_poll_gaps": (vendor.vendor_poll_gaps, vendor.POLL_GAPS_SQL),
 }
 

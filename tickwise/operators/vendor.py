@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickwise.functions.decode import object_in, parse_object
+from tickwise.functions.numeric import DEFAULT_THRESHOLD
 from tickwise.functions.timeutil import MICROS_PER_SECOND, utc_date, utc_iso_text, wall_time_instant
 from tickwise.operators.compaction import pick_greatest
+from tickwise.operators.ticks import decode_records
 
 SERIES = "Time Series (1min)"
 BODY = f"`{SERIES}`: VARIANT, Note: VARIANT, `Error Message`: VARIANT"
@@ -137,6 +139,23 @@ def candle_backfill(classified: DataFrame) -> DataFrame:
     return best.select("symbol", "candle_time", "open", "high", "low", "close", "volume", "response_id")
 
 
+def confirm_anomalies(anomalies: DataFrame, candles: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each stored anomaly window, in its latest revision, with the high of the vendor's candle of the
+    same minute and whether that high strays from the stored mean as well.
+
+    symbol, event_time, price, avg_price, candle_high, vendor_deviation, confirmed. The last two are null
+    where the vendor has no candle or no numeric high, or the mean is zero: unknown, not refuted.
+    """
+    latest = pick_greatest(anomalies, ["symbol", "event_time"], ["created_at", "id"], ["price", "avg_price"])
+    # An anomaly carries its window's end, a candle its start.
+    highs = candles.select("symbol", (F.col("candle_time") + F.expr("INTERVAL 1 minute")).alias("event_time"),
+                           F.col("high").alias("candle_high"))
+    mean = F.col("avg_price").cast("double")
+    joined = latest.join(highs, ["symbol", "event_time"], "left")
+    scored = joined.withColumn("vendor_deviation", F.when(mean != 0, (F.col("candle_high") - mean) / mean))
+    return scored.withColumn("confirmed", F.col("vendor_deviation") >= F.lit(threshold))
+
+
 def duplicate_candles(classified: DataFrame) -> DataFrame:
     """Newest candles given by more than one usable response, per (symbol, event_time)."""
     ok = classified.where(F.col("status") == OK).withColumn("event_time", wall_time_instant("newest_key", "UTC"))
@@ -170,6 +189,12 @@ def tick_records(vendor_ticks: DataFrame, source: str = VENDOR_SOURCE) -> DataFr
                                F.encode(body, "UTF-8").alias("value"))
 
 
+def checked_records(vendor_ticks: DataFrame) -> DataFrame:
+    """`tick_records` with the `reason` for which a reader of the topic would reject them, or null."""
+    checked = decode_records(tick_records(vendor_ticks), ("response_id", "key", "value"), with_text=False)
+    return checked.select("response_id", "key", "value", "reason")
+
+
 def poll_gaps(classified: DataFrame) -> DataFrame:
     """Per symbol, the time between consecutive usable polls and how many polls brought no
     newer candle than the poll before: symbol, polls, gaps, min/avg/max_gap_seconds,

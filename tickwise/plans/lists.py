@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators import prices, watchlists
+from tickwise.operators import candles, prices, watchlists
 from tickwise.sources.tables import read_table
 
 _ITEMS_SQL = """
@@ -63,6 +63,29 @@ def watchlist_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return watchlists.anomalies_per_list(read_table(spark, folder, "watchlists"), read_table(spark, folder, "anomaly_log"))
 
 
+WATCHLIST_RETURNS_SQL = f"""
+WITH closes AS (
+  SELECT symbol, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, CAST(arg_max(price, (event_time, id)) AS DOUBLE) AS close
+  FROM tick_log GROUP BY 1, 2),
+changes AS (
+  SELECT symbol, day, close / nullif(lag(close) OVER (PARTITION BY symbol ORDER BY day), 0) - 1 AS change FROM closes),
+pairs AS (SELECT DISTINCT watchlist_id, symbol FROM ({_ITEMS_SQL}) WHERE symbol <> ''),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY watchlist_id, day ORDER BY change DESC, symbol) AS best,
+            row_number() OVER (PARTITION BY watchlist_id, day ORDER BY change, symbol) AS worst
+  FROM pairs JOIN changes USING (symbol) WHERE change IS NOT NULL)
+SELECT watchlist_id, day, count(*) AS symbols, avg(change) AS avg_change,
+       max(symbol) FILTER (WHERE best = 1) AS best_symbol, max(change) FILTER (WHERE best = 1) AS best_change,
+       max(symbol) FILTER (WHERE worst = 1) AS worst_symbol, max(change) FILTER (WHERE worst = 1) AS worst_change
+FROM ranked GROUP BY 1, 2
+"""
+
+
+def watchlist_daily_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """How the symbols of each watchlist did each day."""
+    return candles.watchlist_returns(read_table(spark, folder, "watchlists"), read_table(spark, folder, "tick_log"))
+
+
 START_PRICES_SQL = """
 SELECT r.symbol, coalesce(l.start_price, 100.0) AS start_price, l.start_price IS NULL AS defaulted
 FROM (SELECT DISTINCT symbol FROM tick_returns) r LEFT JOIN listings l ON r.symbol = l.symbol

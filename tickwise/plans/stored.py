@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators import audits, reports, serving
+from tickwise.operators import audits, candles, reports, rolling, serving
 from tickwise.operators.anomalies import score_revisions
 from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_table
@@ -248,6 +248,38 @@ def approx_deviation_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return audits.deviation_quantiles(_t(spark, folder, "tick_log"))
 
 
+PRICE_CANDLES_SQL = """
+WITH spans AS (SELECT unnest(['1 minute', '1 hour', '1 day']) AS span, unnest([60000000, 3600000000, 86400000000]) AS us),
+candles AS (
+  SELECT symbol, span, make_timestamptz(epoch_us(event_time) // us * us) AS start,
+         arg_min(price, (event_time, id)) AS open, max(price) AS high, min(price) AS low,
+         arg_max(price, (event_time, id)) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS ticks
+  FROM tick_log, spans GROUP BY 1, 2, 3)
+SELECT *, CAST(close AS DOUBLE) / nullif(CAST(lag(close) OVER (PARTITION BY symbol, span ORDER BY start) AS DOUBLE), 0) - 1 AS change
+FROM candles
+"""
+
+
+def price_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The candles that price charts draw, per minute, hour and day."""
+    return candles.price_candles(_t(spark, folder, "tick_log"))
+
+
+ROLLING_ALERTS_SQL = """
+SELECT id, symbol, event_time, price,
+       CAST(sign(total) * ((2 * abs(CAST(total * 10000 AS HUGEINT)) + n) // (2 * n)) / 10000 AS DECIMAL(12,4)) AS rolling_avg, n AS rolling_ticks,
+       (CAST(price AS DOUBLE) - CAST(total AS DOUBLE) / n) / (CAST(total AS DOUBLE) / n) AS pct_deviation
+FROM (SELECT *, sum(price) OVER recent AS total, count(*) OVER recent AS n FROM tick_log
+      WINDOW recent AS (PARTITION BY symbol ORDER BY epoch_us(event_time) RANGE BETWEEN 59999999 PRECEDING AND CURRENT ROW))
+WHERE total <> 0 AND abs((CAST(price AS DOUBLE) - CAST(total AS DOUBLE) / n) / (CAST(total AS DOUBLE) / n)) >= 0.03
+"""
+
+
+def rolling_price_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ticks at least 3% from their symbol's mean of the last minute."""
+    return rolling.rolling_alerts(_t(spark, folder, "tick_log"))
+
+
 # -- stored metrics and anomalies ----------------------------------------------------------
 
 DUPLICATE_REVISIONS_SQL = """

@@ -10,7 +10,7 @@ from tickwise.operators import contract, metrics, ticks, vendor
 from tickwise.plans import topic
 from tickwise.schemas import TICK
 from tickwise.sources.store import TableStore, work_root
-from tickwise.sources.tables import read_spread
+from tickwise.sources.tables import read_spread, read_table
 from tickwise.sources.topic import write_topic
 
 # Reference SQL (DuckDB). Status, first that applies: http_error, malformed (not one JSON
@@ -107,6 +107,7 @@ _VENDOR_TOPIC_TICKS = f"""(
   FROM ({PARSED_RESPONSES_SQL})
   WHERE status = 'ok' AND abs(round(CAST(close_text AS DECIMAL(38,18)), 4)) < 100000000
     AND TRY_CAST(trunc(CAST(volume_text AS DECIMAL(38,18))) AS INTEGER) IS NOT NULL)"""
+PUBLISHED_TICKS_SQL = f"SELECT symbol AS key_text, symbol, price, volume, event_time, 'vendor_feed' AS source FROM {_VENDOR_TOPIC_TICKS}"
 VENDOR_MODE_METRICS_SQL = topic.metrics_sql_over(_VENDOR_TOPIC_TICKS)
 
 
@@ -156,6 +157,22 @@ def vendor_candle_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.candle_backfill(_classified(spark, folder))
 
 
+CONFIRMED_ANOMALIES_SQL = f"""
+SELECT symbol, event_time, price, avg_price, high AS candle_high,
+       (high - CAST(avg_price AS DOUBLE)) / nullif(CAST(avg_price AS DOUBLE), 0) AS vendor_deviation,
+       (high - CAST(avg_price AS DOUBLE)) / nullif(CAST(avg_price AS DOUBLE), 0) >= 0.03 AS confirmed
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, event_time ORDER BY created_at DESC, id DESC) AS rn FROM anomaly_log) a
+LEFT JOIN (SELECT symbol, candle_time + INTERVAL 1 MINUTE AS event_time, high FROM ({CANDLE_BACKFILL_SQL})) c
+  USING (symbol, event_time)
+WHERE rn = 1
+"""
+
+
+def confirm_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored anomalies checked against the vendor's candle of the same minute."""
+    return vendor.confirm_anomalies(read_table(spark, folder, "anomaly_log"), vendor_candle_backfill(spark, folder))
+
+
 def vendor_duplicate_candles(spark: SparkSession, folder: str) -> DataFrame:
     return vendor.duplicate_candles(_classified(spark, folder))
 

@@ -83,3 +83,4 @@ VENDOR_RESPONSE = _schema(
 LISTINGS = _schema(("symbol", StringType()), ("start_price", DoubleType()))
 WATCHLISTS = _schema(("watchlist_id", LongType()), ("symbols", StringType()), ("updated_at", TimestampType()))
 TICK_RETURNS = _schema(("symbol", StringType()), ("seq", LongType()), ("ret", DoubleType()))
+JOB_RUNS = _schema(("run_id", LongType()), ("started_at", TimestampType()), ("finished_at", TimestampType()))

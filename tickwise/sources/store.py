@@ -70,7 +70,7 @@ class TableStore:
         return self.path(table) if not versions and self.exists(table) else None
 
     # -- reading -----------------------------------------------------------------------
-    def read(self, table: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's rows; an absent table, or one whose first version was never committed,
         reads as empty when a schema is given."""
         current = self._current(table)

@@ -20,6 +20,7 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     "tick_log": schemas.TICK_LOG,
     "metric_revisions": schemas.METRIC_REVISIONS,
     "anomaly_log": schemas.ANOMALY_LOG,
+    "job_runs": schemas.JOB_RUNS,
 }
 
 
