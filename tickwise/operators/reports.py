@@ -62,6 +62,14 @@ def price_series(revisions: DataFrame, symbol: str, limit: int = 30) -> DataFram
     return rows.select("pos", utc_time_label("window_end").alias("time_label"), F.col("avg_price").cast("double").alias("avg_price"))
 
 
+def symbol_totals(ticks: DataFrame, anomalies: DataFrame, latest: DataFrame) -> DataFrame:
+    """One row per symbol with stored ticks: stored_ticks, anomalies, and its latest metrics, if any."""
+    count = lambda rows, name: rows.groupBy("symbol").agg(F.count(F.lit(1)).alias(name))
+    joined = count(ticks, "stored_ticks").join(count(anomalies, "anomalies"), "symbol", "left").join(latest, "symbol", "left")
+    return joined.select("symbol", "stored_ticks", F.coalesce("anomalies", F.lit(0)).cast("long").alias("anomalies"),
+                         "window_end", "avg_price", "min_price", "max_price", "total_volume", "tick_count")
+
+
 @dataclass
 class Dashboard:
     cards: DataFrame

@@ -60,19 +60,27 @@ def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day", fi
     seen it. Slices with fewer records than files get empty files, so that no batch mixes two slices.
     Rows are not changed. Returns the number of slices.
     """
-    spark = records.sparkSession
     sliced = records.withColumn("_slice", F.window("timestamp", every).start)
     # One row per slice of the time range: few, so numbering them in one task is fine.
     slices = sliced.select("_slice").distinct().withColumn("_slice_no", F.row_number().over(Window.orderBy("_slice")) - 1)
-    numbered = sliced.join(slices, "_slice").drop("_slice")
-    numbered = numbered.withColumn("_file", F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice)))
-    (numbered.repartition("_slice_no", "_file").write.mode("errorifexists")
-     .partitionBy("_slice_no", "_file").parquet(folder))
+    return land_slices(sliced.join(slices, "_slice").drop("_slice"), folder, files_per_slice)
+
+
+def land_slices(numbered: DataFrame, folder: str, files_per_slice: int = 1) -> int:
+    """`land_replay_slices` for records that already have the number of their slice in `_slice_no`.
+
+    A folder in which all slices were landed before stays as it is, so that an interrupted replay can go on
+    with the files it has begun to read.
+    """
+    spark = numbered.sparkSession
     path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     root = path_of(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path_of(root, "_SUCCESS")):
+        filed = numbered.withColumn("_file", F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice)))
+        filed.repartition("_slice_no", "_file").write.mode("overwrite").partitionBy("_slice_no", "_file").parquet(folder)
     numbers = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(root) if s.isDirectory())
-    none = spark.createDataFrame([], records.schema).coalesce(1)
+    none = spark.createDataFrame([], numbered.drop("_slice_no").schema).coalesce(1)
     for number in numbers:
         for file in range(files_per_slice):
             part = path_of(f"{folder}/_slice_no={number}/_file={file}")

@@ -43,6 +43,10 @@ PROGRESS = "batch_id long, watermark_text string, input_rows long, dropped_by_wa
 IDS_PER_BATCH = 1 << 40
 
 
+#: With several stateful operators allowed, Spark drops late rows by the watermark of the batch before.
+SEVERAL_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
+
+
 class RejectedRecords(RuntimeError):
     """Raised in strict mode when a batch holds a record that fails validation."""
 
@@ -50,6 +54,8 @@ class RejectedRecords(RuntimeError):
 @dataclass
 class PipelineSettings:
     watermark: str = "2 minutes"
+    #: Drop late ticks by all event times before their batch, not only by those before the last batch.
+    newest_watermark: bool = False
     window: str = "1 minute"
     threshold: float = 0.03
     strict: bool = False
@@ -181,7 +187,13 @@ class TickPipeline:
             writer = (self.metric_revisions(records).writeStream.outputMode("update")
                       .foreachBatch(self.write_metric_batch)
                       .option("checkpointLocation", f"{self.checkpoints}/metrics").queryName(self._name("metrics")))
-            started.append(self._trigger(writer, available_now).start())
+            conf = self.store.spark.conf
+            several = conf.get(SEVERAL_OPERATORS)
+            conf.set(SEVERAL_OPERATORS, str(several == "true" and not self.settings.newest_watermark).lower())
+            try:
+                started.append(self._trigger(writer, available_now).start())
+            finally:
+                conf.set(SEVERAL_OPERATORS, several)
         return started
 
     def _name(self, kind: str) -> str:
