@@ -149,3 +149,22 @@ def test_vendor_stream_handles_each_response_once(spark, data_dir, scratch):
     want = vendor.to_ticks(vendor.classify(responses))
     assert 0 < first < got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_vendor_ticks_that_the_topic_would_reject_are_set_aside(spark, scratch):
+    from tickwise.streaming.vendor_stream import VendorIngest
+
+    def body(close, volume="5", key="2025-03-04 15:12:00"):
+        return json.dumps({"Time Series (1min)": {key: {"4. close": close, "5. volume": volume}}})
+
+    # Made-up responses: one good, the others with a value that no tick can hold, and a notice.
+    bodies = [body("12345678.12345"), body("100000000"), body("1", "3000000000"), body("1", key="2025-02-30 10:00:00"), '{"Note": "slow down"}']
+    rows = [(i, "AB.C", DAY, 200, text) for i, text in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "response_id long, symbol string, requested_at timestamp, http_status int, payload string")
+    ingest = VendorIngest(TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt")
+    ingest.write_batch(responses, 0)
+    ingest.write_batch(responses, 0)
+    assert [(r.key_text, r.symbol, str(r.price), r.volume, r.source) for r in ingest.published().collect()] == [
+        ("AB.C", "AB.C", "12345678.1235", 5, "vendor_feed")]
+    assert {(r.response_id, r.status) for r in ingest.set_aside().collect()} == {
+        (1, "bad_price"), (2, "bad_volume"), (3, "bad_event_time"), (4, "rate_limited")}

@@ -16,6 +16,9 @@ from tickwise.sources.topic import land_slices, read_landed_stream
 from tickwise.streaming.pipeline import ANOMALY_REVISIONS, REVISIONS, TICKS, PipelineSettings, TickPipeline
 from tickwise.schemas import ANOMALY_LOG, METRIC_REVISIONS, TICK_LOG
 
+#: Landed files whose ticks are stored at once.
+FILES_PER_BATCH = 1000
+
 # Reference SQL (DuckDB): valid ticks with their run, and the state of each window after each run.
 RUN_TICKS_SQL = f"""
 WITH runs AS (
@@ -70,16 +73,21 @@ def review_live_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replay_runs(spark: SparkSession, folder: str, root: str) -> TickPipeline:
-    """Run the tick pipeline over the topic, one batch for each recorded run, with its tables under
-    `root`. Called again with the same root after a stop, it goes on where each output left off; a failure
-    of any output ends the replay."""
-    records = read_table(spark, folder, "tick_messages")
-    taken = runs.with_run(records, read_table(spark, folder, "job_runs")).where("run_no IS NOT NULL")
-    n_runs = read_table(spark, folder, "job_runs").count()
-    files = max(1, math.ceil(records.rdd.getNumPartitions() / max(n_runs, 1)))
+    """Run the tick pipeline over what the recorded runs took, with its tables under `root`.
+
+    Metrics depend on what each run knew, so they are replayed in one batch per run. Storing ticks does
+    not, so these are stored first and in large batches. Called again with the same root after a stop, the
+    replay goes on where each output left off; a failure of any output ends it.
+    """
+    records, recorded = read_table(spark, folder, "tick_messages"), read_table(spark, folder, "job_runs")
+    taken = runs.with_run(records, recorded).where("run_no IS NOT NULL")
+    files = max(1, math.ceil(records.rdd.getNumPartitions() / max(recorded.count(), 1)))
     land_slices(taken.withColumnRenamed("run_no", "_slice_no"), f"{root}/landed", files)
-    settings = PipelineSettings(newest_watermark=True, keep_current=False)
-    pipeline = TickPipeline(TableStore(spark, f"{root}/tables"), f"{root}/checkpoints", settings)
+    store = TableStore(spark, f"{root}/tables")
+    storing = PipelineSettings(run_metrics=False)
+    TickPipeline(store, f"{root}/checkpoints", storing).run(read_landed_stream(spark, f"{root}/landed", max_files_per_trigger=FILES_PER_BATCH))
+    measuring = PipelineSettings(run_ticks=False, newest_watermark=True, keep_current=False)
+    pipeline = TickPipeline(store, f"{root}/checkpoints", measuring)
     pipeline.run(read_landed_stream(spark, f"{root}/landed", max_files_per_trigger=files))
     return pipeline
 

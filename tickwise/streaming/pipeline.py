@@ -150,7 +150,7 @@ class TickPipeline:
         # Both outputs are held to the stored tables' contract; a row that breaks it (an
         # overflowing deviation, say) is set aside with the rule it broke. Broken rows are
         # counted while the outputs are written, so checking for them costs no extra job.
-        stamped = self._stamped(revised, batch_id)
+        stamped = self._stamped(revised, batch_id).persist()
         rows = contract.conform(stamped, METRIC_REVISIONS)
         found = contract.conform(anomalies.detect(stamped, self.settings.threshold, ("id", "created_at")), ANOMALY_LOG)
         seen = {}
@@ -164,6 +164,7 @@ class TickPipeline:
         if broken:
             union = broken[0] if len(broken) == 1 else broken[0].unionByName(broken[1])
             self.sink.append_batch(union, CONTRACT_REJECTS, batch_id)
+        stamped.unpersist()
 
     @staticmethod
     def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
