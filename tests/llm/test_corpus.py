@@ -222,6 +222,15 @@ def test_urls_follow_the_longest_rule_then_the_model(spark):
     assert {r.verdict for r in url_filter.judge(pages.filter("page_id > 120"), rules).collect()} == {"allow"}
 
 
+def test_a_digit_tells_urls_apart(spark):
+    urls = [f"http://{host}.example.org/en/{i}" for host in ("news", "newsnews") for i in range(100, 300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
+    found = url_filter.judge(pages, {"news.example.org/en/2": "allow", "news.example.org/en/1": "block"}).filter("rule is null").collect()
+    scores = {digit: [r.score for r in found if r.path.startswith(f"/en/{digit}")] for digit in (1, 2)}
+    assert len(scores[1]) == len(scores[2]) == 100 and max(scores[1]) < 0 < min(scores[2])
+    assert {r.verdict for r in found if r.score < 0} == {"block"}
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header>Site <a href=/>Home</a></header><nav><a href=1>One</a></nav>
 <div class="cookie-notice">We use cookies</div><div id=wrap><h1>Big &amp; small</h1><p>First <b>par</b>t of the story,
 with a <a href="x>y">link</a> in it.<p>Yes.</p><script>var a="</p>";</script><form>Name <input></form><aside>See also</aside>

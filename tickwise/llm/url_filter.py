@@ -1,12 +1,12 @@
 """Allow or block URLs by host and path rules, and judge the rest by how they are spelt.
 
 URLs that a rule decides teach two character models, one of allowed and one of blocked URLs. Each model
-predicts a character from the two before it, and leans on shorter contexts where longer ones are rare. A
+predicts a character from the six before it, and leans on shorter contexts where longer ones are rare. A
 URL's score is the mean log-likelihood difference per character. The block threshold is calibrated on
 labelled URLs that the models have not seen, so that few allowed ones fall below it.
 
-Characters are folded to 38 symbols, so both models together are one array of fixed size. It is worked out on
-the cluster and enters the scoring step as a constant, so scoring is a projection without joins.
+Characters count as they are, so the models tell digits, letter cases and scripts apart, and their table grows
+with the URLs. Each sequence of characters is valued once, then looked up wherever it occurs.
 
 Null URLs and URLs without ``://`` have an empty host and path and match no rule. Without labelled URLs of
 both kinds there is nothing to learn, and URLs without a rule are allowed.
@@ -17,13 +17,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.common import let, lower_ascii
+from tickwise.llm.common import land, lower_ascii
 
-SYMBOLS = "abcdefghijklmnopqrstuvwxyz0/.-_?=&#:%"
-#: Symbol 0 stands for all other characters, the last one for a URL's edge.
-BASE = len(SYMBOLS) + 2
+#: Most characters before each one that the models look at.
+CONTEXT = 6
+#: Stands for what is before and after a URL. No text holds this code point.
+EDGE = "\uffff"
 #: Weight of the shorter context, in occurrences of the longer one.
 BACKOFF = 4.0
+#: Sequences that make up more than one in FREQUENT of all are sent to every task, so no task gets all their uses.
+FREQUENT = 10_000
 
 
 def split_url(url: Column) -> tuple[Column, Column]:
@@ -43,35 +46,48 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> tuple[Co
     return rule, verdict
 
 
-def contexts(url: Column) -> Column:
-    """One number per character: the two symbols before it and itself, as digits of base BASE."""
-    folded = F.regexp_replace(lower_ascii(F.coalesce(url, F.lit(""))), "[0-9]", "0")
-    symbols = F.transform(F.regexp_extract_all(folded, F.lit("(?s)."), F.lit(0)), lambda c: F.call_function("instr", F.lit(SYMBOLS), c))
-    edge = F.lit(BASE - 1)
-    padded = F.concat(F.array(edge, edge), symbols, F.array(edge))
-    return let(padded, lambda s: F.transform(F.slice(s, 3, F.size(s) - 2), lambda c, i: (F.get(s, i) * BASE + F.get(s, i + 1)) * BASE + c))
+def sequences(url: Column) -> Column:
+    """For each character of a URL and for its end: the CONTEXT characters before it and itself."""
+    padded = F.concat(F.lit(EDGE * CONTEXT), F.coalesce(url, F.lit("")), F.lit(EDGE))
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{CONTEXT + 1}}}))."), F.lit(1))
 
 
-def likelihood_ratios(labelled: DataFrame) -> Column:
-    """An array constant: for each context number, 1000 (log P(symbol | allowed) - log P(symbol | blocked)).
+def likelihood_ratios(counts: DataFrame) -> DataFrame:
+    """Adds ``ratio`` to each sequence: 1000 (log P(last character | allowed) - log P(last character | blocked)).
 
-    ``labelled`` has ``codes`` and ``verdict``. Without URLs of both kinds the constant is null.
+    ``counts`` has each ``sequence`` once, with its uses in ``allow`` and ``block`` URLs.
     """
-    counts = labelled.select("verdict", F.explode("codes").alias("code")).groupBy("code").agg(*(F.count(F.when(F.col("verdict") == v, 1)).alias(v) for v in ("allow", "block")))
-    grid = labelled.sparkSession.range(BASE**3).withColumnRenamed("id", "code").join(counts, "code", "left").na.fill(0)
-    first, second, last = F.floor(F.col("code") / BASE**2), F.floor(F.col("code") / BASE) % BASE, F.col("code") % BASE
-    grid = grid.select("code", "allow", "block", first.alias("x"), second.alias("y"), last.alias("z"))
-
-    def log_likelihood(n: str) -> Column:
-        total = lambda *by: F.sum(n).over(Window.partitionBy(*by))
-        by_symbol = (total("z") + 1) / (total(F.lit(0)) + BASE)
-        by_one = (total("y", "z") + BACKOFF * by_symbol) / (total("y") + BACKOFF)
-        return F.log((F.col(n) + BACKOFF * by_one) / (total("x", "y") + BACKOFF))
-
-    ratio = grid.select("code", "allow", "block", F.round(1000 * (log_likelihood("allow") - log_likelihood("block"))).cast("int").alias("ratio"))
-    ordered = F.transform(F.sort_array(F.collect_list(F.struct("code", "ratio"))), lambda x: x["ratio"])
-    values = ratio.agg(F.when((F.sum("allow") > 0) & (F.sum("block") > 0), F.array_join(ordered, ","))).first()[0]
-    return F.split(F.lit(values).cast("string"), ",").cast("array<int>")
+    shorter = None
+    for size in range(1, CONTEXT + 2):
+        ending = F.substring("sequence", CONTEXT + 2 - size, size).alias("sequence")
+        level = counts.groupBy(ending).agg(F.sum("allow").alias("allow"), F.sum("block").alias("block")) if size <= CONTEXT else counts
+        context = Window.partitionBy(F.substring("sequence", 1, size - 1))
+        level = level.select("*", *(F.sum(v).over(context).alias(f"{v}_context") for v in ("allow", "block")), F.count(F.lit(1)).over(context).alias("symbols"))
+        if shorter is None:
+            chance = lambda v: (F.col(v) + 1) / (F.col(f"{v}_context") + F.col("symbols"))
+        else:
+            level = level.withColumn("ending", F.substring("sequence", 2, size - 1)).join(shorter, "ending")
+            chance = lambda v: (F.col(v) + BACKOFF * F.col(f"{v}_shorter")) / (F.col(f"{v}_context") + BACKOFF)
+        shorter = level.select(F.col("sequence").alias("ending"), *(chance(v).alias(f"{v}_shorter") for v in ("allow", "block")))
+    return level.select("sequence", "uses", F.round(1000 * (F.log(chance("allow")) - F.log(chance("block")))).cast("bigint").alias("ratio"))
+
+
+def scores(rows: DataFrame) -> DataFrame | None:
+    """``id`` and ``score`` of each row's ``url``, or None without URLs of both kinds to learn from.
+
+    The models learn from the rows that have a ``verdict`` and are not ``held_out``.
+    """
+    taught = lambda v: F.count(F.when((F.col("verdict") == v) & ~F.col("held_out"), 1)).alias(v)
+    uses = rows.select("id", "verdict", "held_out", F.explode(sequences(F.col("url"))).alias("sequence"))
+    counts = land(uses.groupBy("sequence").agg(F.count(F.lit(1)).alias("uses"), taught("allow"), taught("block")), "url-sequences")
+    total, allowed, blocked = counts.agg(F.sum("uses"), F.sum("allow"), F.sum("block")).first()
+    if not allowed or not blocked:
+        return None
+    ratios = land(likelihood_ratios(counts), "url-ratios").select("sequence", "ratio", (F.col("uses") > total / FREQUENT).alias("frequent"))
+    frequent = F.broadcast(ratios.filter("frequent").select("sequence", "ratio"))
+    uses = uses.select("id", "sequence")
+    rare = uses.join(frequent, "sequence", "left_anti").join(ratios.filter("not frequent").select("sequence", "ratio"), "sequence")
+    return uses.join(frequent, "sequence").union(rare).groupBy("id").agg((F.sum("ratio") / F.count(F.lit(1)) / 1000).alias("score"))
 
 
 def judge(pages: DataFrame, rules: dict[str, str], loss: float = 0.02, page_id: str = "page_id", url: str = "url") -> DataFrame:
@@ -82,12 +98,12 @@ def judge(pages: DataFrame, rules: dict[str, str], loss: float = 0.02, page_id:
     host, path = split_url(F.col(url))
     rows = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"), path.alias("path"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
-    rows = rows.select("*", rule.alias("rule"), verdict.alias("verdict"), contexts(F.col("url")).alias("codes"))
-    labelled = rows.filter("verdict is not null").select("verdict", "codes", (F.xxhash64("url") % 2 == 0).alias("held_out"))
-    ratios = likelihood_ratios(labelled.filter("not held_out"))
-    score = F.aggregate("codes", F.lit(0).cast("bigint"), lambda total, code: total + F.get(ratios, code.cast("int"))) / F.size("codes") / 1000
-    held_out = labelled.filter("held_out and verdict = 'allow'").select(score.alias("score"))
-    threshold = held_out.agg(F.percentile_approx("score", F.lit(loss), F.lit(10_000))).first()[0]
-    judged = rows.select("page_id", "host", "path", "rule", "verdict", score.alias("score"))
+    rows = rows.select("*", rule.alias("rule"), verdict.alias("verdict"), (F.xxhash64("url") % 2 == 0).alias("held_out"))
+    rows = land(rows.withColumn("id", F.monotonically_increasing_id()), "urls")
+    found = scores(rows)
+    if found is None:
+        return rows.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"), F.lit(None).cast("double").alias("score"))
+    judged = land(rows.join(found, "id").drop("id", "url"), "url-scores")
+    threshold = judged.filter("held_out and verdict = 'allow'").agg(F.percentile_approx("score", F.lit(loss), F.lit(10_000))).first()[0]
     learned = F.when(F.col("score") < F.lit(threshold).cast("double"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", "rule", F.coalesce("verdict", learned).alias("verdict"), "score")
