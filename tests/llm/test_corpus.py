@@ -245,6 +245,17 @@ def test_only_the_article_is_extracted():
         assert html_text.main_text(odd) in ("", "<")
 
 
+def test_names_that_mention_a_part_do_not_hide_the_article():
+    story = "<h1>Title</h1><p>A story of some words that stays.</p>"
+    want = "Title A story of some words that stays."
+    for opened in ("div class='site has-sidebar'", "main class='content no-sidebar'", "article class='post comments-open'", "div class=responsive", "div aria-label='How to share a flat'", "article class=header"):
+        assert html_text.main_text(f"<{opened}>{story}</{opened.split()[0]}>") == want
+    assert html_text.main_text(f"<div class='page sidebar'><article>{story}</article></div>") == want
+    replies = "<div id=comments><article class=comment><p>I liked the story very much</p></article></div>"
+    for part in (replies, "<div class='site-header'>Our site has many words</div>", "<aside><article>Another story of ours</article></aside>", "<p><span class=ad>Buy these fine words</span></p>"):
+        assert html_text.main_text(f"<main><article>{story}</article>{part}</main>") == want
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")

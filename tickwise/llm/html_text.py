@@ -1,7 +1,8 @@
 """Main text of web pages: flat text blocks, classified by their own and their neighbours' shape.
 
 A page is read as a flat sequence of text blocks; scripts, styles, forms, comments and parts that name
-themselves as menus, adverts, side bars, notices or reader comments never become blocks. A page that marks
+themselves as menus, adverts, side bars, notices or reader comments never become blocks. Names that only mention
+such a part do not count, nor do those of elements that are or hold an article. A page that marks
 its article is read inside that only. Each block is described by its number of words and its link density,
 and by those of the blocks before and after it. A decision tree, grown from the small labelled table below,
 tells text from boilerplate.
@@ -28,14 +29,19 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
     re.S | re.I,
 )
-NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-#: Words that parts other than the article carry in their class, id or role.
-OTHER_PARTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|side-?bar|aside|widget|related|recommend\w*|share|sharing|social"
-    r"|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|subscription|sign-?up|login|search|comments?|respon[ds]\w*|replies|disqus|complementary|contentinfo|navigation)(?:$|[\s_-])",
-    re.I,
+NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+COMMENTS = r"comments?|respond|responses?|replies|disqus"
+#: What parts other than the article are called.
+PART = (
+    r"(?:ads?|adverts?|advertisements?|advertising|sponsor|sponsors|sponsored|promos?|promotions?|banner|nav|navbar|navigation|menus?|menubar|breadcrumbs?|header|masthead|footer|side-?bar|aside|widgets?|related"
+    r"|recommended|recommendations?|share|sharing|social|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|subscription|sign-?up|login|search|complementary|contentinfo|" + COMMENTS + ")"
 )
+#: A whole name made of such words. Names that only mention a part, like has-sidebar or comments-open, do not fit.
+OTHER_PART = re.compile(rf"(?:site[\s_-]+)?{PART}(?:[\s_-]+(?:{PART}|list|links?|buttons?|bar|box|slot|\d+))*", re.I)
+COMMENT_PART = re.compile(rf"(?:{COMMENTS})(?![^\W_])", re.I)
 OTHER_TAGS = frozenset("head nav header footer aside form button dialog menu label fieldset".split())
+#: Of these, the ones that never hold the page's article. Others are kept if an article is inside.
+SIDE_TAGS = frozenset("nav footer aside button dialog menu label".split())
 ARTICLE_TAGS = frozenset(("article", "main"))
 #: Tags inside a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
@@ -78,30 +84,49 @@ LABELLED = """
 """
 
 
+def part_names(attributes: str) -> list[str]:
+    """The names in a tag's attributes that say it is a part other than the article."""
+    found = ((kind.lower(), a or b or c) for kind, a, b, c in NAMES.findall(attributes))
+    names = (name for kind, value in found for name in ([value.strip()] if kind == "aria-label" else value.split()))
+    return [name for name in names if OTHER_PART.fullmatch(name)]
+
+
+class Part:
+    """An element and what it holds, up to the next part inside it."""
+
+    __slots__ = ("around", "left_out", "sure")
+
+    def __init__(self, around: Part | None = None, sure: bool = False) -> None:
+        self.around, self.left_out, self.sure = around, around is not None, sure or around is not None and around.sure
+
+    def keep(self) -> None:
+        """Keep this part and all around it, unless one of them surely holds no article."""
+        part = self
+        while part.left_out and not part.sure:
+            part.left_out = False
+            part = part.around
+
+
 def blocks(page: str) -> list[tuple[str, int, int]]:
     """Text, words and linked words of every block outside of other parts, in page order."""
-    found: list[tuple[bool, str, int, int]] = []
-    line: list[str] = []
-    words = linked = 0
-    open_tags: list[tuple[str, bool, bool]] = []  # tag, inside another part, inside an article
-    other = article = False
-    in_link = False
+    found: list[tuple[bool, list[tuple]]] = []
+    line: list[tuple[Part, str, int, int]] = []
+    open_tags: list[tuple[str, Part, bool]] = []  # tag, part of the page, inside an article
+    part = whole = Part()
+    article = told = in_link = False
 
     def add(raw: str) -> None:
-        nonlocal words, linked
-        if raw and not other:
+        if raw:
             plain = html.unescape(raw) if "&" in raw else raw
-            line.append(plain)
             n = len(plain.split())
-            words += n
-            linked += n * in_link
+            line.append((part, plain, n, n * in_link))
 
     def end_block() -> None:
-        nonlocal words, linked
-        if line and (joined := " ".join("".join(line).split())):
-            found.append((article, joined, words, linked))
-        line.clear()
-        words = linked = 0
+        nonlocal line, told
+        if line:
+            told = told or article and any(n and not around.left_out for around, _, n, _ in line)
+            found.append((article, line))
+            line = []
 
     at = 0
     for m in MARKUP.finditer(page):
@@ -119,16 +144,26 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
             if depth is not None:
                 del open_tags[depth:]
         elif tag not in EMPTY and tag not in ("p", "li", "html", "body") or NAMES.search(m[4]) and tag not in EMPTY and tag not in ("html", "body"):
-            named = " ".join(filter(None, (x for names in NAMES.findall(m[4]) for x in names)))
-            apart = tag in OTHER_TAGS and not (tag == "header" and article) or bool(OTHER_PARTS.search(named))
-            open_tags.append((tag, other or apart, article or tag in ARTICLE_TAGS))
+            if tag in ARTICLE_TAGS:
+                part.keep()
+            elif tag in OTHER_TAGS and not (tag == "header" and article):
+                part = Part(part, tag in SIDE_TAGS)
+            elif names := part_names(m[4]):
+                # Below an article, articles among the comments are comments.
+                part = Part(part, told and any(map(COMMENT_PART.match, names)))
+            open_tags.append((tag, part, article or tag in ARTICLE_TAGS))
         else:
             continue
-        _, other, article = open_tags[-1] if open_tags else ("", False, False)
+        _, part, article = open_tags[-1] if open_tags else ("", whole, False)
     add(page[at:])
     end_block()
-    marked = any(x[0] for x in found)
-    return [x[1:] for x in found if x[0] or not marked]
+    read = []
+    for inside, pieces in found:
+        pieces = [piece[1:] for piece in pieces if not piece[0].left_out]
+        if joined := " ".join("".join(text for text, _, _ in pieces).split()):
+            read.append((inside, joined, sum(n for _, n, _ in pieces), sum(n for _, _, n in pieces)))
+    marked = any(x[0] for x in read)
+    return [x[1:] for x in read if x[0] or not marked]
 
 
 def shapes(found: list[tuple[str, int, int]]) -> np.ndarray:
