@@ -256,6 +256,13 @@ def test_names_that_mention_a_part_do_not_hide_the_article():
         assert html_text.main_text(f"<main><article>{story}</article>{part}</main>") == want
 
 
+def test_a_story_outside_of_article_tags_is_read():
+    story = "<div>The story starts with a block of some words.</div><div>It goes on with another block of words.</div>"
+    teasers = "<article><a href=1>Read about something else</a></article><article><a href=2>And about a third thing</a></article>"
+    want = "The story starts with a block of some words. It goes on with another block of words."
+    assert html_text.main_text(f"<div>{story}</div>{teasers}") == html_text.main_text(f"{teasers}<div>{story}</div>") == want
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")

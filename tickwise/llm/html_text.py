@@ -2,10 +2,11 @@
 
 A page is read as a flat sequence of text blocks; scripts, styles, forms, comments and parts that name
 themselves as menus, adverts, side bars, notices or reader comments never become blocks. Names that only mention
-such a part do not count, nor do those of elements that are or hold an article. A page that marks
-its article is read inside that only. Each block is described by its number of words and its link density,
-and by those of the blocks before and after it. A decision tree, grown from the small labelled table below,
-tells text from boilerplate.
+such a part do not count, nor do those of elements that are or hold an article.
+
+Each block is described by its number of words and its link density, and by those of the blocks before and
+after it. A decision tree, grown from the small labelled table below, tells text from boilerplate, inside and
+outside of article tags alike.
 
 Null and empty pages give empty text, as do pages without a text block. Markup may be cut off anywhere.
 """
@@ -109,7 +110,7 @@ class Part:
 
 def blocks(page: str) -> list[tuple[str, int, int]]:
     """Text, words and linked words of every block outside of other parts, in page order."""
-    found: list[tuple[bool, list[tuple]]] = []
+    found: list[list[tuple[Part, str, int, int]]] = []
     line: list[tuple[Part, str, int, int]] = []
     open_tags: list[tuple[str, Part, bool]] = []  # tag, part of the page, inside an article
     part = whole = Part()
@@ -125,7 +126,7 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
         nonlocal line, told
         if line:
             told = told or article and any(n and not around.left_out for around, _, n, _ in line)
-            found.append((article, line))
+            found.append(line)
             line = []
 
     at = 0
@@ -158,12 +159,11 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
     add(page[at:])
     end_block()
     read = []
-    for inside, pieces in found:
+    for pieces in found:
         pieces = [piece[1:] for piece in pieces if not piece[0].left_out]
         if joined := " ".join("".join(text for text, _, _ in pieces).split()):
-            read.append((inside, joined, sum(n for _, n, _ in pieces), sum(n for _, _, n in pieces)))
-    marked = any(x[0] for x in read)
-    return [x[1:] for x in read if x[0] or not marked]
+            read.append((joined, sum(n for _, n, _ in pieces), sum(n for _, _, n in pieces)))
+    return read
 
 
 def shapes(found: list[tuple[str, int, int]]) -> np.ndarray:
