@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe_stream, hash_shards, html_text, language_id, paragraph_sketch, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
+from tickwise.llm import bpe_stream, fill_middle, hash_shards, html_text, language_id, packing, paragraph_sketch, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
 from tickwise.llm.common import land
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -81,3 +81,16 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select("doc_id", *(count(kind).alias(f"n_{kind}") for kind in secret_scan.CERTAIN), F.sha2(listed(certain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite each document for filling in the middle, with digests of the result and of the text rebuilt from it."""
+    texts = fill_middle.rewrite(_documents(spark, folder))
+    restored = fill_middle.restore(F.col("output"), F.col("form"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    pieces = packing.sequences(_documents(spark, folder))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
