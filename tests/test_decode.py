@@ -58,6 +58,10 @@ CASES = [
     ('{"symbol": 1.50, "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"}', None),
     ('\n\t {"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"}', None),
     ('{"symbol": "WDSJ", "price": 15.1156, "volume": 6046', "not_json"),
+    # Text after the object, made to look like the end of the parsed text.
+    ('{"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"},{"_end":1}', "not_json"),
+    ('{"symbol": "A", "price": 1, "volume": 1, "event_time": "2025-03-04T09:30:00Z"},{"_end":1}] junk', "not_json"),
+    ('{"symbol": "A", "price": NaN, "volume": 1, "event_time": "2025-03-04T09:30:00Z"},{"_end":1}] junk', "not_json"),
     ("[1, 2]", "not_json"),
     ("", "not_json"),
     (None, "not_json"),

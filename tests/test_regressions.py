@@ -94,6 +94,11 @@ def test_ids_are_never_given_twice(spark, scratch):
     again = writes.stamp_and_append(store, valid, loaded).collect()
     assert not ids & {r.id for r in again} and len(again) == 3
     assert store.read(writes.TICK_STORE).count() == 4
+    for _ in range(10):
+        known = ids | {r.id for r in again}
+        writes.dedupe_ticks_into(store, store.read(writes.TICK_STORE))
+        ids, again = known, writes.stamp_and_append(store, valid, loaded).collect()
+        assert not ids & {r.id for r in again} and store.read(writes.TICK_STORE).count() == 5
     assert store.read(writes.TICK_STORE).select(F.unix_seconds("created_at")).distinct().first()[0] == 1743508800
 
 

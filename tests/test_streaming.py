@@ -11,7 +11,7 @@ from tickwise.sources.store import TableStore
 from tickwise.sources.topic import land_replay_slices, read_landed_stream
 from tickwise.streaming.pipeline import PipelineSettings, RejectedRecords, TickPipeline
 
-DAY = dt.datetime(2024, 1, 2)
+DAY = dt.datetime(2024, 1, 2, 10, tzinfo=dt.timezone.utc)
 
 # Made-up ticks, one list per batch: (symbol, price, hh:mm:ss on the day).
 BATCHES = [
@@ -168,3 +168,42 @@ def test_vendor_ticks_that_the_topic_would_reject_are_set_aside(spark, scratch):
         ("AB.C", "AB.C", "12345678.1235", 5, "vendor_feed")]
     assert {(r.response_id, r.status) for r in ingest.set_aside().collect()} == {
         (1, "bad_price"), (2, "bad_volume"), (3, "bad_event_time"), (4, "rate_limited")}
+
+
+def test_the_pipeline_reads_published_vendor_ticks(spark, data_dir, scratch):
+    from tickwise.sources.tables import read_table
+    from tickwise.streaming.vendor_stream import VENDOR_TOPIC, VendorIngest
+
+    responses = read_table(spark, f"{data_dir}/sf0.001", "vendor_responses")
+    store = TableStore(spark, f"{scratch}/tables")
+    ingest = VendorIngest(store, f"{scratch}/vendor")
+    for batch_id in (0, 1):
+        ingest.write_batch(responses.where(F.col("response_id") % 2 == batch_id), batch_id)
+    pipeline = TickPipeline(store, f"{scratch}/ckpt", PipelineSettings(run_metrics=False))
+    pipeline.run(read_landed_stream(spark, store.path(VENDOR_TOPIC), max_files_per_trigger=1000))
+    records = store.read(VENDOR_TOPIC)
+    assert records.where("timestamp IS NULL OR partition IS NULL OR offset IS NULL").isEmpty()
+    stored = pipeline.stored_ticks()
+    assert stored.select("partition", "offset").distinct().count() == stored.count() == ingest.published().count() > 0
+    assert stored.groupBy("symbol").agg(F.count_distinct("partition").alias("n")).where("n > 1").isEmpty()
+
+
+def test_a_wrong_date_closes_no_windows(spark, scratch):
+    # The second batch holds a made-up tick dated decades ahead; later ticks still count.
+    pipeline, land = _pipeline(spark, scratch)
+    far = json.dumps({"symbol": "A", "price": 1, "volume": 1, "event_time": "2099-01-01T00:00:00Z"})
+    land_replay_slices(_records(spark, BATCHES, extra=[(1, far)]), land, "1 hour")
+    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    assert pipeline.revisions().count() == 7 and pipeline.stored_ticks().count() == 11
+    assert [r.event_time.year for r in pipeline.store.read("misdated_ticks").collect()] == [2099]
+
+
+def test_a_topic_of_many_files_runs_in_several_batches(spark, data_dir, scratch, monkeypatch):
+    from tickwise.plans import streams
+    from tickwise.sources.tables import read_table
+
+    monkeypatch.setattr(streams, "FILES_PER_BATCH", 2)
+    records = read_table(spark, f"{data_dir}/sf0.001", "tick_messages")
+    records.repartition(5).write.parquet(f"{scratch}/tick_messages.parquet")
+    same = [streams.stream_raw_ticks(spark, folder) for folder in (scratch, f"{data_dir}/sf0.001")]
+    assert same[0].exceptAll(same[1]).isEmpty() and same[0].count() == same[1].count() > 0

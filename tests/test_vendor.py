@@ -80,3 +80,14 @@ def test_newest_candle_and_backfill(spark, data_dir):
     for r in vendor.vendor_candle_backfill(spark, folder).collect():
         got[(r.symbol, r.candle_time.strftime("%Y-%m-%d %H:%M:%S"))] = (r.response_id, r.close, r.volume)
     assert got == {k: (v[0][1], v[1], v[2]) for k, v in best.items()}
+
+
+def test_text_after_the_body_is_malformed(spark):
+    from tickwise import schemas
+    from tickwise.operators import vendor as operators
+
+    body = '{"Time Series (1min)": {"2025-03-04 15:12:00": {"4. close": "1", "5. volume": "5"}}}'
+    texts = [body, body + ',{"_end":1}', body + ',{"_end":1}] junk']
+    rows = [(i, "A", dt.datetime(2025, 3, 4), 200, text) for i, text in enumerate(texts)]
+    found = operators.classify(spark.createDataFrame(rows, schemas.VENDOR_RESPONSE)).orderBy("response_id").collect()
+    assert [r.status for r in found] == ["ok", "malformed", "malformed"]

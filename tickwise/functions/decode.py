@@ -32,12 +32,12 @@ FIELDS = ("symbol", "price", "volume", "event_time", "source")
 
 # JSON parsers stop at the end of the first value and ignore what follows it. So a text is parsed
 # as the first element of an array that ends in a marker: the marker is the second element
-# exactly if the text is one value.
+# exactly if the text is one value. It holds a hash of the text, so that no text can bring its own.
 END = "_end"
 
 
 def _in_array(text: Column) -> Column:
-    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":1}}]'))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END}":'), F.xxhash64(text).cast("string"), F.lit("}]"))
 
 
 def parse_object(text: Column, fields: str) -> Column:
@@ -48,7 +48,7 @@ def parse_object(text: Column, fields: str) -> Column:
 
 def object_in(parsed: Column, text: Column) -> Column:
     """`text` was one JSON object, given its `parse_object`."""
-    ends = F.get(parsed, F.lit(1)).getField(END).isNotNull()
+    ends = F.try_variant_get(F.get(parsed, F.lit(1)).getField(END), "$", "long") == F.xxhash64(text)
     return F.coalesce(ends, F.lit(False)) & starts_object(text)
 
 
@@ -65,7 +65,7 @@ def field_token(strict: Column, lenient: Column, name: str) -> Column:
 
 def object_check(strict: Column, lenient: Column, text: Column) -> Column:
     """The value was one JSON object, in valid UTF-8, under either parse."""
-    one = F.try_variant_get(strict, f"$[1].{END}", "int").isNotNull() & starts_object(text)
+    one = (F.try_variant_get(strict, f"$[1].{END}", "long") == F.xxhash64(text)) & starts_object(text)
     return F.coalesce((one | object_in(lenient, text)) & F.is_valid_utf8(text), F.lit(False))
 
 

@@ -29,6 +29,13 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
+def epoch_start(ts: Column | str, span: str) -> Column:
+    """Start of the epoch-aligned span ('1 hour', say) that holds a timestamp."""
+    micros = F.unix_micros(_col(ts))
+    length = F.unix_micros(F.timestamp_micros(F.lit(0)) + F.expr(f"INTERVAL {span}"))
+    return F.timestamp_micros(micros - F.pmod(micros, length))
+
+
 def utc_time_label(ts: Column | str) -> Column:
     """'HH:mm:ss' of the timestamp in UTC, 24-hour and zero-padded."""
     secs = F.pmod(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_SECOND)), F.lit(86_400))

@@ -73,3 +73,20 @@ def compound(returns: DataFrame, listings: DataFrame, default_start: float = 100
     log_floor = math.log(floor)
     price = F.when(run_min.isNull(), F.col("p0")).otherwise(F.exp(s + F.greatest(log_p0, F.lit(log_floor) - run_min)))
     return rows.select("symbol", "seq", price.alias("price"))
+
+
+def continue_paths(paths: DataFrame, returns: DataFrame, listings: DataFrame, default_start: float = 100.0, floor: float = 1.0) -> DataFrame:
+    """Price paths carried on by new returns. `paths` has one row per symbol so far: symbol, steps, last_seq,
+    price, lowest_price, highest_price; so has the result. Only steps after a symbol's last one count, so returns
+    that are loaded twice change nothing, and a symbol without new steps keeps its row."""
+    reached = paths.select("symbol", "last_seq")
+    new = returns.join(reached, "symbol", "left").where("last_seq IS NULL OR seq > last_seq").drop("last_seq")
+    starts = listings.select("symbol", F.col("start_price").alias("_listed")).join(paths.select("symbol", "price"), "symbol", "full")
+    steps = compound(new, starts.select("symbol", F.coalesce("price", "_listed").alias("start_price")), default_start, floor)
+    ahead = steps.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("_steps"), F.max("seq").alias("_seq"), F.max(F.struct("seq", "price"))["price"].alias("_price"),
+        F.min("price").alias("_lowest"), F.max("price").alias("_highest"))
+    return paths.join(ahead, "symbol", "full").select(
+        "symbol", (F.coalesce("steps", F.lit(0)) + F.coalesce("_steps", F.lit(0))).alias("steps"),
+        F.coalesce("_seq", "last_seq").alias("last_seq"), F.coalesce("_price", "price").alias("price"),
+        F.least("lowest_price", "_lowest").alias("lowest_price"), F.greatest("highest_price", "_highest").alias("highest_price"))

@@ -15,7 +15,7 @@ from tickwise.functions.timeutil import utc_date
 from tickwise.operators import anomalies, audits, metrics, ticks, wire
 from tickwise.plans import topic
 from tickwise.operators.compaction import REVISION_ORDER
-from tickwise.schemas import ANOMALY_COLUMNS, METRIC_COLUMNS
+from tickwise.schemas import ANOMALY_COLUMNS, LOADED_TICK, METRIC_COLUMNS, TICK_LOG
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir, work_root
 from tickwise.sources.tables import read_spread, read_table
 from tickwise.sources.topic import write_topic
@@ -24,6 +24,7 @@ CURRENT_METRICS = "current_metrics"
 ANOMALIES = "anomalies"
 TICKS_BY_DAY = "ticks_by_day"
 TICK_STORE = "tick_store"
+INCOMING = "incoming_ticks"
 HIGHEST_ID = "tick_store_highest_id"
 
 
@@ -69,8 +70,14 @@ def upsert_current_into(store: TableStore, revisions: DataFrame) -> DataFrame:
 def dedupe_ticks_into(store: TableStore, tick_log: DataFrame) -> DataFrame:
     """Write the stored ticks without repeated copies as the tick table's next version."""
     _remember_ids(store, tick_log.agg(F.max("id")).first()[0])
-    store.replace(audits.dedupe_ticks(tick_log), TICK_STORE)
-    return store.read(TICK_STORE)
+    store.replace(as_loaded(audits.dedupe_ticks(tick_log)), TICK_STORE)
+    return store.read(TICK_STORE, LOADED_TICK).select(*TICK_LOG.names)
+
+
+def as_loaded(ticks: DataFrame) -> DataFrame:
+    """Ticks with the tick store's columns; those they lack are null."""
+    known = set(ticks.columns)
+    return ticks.select(*[(F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name) for f in LOADED_TICK])
 
 
 def _remember_ids(store: TableStore, given: int | None) -> int:
@@ -95,15 +102,17 @@ def stamp_and_append(store: TableStore, valid: DataFrame, loaded_at: dt.datetime
 
     Ids continue after the greatest id ever given, so they stay unique across loads, restarts and
     removals, and rise from one load to the next; all rows of a load share its load time, a UTC
-    instant. One writer per store is assumed. Returns this load's (partition, offset, id, created_at).
+    instant. Rows are written once before they are numbered, so `valid` is worked out once. One writer
+    per store is assumed. Returns this load's (partition, offset, id, created_at).
     """
     stamp = loaded_at or dt.datetime.now(dt.timezone.utc)
     stamp = stamp if stamp.tzinfo else stamp.replace(tzinfo=dt.timezone.utc)
-    highest = lambda: store.read(TICK_STORE).agg(F.max("id")).first()[0] if store.holds(TICK_STORE) else None
+    highest = lambda: store.read(TICK_STORE, LOADED_TICK).agg(F.max("id")).first()[0]
     first = _remember_ids(store, highest()) + 1
-    store.append(wire.stamp_rows(valid, first, stamp), TICK_STORE)
+    store.replace(valid.select("partition", "offset", "symbol", "price", "volume", "event_time"), INCOMING)
+    store.append(as_loaded(wire.stamp_rows(store.read(INCOMING), first, stamp)), TICK_STORE)
     _remember_ids(store, highest())
-    return store.read(TICK_STORE).where(F.col("id") >= first).select("partition", "offset", "id", "created_at")
+    return store.read(TICK_STORE, LOADED_TICK).where(F.col("id") >= first).select("partition", "offset", "id", "created_at")
 
 
 # -- registered jobs ---------------------------------------------------------------------------

@@ -69,6 +69,8 @@ ANOMALY_COLUMNS = [f.name for f in ANOMALY.fields]
 
 # Stored tables carry a row id and a load time besides their business columns.
 TICK_LOG = _schema(("id", LongType()), *[(f.name, f.dataType) for f in TICK.fields], ("created_at", TimestampType()))
+# Ticks loaded from the topic also say which record they came from.
+LOADED_TICK = _schema(*[(f.name, f.dataType) for f in TICK_LOG.fields], ("partition", IntegerType()), ("offset", LongType()))
 METRIC_REVISIONS = _schema(("id", LongType()), *[(f.name, f.dataType) for f in METRICS.fields], ("created_at", TimestampType()))
 ANOMALY_LOG = _schema(("id", LongType()), *[(f.name, f.dataType) for f in ANOMALY.fields], ("created_at", TimestampType()))
 

@@ -71,11 +71,12 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------------------
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's rows; an absent table, or one whose first version was never committed,
-        reads as empty when a schema is given."""
+        """The table's rows, with the given schema if there is one. An absent table, or one whose first
+        version was never committed, then reads as empty."""
         current = self._current(table)
         if current:
-            return self.spark.read.parquet(current)
+            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+            return reader.parquet(current)
         if schema is None:
             raise FileNotFoundError(self.path(table))
         return self.spark.createDataFrame([], schema)

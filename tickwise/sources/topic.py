@@ -7,14 +7,18 @@ keyed records to Kafka, or land them as Parquet when no broker is given.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tickwise import schemas
+from tickwise.operators.wire import stamp_rows
 
 #: Modification time of the first slice of a replay.
 REPLAY_EPOCH_MS = 1_000_000_000_000
+OFFSETS_PER_BATCH = 1 << 40
 
 
 def with_text(records: DataFrame) -> DataFrame:
@@ -92,6 +96,15 @@ def land_slices(numbered: DataFrame, folder: str, files_per_slice: int = 1) -> i
     return len(numbers)
 
 
+def as_landed(records: DataFrame, topic: str, batch_id: int, partitions: int = 12) -> DataFrame:
+    """Keyed records as a landed copy of the topic would hold them: a key always goes to the same partition,
+    offsets are unique and rise from batch to batch, and a batch has one broker time."""
+    stamped = stamp_rows(records.select("key", "value"), batch_id * OFFSETS_PER_BATCH, dt.datetime.now(dt.timezone.utc))
+    return stamped.select(
+        "key", "value", F.lit(topic).alias("topic"), F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
+        F.col("id").alias("offset"), F.col("created_at").alias("timestamp"), F.lit(0).alias("timestamp_type"))
+
+
 def write_topic(records: DataFrame, target: str, kafka_servers: str | None = None, topic: str | None = None) -> None:
     """Publish keyed records to a Kafka topic, or land them as Parquet under `target`."""
     if kafka_servers:

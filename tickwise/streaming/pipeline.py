@@ -4,7 +4,9 @@
   quarantines the rest with a reason. It is stateless and runs before any watermark, so
   late and re-sent records are kept and no reject is lost.
 - The *metrics query* aggregates valid ticks per symbol and one-minute window under an
-  event-time watermark, in update mode. Each batch appends the revisions it produced to the
+  event-time watermark, in update mode. Ticks dated well after the broker had their record would move
+  the watermark past all other ticks, so they are left out first; the tick query stores them like any
+  other tick and lists them as misdated. Each batch appends the revisions it produced to the
   metric changelog, appends the revisions scoring at least the threshold as anomaly rows,
   and can merge the revisions into a current-metrics table, one row per window.
 
@@ -20,7 +22,7 @@ import datetime as dt
 import threading
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -34,6 +36,8 @@ from tickwise.sources.store import TableStore, ensure_checkpoint_dir
 
 TICKS = "ticks"
 REJECTS = "rejects"
+MISDATED = "misdated_ticks"
+MISDATED_COLUMNS = ("partition", "offset", "symbol", "event_time", "timestamp")
 REVISIONS = "metric_revisions"
 ANOMALY_REVISIONS = "anomalies"
 CURRENT = "current_metrics"
@@ -54,6 +58,8 @@ class RejectedRecords(RuntimeError):
 @dataclass
 class PipelineSettings:
     watermark: str = "2 minutes"
+    #: How far a tick's time may lie after its record's broker time to count in the metrics.
+    ahead: str = "2 minutes"
     #: Drop late ticks by all event times before their batch, not only by those before the last batch.
     newest_watermark: bool = False
     window: str = "1 minute"
@@ -113,7 +119,9 @@ class TickPipeline:
     # -- batch writers -------------------------------------------------------------------
     def write_tick_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append one batch's valid ticks and quarantine its rejects."""
-        decoded = ticks.decode_records(batch).persist()
+        decoded = ticks.decode_records(batch, ("partition", "offset", "timestamp"))
+        # Only rejects need their text, which can be long.
+        decoded = decoded.withColumn("value_text", F.when(F.col("reason").isNotNull(), F.col("value_text"))).persist()
         try:
             if not _non_empty(decoded):
                 return
@@ -126,6 +134,9 @@ class TickPipeline:
                 good = watchlists.restrict(good, self.settings.watchlists)
             self.sink.append_batch(self._stamped(good, batch_id), TICKS, batch_id)
             self.sink.append_batch(bad, REJECTS, batch_id)
+            ahead = decoded.where(F.col("reason").isNull() & ~self._dated_in_time()).select(*MISDATED_COLUMNS)
+            if _non_empty(ahead):
+                self.sink.append_batch(ahead, MISDATED, batch_id)
         finally:
             decoded.unpersist()
 
@@ -172,9 +183,14 @@ class TickPipeline:
         retried batch gives its rows the same ones."""
         return wire.stamp_rows(rows, batch_id * IDS_PER_BATCH + 1, dt.datetime.now(dt.timezone.utc))
 
+    def _dated_in_time(self) -> Column:
+        """The tick happened before its record, or not much later. Records without a broker time pass."""
+        return F.coalesce(F.col("event_time") <= F.col("timestamp") + F.expr(f"INTERVAL {self.settings.ahead}"), F.lit(True))
+
     # -- queries -------------------------------------------------------------------------
     def metric_revisions(self, records: DataFrame) -> DataFrame:
-        valid = ticks.decode_ticks(records).withWatermark("event_time", self.settings.watermark)
+        decoded = ticks.decode_records(records, ("timestamp",), with_text=False)
+        valid = decoded.where(F.col("reason").isNull() & self._dated_in_time()).withWatermark("event_time", self.settings.watermark)
         return metrics.window_metrics(valid, self.settings.window)
 
     def start(self, records: DataFrame, available_now: bool = True) -> list[StreamingQuery]:
