@@ -8,6 +8,8 @@ The machines are fitted on a bounded sample of labelled documents, up to a set n
 which is collected as feature vectors of fixed size; every document is then classified where it lies.
 
 Texts that are null or have no letter are ``und`` with score 0. If no labelled document exists, all are.
+Repeated rows get equal answers; repeated labelled rows count as often as they occur, so that copies of one row
+can take a language's sample beyond its limit. An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ FAMILIES = {
 FEATURES = 2048
 #: Most labelled documents per language that the classifiers are fitted on.
 SAMPLE = 400
+#: Most languages told apart: the most frequent ones among the labelled documents.
+LANGUAGES = 200
 UNKNOWN = "und"
 #: Code points whose features are counted at once.
 BLOCK = 1 << 18
@@ -120,21 +124,21 @@ def _vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([x.astype(np.float32).tobytes()])], ["lang", "x"])
 
 
-def fit(labelled: DataFrame, per_language: int = SAMPLE) -> Classifier | None:
-    """Learn from rows of ``doc_id``, ``text`` and ``lang``; at most ``per_language`` of each language,
-    those whose ids have the smallest hashes. Null if there are none."""
-    luck = (F.xxhash64(F.lit("sample"), "doc_id") / 2.0**64 + 0.5).alias("luck")
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    few = labelled.select("doc_id", "lang", luck).join(counts, "lang").filter(F.col("luck") * F.col("n") < 2 * per_language + 20)
+def fit(labelled: DataFrame, per_language: int = SAMPLE, languages: int = LANGUAGES) -> Classifier | None:
+    """Learn from rows of ``doc_id``, ``text`` and ``lang``; at most ``per_language`` of each of the most frequent
+    ``languages``, those whose ids have the smallest hashes. Null if there are none."""
+    luck = F.xxhash64(F.lit("sample"), "doc_id") / 2.0**64 + 0.5
+    below = lambda limits: luck <= F.element_at(F.create_map(*(F.lit(x) for pair in limits.items() for x in pair)), F.col("lang"))
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(languages).collect()
+    if not counts:
+        return None
+    # Most rows are left out where they lie, so a language that most documents are in is never gathered.
+    few = labelled.filter(below({r.lang: (2 * per_language + 20) / r["count"] for r in counts})).select("lang", luck.alias("luck"), "doc_id")
     ranked = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("luck", "doc_id")))
     bounds = dict(ranked.filter(F.col("place") <= per_language).groupBy("lang").agg(F.max("luck")).collect())
     if not bounds:
         return None
-    chosen = [(F.col("lang") == lang) & (luck <= bound) for lang, bound in sorted(bounds.items())]
-    condition = chosen[0]
-    for other in chosen[1:]:
-        condition = condition | other
-    sample = labelled.filter(condition).select("lang", text_of("text").alias("text")).mapInArrow(_vectors, "lang string, x binary").collect()
+    sample = labelled.filter(below(bounds)).select("lang", text_of("text").alias("text")).mapInArrow(_vectors, "lang string, x binary").collect()
     if not sample:
         return None
     sample.sort()
