@@ -4,11 +4,12 @@ A page is read as a flat sequence of text blocks; scripts, styles, forms, commen
 themselves as menus, adverts, side bars, notices or reader comments never become blocks. Names that only mention
 such a part do not count, nor do those of elements that are or hold an article.
 
-Each block is described by its number of words and its link density, and by those of the blocks before and
-after it. A decision tree, grown from the small labelled table below, tells text from boilerplate, inside and
-outside of article tags alike.
+Each block is described by its number of words and its link density, by those of the blocks before and after it,
+and by the nearest blocks of text. A decision tree, grown from the small labelled table below, tells text from
+boilerplate, inside and outside of article tags alike: a linked headline or a list of sources within the text stays.
 
-Null and empty pages give empty text, as do pages without a text block. Markup may be cut off anywhere.
+Null and empty pages give empty text, as do pages without a text block. Markup may be cut off anywhere, and end
+tags may be missing. Repeated rows give equal texts; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -49,39 +50,54 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 #: Tags that hold nothing.
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-#: Labelled blocks: words and link density of the block, of the one before and of the one after; 1 for text.
+#: What a new element ends, as end tags can be left out, and what it looks no further than.
+ENDS = {
+    "li": (("li",), ("ul", "ol", "menu")), "dt": (("dt", "dd"), ("dl",)), "dd": (("dt", "dd"), ("dl",)),
+    "td": (("td", "th"), ("tr", "table")), "th": (("td", "th"), ("tr", "table")), "tr": (("tr",), ("table",)),
+}
+TARGET = re.compile(r"(?<![\w-])href\s*=", re.I)
+
+#: Labelled pages, one a line: the words of each block, with * if all are linked or their linked share, and + for text.
 LABELLED = """
-60 0.0 45 0.0 70 0.0 1
-45 0.1 60 0.0 50 0.0 1
-30 0.3 50 0.0 40 0.0 1
-12 0.0 80 0.0 60 0.0 1
-1 0.0 40 0.0 55 0.0 1
-2 0.0 0 0.0 90 0.0 1
-5 0.0 0 0.0 0 0.0 1
-8 0.0 3 0.0 4 0.0 1
-3 0.0 6 0.0 0 0.0 1
-20 0.0 5 1.0 40 0.0 1
-7 0.0 4 1.0 50 0.0 1
-25 0.2 1 1.0 30 0.0 1
-90 0.05 2 1.0 2 1.0 1
-15 0.0 70 0.0 3 1.0 1
-4 0.5 60 0.0 60 0.0 1
-6 0.4 30 0.0 20 0.0 1
-1 1.0 0 0.0 1 1.0 0
-2 1.0 1 1.0 1 1.0 0
-3 1.0 2 1.0 2 1.0 0
-5 1.0 4 1.0 6 1.0 0
-9 0.9 8 1.0 7 0.9 0
-4 1.0 60 0.0 5 1.0 0
-6 0.8 80 0.0 5 1.0 0
-12 0.9 50 0.0 10 1.0 0
-2 1.0 3 0.0 30 0.0 0
-7 1.0 2 0.0 0 0.0 0
-30 0.9 10 1.0 20 0.9 0
-18 0.8 20 0.7 15 0.9 0
-1 0.0 1 1.0 1 1.0 0
-1 0.0 2 1.0 3 1.0 0
-2 0.0 1 1.0 2 1.0 0
+2* 3* 2* +8 +60 +45 +70 2* 3*
+1* 1* 1* 1* +12 +80 +5 +40 1 2*
+2* 4* 3* +7* +50 +60 4* 5* 6*
+3 2* 2* +6* +3 +90 +30:0.3 1* 2*
++5 +40 +4* +3* +5* +4* +35 2* 1*
+1* 2* +6 +25 +3* +6* +7* +3* +60 +20 9* 12* 8*
++4* +20 +70 +55:0.1 9* 12* 8* 2
++1 +45 +2 +60 5* 4*
+1* 2* 1* 2* +10 +20 +15 +30 4:0.8 2*
++6 +8 +7 +5 +9
++9 +14 +4 +11:0.4
+2* +3 +60 +5 1* 1* 1* +40 2* 1*
++12* +35 +28 +44:0.2 3* 3* 3*
+2* 2* 1 1* +5 +9 1* 2* 1 3*
++2 +90 +6:0.5 +70 12:0.9 18:0.8 15:0.9
+10* 9* 11* +7 +120 +4:0.4 +80 8* 9*
+1* 1* 2* 1* 3* 2*
+5* 7* 6* 4*
+3* 1* 2 1*
++1 +50
++3
++1 +9
++5 +14 +1 +10
++60 +1 +70 +2 +8 +1
++3 +20 +14 +1 +7 2* 1*
+1* 1* +6* +12 +11
+1* 1* +5* +10 +10
+2* 1* +8* +9 +30
+1* 2* 3* +9 +8 +10
+4* 5* +10 +9
++10 +9 +5* +5* +10 +9 1* 1*
++12 +9 +6* +4* +7* +9 +8
+5* 6* 4* +30 +12
++10 +9 4* 5*
+1* 3* 2* 3* +5 +30 +80 2* 11* 7* 3*
+2* 2* 3* +8 +90 +20 5* 12* 2* 9*
+1* 2* +9* +30 +18 +2 +25 4* 3* 2*
++5 +12 +11 +5* +6* +12 +10 1* 1*
++80 +3 +4 +2 +3 +40 2* 3* 2
 """
 
 
@@ -108,13 +124,31 @@ class Part:
             part = part.around
 
 
+def _end_before(tag: str, open_tags: list[tuple]) -> None:
+    """Close what ends where an element of this tag starts: paragraphs at any block, items at the next one."""
+    at = len(open_tags) - 1
+    if tag not in INLINE:
+        while open_tags[at][0] in INLINE:
+            at -= 1
+        if open_tags[at][0] == "p":
+            del open_tags[at:]
+    ended, limits = ENDS.get(tag, ((), ()))
+    for at in range(len(open_tags) - 1, 0, -1) if ended else ():
+        if open_tags[at][0] in limits:
+            break
+        if open_tags[at][0] in ended:
+            del open_tags[at:]
+            break
+
+
 def blocks(page: str) -> list[tuple[str, int, int]]:
     """Text, words and linked words of every block outside of other parts, in page order."""
     found: list[list[tuple[Part, str, int, int]]] = []
     line: list[tuple[Part, str, int, int]] = []
-    open_tags: list[tuple[str, Part, bool]] = []  # tag, part of the page, inside an article
-    part = whole = Part()
-    article = told = in_link = False
+    outside = ("", Part(), False, False)
+    open_tags = [outside]  # tag, part of the page, inside an article, inside a link
+    _, part, article, in_link = outside
+    told = False
 
     def add(raw: str) -> None:
         if raw:
@@ -138,13 +172,15 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
         tag = m[3].lower()
         if tag not in INLINE:
             end_block()
-        if tag == "a":
-            in_link = not m[2]
+        if tag in EMPTY or tag in ("html", "body"):
+            continue
         if m[2]:
-            depth = next((i for i in range(len(open_tags) - 1, -1, -1) if open_tags[i][0] == tag), None)
+            depth = next((i for i in range(len(open_tags) - 1, 0, -1) if open_tags[i][0] == tag), None)
             if depth is not None:
                 del open_tags[depth:]
-        elif tag not in EMPTY and tag not in ("p", "li", "html", "body") or NAMES.search(m[4]) and tag not in EMPTY and tag not in ("html", "body"):
+        else:
+            _end_before(tag, open_tags)
+            _, part, article, in_link = open_tags[-1]
             if tag in ARTICLE_TAGS:
                 part.keep()
             elif tag in OTHER_TAGS and not (tag == "header" and article):
@@ -152,10 +188,8 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
             elif names := part_names(m[4]):
                 # Below an article, articles among the comments are comments.
                 part = Part(part, told and any(map(COMMENT_PART.match, names)))
-            open_tags.append((tag, part, article or tag in ARTICLE_TAGS))
-        else:
-            continue
-        _, part, article = open_tags[-1] if open_tags else ("", whole, False)
+            open_tags.append((tag, part, article or tag in ARTICLE_TAGS, TARGET.search(m[4]) is not None if tag == "a" else in_link))
+        _, part, article, in_link = open_tags[-1]
     add(page[at:])
     end_block()
     read = []
@@ -166,10 +200,15 @@ def blocks(page: str) -> list[tuple[str, int, int]]:
     return read
 
 
-def shapes(found: list[tuple[str, int, int]]) -> np.ndarray:
-    """Words and link density of each block, of the one before and of the one after."""
-    own = np.array([(0, 0), *((words, linked / max(words, 1)) for _, words, linked in found), (0, 0)], float)
-    return np.hstack([own[1:-1], own[:-2], own[2:]])
+def shapes(found: list[tuple[int, float]]) -> np.ndarray:
+    """Words and link density of each block, of the one before and of the one after, and the words of the
+    nearest blocks on both sides that are not mostly links."""
+    own = np.array([(0, 0), *((words, linked / max(words, 1)) for words, linked in found), (0, 0)], float)
+    text = np.where(own[:, 1] < 0.5, own[:, 0], 0)
+    nearest = np.arange(len(own))
+    before = np.maximum.accumulate(np.where(text > 0, nearest, 0))
+    after = np.minimum.accumulate(np.where(text > 0, nearest, len(own) - 1)[::-1])[::-1]
+    return np.hstack([own[1:-1], own[:-2], own[2:], text[before[:-2], None], text[after[2:], None]])
 
 
 def grow(x: np.ndarray, y: np.ndarray, least: int = 1) -> tuple | float:
@@ -189,8 +228,13 @@ def grow(x: np.ndarray, y: np.ndarray, least: int = 1) -> tuple | float:
 
 @lru_cache(maxsize=1)
 def _tree() -> tuple:
-    table = np.array([list(map(float, row.split())) for row in LABELLED.split("\n") if row])
-    return grow(table[:, :-1], table[:, -1])
+    described, labels = [], []
+    for page in LABELLED.split("\n"):
+        blocks = [re.fullmatch(r"(\+?)(\d+)(\*?):?(.*)", block).groups() for block in page.split()]
+        if blocks:
+            described.append(shapes([(int(n), int(n) * (1 if full else float(share or 0))) for _, n, full, share in blocks]))
+            labels += [mark == "+" for mark, *_ in blocks]
+    return grow(np.vstack(described), np.array(labels, float))
 
 
 def is_text(shape: np.ndarray) -> bool:
@@ -204,7 +248,7 @@ def is_text(shape: np.ndarray) -> bool:
 def main_text(page: str) -> str:
     """The text blocks of a page that belong to its article, joined by spaces."""
     found = blocks(page)
-    return " ".join(block[0] for block, shape in zip(found, shapes(found)) if is_text(shape))
+    return " ".join(block[0] for block, shape in zip(found, shapes([block[1:] for block in found])) if is_text(shape))
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
