@@ -183,14 +183,34 @@ def test_changed_passages_are_recovered_exactly():
     assert paragraph_sketch.likeness(a, b, 2)[1] == 1
 
 
+def _edited(text, following):
+    return text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+
+
 def test_each_text_is_compared_with_its_edit(spark, texts):
-    docs = _rows(spark, texts)
-    found = {r.doc_id: r for r in paragraph_sketch.compare_with_edits(docs).collect()}
+    # Texts without punctuation and in another script are made up for the test, as are text ids.
+    random.seed(9)
+    texts = [*texts, " ".join(random.choices(WORDS, k=400)), "".join(chr(random.randrange(0x4E00, 0x5000)) + "。" * (i % 12 == 11) for i in range(500))]
+    want = {}
     for i, text in enumerate(t or "" for t in texts):
-        edited = paragraph_sketch.edited(text, texts[(i + 1) % len(texts)] or "")
-        assert found[i].edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
-        assert (found[i].fingerprint == found[i].edited_fingerprint) == (text == edited) and 0 <= found[i].near_edited <= 1
-    assert found[3].fingerprint == found[10].fingerprint and found[5].near_edited > 0.4 > found[5].near_next
+        following = texts[(i + 1) % len(texts)] or ""
+        found = [Counter(p for p in paragraph_sketch.PASSAGE.findall(t) if p) for t in (text, _edited(text, following), following)]
+        alike = lambda a, b: 1.0 if not a and not b else (a & b).total() / (a | b).total()
+        want[i] = (hashlib.sha256(_edited(text, following).encode()).hexdigest(), alike(*found[:2]), alike(*found[::2]))
+    edit = lambda text, following: text[: len(text) - len(text) // 4] + following[: len(text) // 4]
+    numbered = _rows(spark, texts)
+    for docs, name in ((numbered, int), (numbered.withColumn("doc_id", F.format_string("doc-%05d", "doc_id")), lambda x: int(x[4:]))):
+        rows = {name(r.doc_id): r for r in paragraph_sketch.compare_edits(docs, edit).collect()}
+        for i, (sha, near_edited, near_next) in want.items():
+            assert (rows[i].edited_sha256, rows[i].near_edited, rows[i].near_next) == (sha, pytest.approx(near_edited), pytest.approx(near_next))
+        assert rows[3].fingerprint == rows[10].fingerprint
+        assert all(rows[i].near_edited > 0.3 > rows[i].near_next for i in (5, len(texts) - 2, len(texts) - 1))
+
+
+def test_ranges_hold_alike_many_documents(spark):
+    ids = spark.range(4000).select((F.col("id") + F.when(F.col("id") % 2 == 0, 10**12).otherwise(0)).alias("doc_id"))
+    counts = [r["count"] for r in ids.groupBy(paragraph_sketch._ranges(ids, 64)).count().collect()]
+    assert len(counts) > 50 and max(counts) < 200
 
 
 def test_held_out_languages_are_recognised(spark):
@@ -263,10 +283,43 @@ def test_a_story_outside_of_article_tags_is_read():
     assert html_text.main_text(f"<div>{story}</div>{teasers}") == html_text.main_text(f"{teasers}<div>{story}</div>") == want
 
 
+def test_missing_end_tags_and_links_keep_the_article():
+    story = "<p>The story starts with a paragraph of some words here.</p><p>It goes on with another paragraph of words, and ends.</p>"
+    plain = "The story starts with a paragraph of some words here. It goes on with another paragraph of words, and ends."
+    menu = "<ul><li><a href=1>One</a><li><a href=2>Two</a></ul>"
+    cases = [
+        (f"<article><a name=top>{story}</article>", plain),
+        (f"<p class=ad>Buy{story}", plain),
+        (f"<ul><li class=share>Share<li>First point of the story in words<li>Second point of the story in words</ul>", "First point of the story in words Second point of the story in words"),
+        (f"{menu}<h1><a href=x>What the story is about</a></h1>{story}", f"What the story is about {plain}"),
+        (f"<main>{story}<ul><li><a href=1>The first source we used</a><li><a href=2>The second source we used</a></ul>{story}</main>{menu}", f"{plain} The first source we used The second source we used {plain}"),
+        (f"<table><tr><td class=ad>Buy<td>{story}</table>", plain),
+    ]
+    for page, want in cases:
+        assert html_text.main_text(page) == want
+
+
+def test_the_tree_alone_tells_text_from_menus():
+    # Pages without any telling names or tags, made up for the test.
+    random.seed(4)
+    words = lambda n: " ".join(random.choices(WORDS, k=n))
+    linked = lambda n: f"<div><a href=x>{words(n)}</a></div>"
+    right = total = 0
+    for _ in range(200):
+        made = [(linked(random.randint(1, 3)), False) for _ in range(random.randint(2, 8))]
+        made += [(f"<div>{words(random.randint(4, 10))}</div>", True), *((f"<div>{words(random.randint(15, 120))}</div>", True) for _ in range(random.randint(2, 9)))]
+        made += [(linked(random.randint(2, 12)), False) for _ in range(random.randint(2, 8))]
+        found = html_text.blocks("".join(block for block, _ in made))
+        verdicts = [html_text.is_text(shape) for shape in html_text.shapes([b[1:] for b in found])]
+        right += sum(v == label for v, (_, label) in zip(verdicts, made, strict=True))
+        total += len(made)
+    assert right > 0.97 * total
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     sizes = source_mix.sized(none)
     results = [simhash_dedup.near_duplicates(none), simhash_dedup.keep_one(none), secret_scan.secrets(none), secret_scan.redact(none), source_mix.take(sizes, source_mix.cuts(sizes)), source_mix.mix(none),
-               hash_shards.shard(none, 10), paragraph_sketch.compare_with_edits(none), bpe_stream.round_trip(none), url_filter.judge(pages, {"org/": "allow"}), html_text.extract(pages)]
+               hash_shards.shard(none, 10), paragraph_sketch.compare_edits(none, _edited), bpe_stream.round_trip(none), url_filter.judge(pages, {"org/": "allow"}), html_text.extract(pages)]
     assert all(r.isEmpty() for r in results)

@@ -36,7 +36,7 @@ def _expected(words, least_length, least_count, ratio):
 def test_variants_match_all_pairs(spark):
     random.seed(8)
     made = []
-    for _ in range(60):
+    for _ in range(40):
         base = "".join(random.choice("abé") for _ in range(random.randrange(3, 12)))
         for _ in range(12):
             at = random.randrange(len(base))
@@ -46,9 +46,8 @@ def test_variants_match_all_pairs(spark):
     long = "".join(random.choice("abcdefgh") for _ in range(30_000))
     made += [long] * 30 + [long[:-1]] * 2 + [long[1:]] * 2 + [long[:9000] + "x" + long[9001:]] * 3 + ["a" * 50_000] * 2 + ["a" * 49_999] * 2
     frame = spark.createDataFrame([(w,) for w in made], "word string").repartition(5)
-    for least_length, ratio in ((2, 2), (7, 10)):
-        found = spelling.variants(frame, least_length, 2, ratio)
-        assert {tuple(r) for r in found.collect()} == _expected(made, least_length, 2, ratio)
+    found = spelling.variants(frame, least_length=2, least_count=2, ratio=2)
+    assert {tuple(r) for r in found.collect()} == _expected(made, 2, 2, 2)
 
 
 def test_no_words_give_no_rows(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import bpe_stream, fill_middle, hash_shards, html_text, language_id, packing, paragraph_sketch, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
+from tickwise.llm import bpe_stream, fill_middle, hash_shards, html_text, language_id, packing, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
 from tickwise.llm.common import land
 
 #: Host and path rules of the URL filter, with their verdicts.
@@ -20,11 +20,6 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint each document and an edited version, and say how alike they are."""
-    return paragraph_sketch.compare_with_edits(_documents(spark, folder))
-
-
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of the sources takes of each document."""
     sizes = land(source_mix.sized(_documents(spark, folder)), "mix-sizes")

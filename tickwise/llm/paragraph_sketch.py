@@ -1,32 +1,37 @@
 """Document fingerprints that tell which paragraphs changed between two versions.
 
-A text is cut into passages: paragraphs, and within them the parts between punctuation marks. A
-fingerprint is an invertible Bloom lookup sketch of the passages' digests: each digest is added to three
+A text is cut into passages: paragraphs, within them the parts between punctuation marks of any script, and
+long parts without such marks into stretches. A fingerprint is an invertible Bloom lookup sketch of the passages' digests: each digest is added to three
 cells, which keep a count, the sum of their digests and the sum of a check value (modulo 2^64). Subtracting two sketches
 cancels what the versions share. What is left is peeled: a cell with a single digest reveals it, and
 removing it may free others. If digests remain, the sketches were too small, and the comparison is
 repeated with four times the cells until it succeeds.
 
 The likeness of two texts is the share of passages they have in common, from 0 to 1; two texts without
-passages are alike. Repeated passages count as often as they occur. Null texts are empty.
+passages are alike. Repeated passages count as often as they occur. Null texts are empty. Repeated rows give
+equal fingerprints, each next to the other; an empty table gives an empty one.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.common import text_of
 
-PASSAGE = re.compile(r"[^\n.,;:!?|]*(?:[\n.,;:!?|]+|\Z)")
+#: Line ends and the marks that end sentences and clauses.
+MARKS = r"\n.,;:!?|¡¿،؛؟۔।॥։።፣。．、，；：！？｡､\u2028\u2029"
+#: At most 60 characters up to a mark. A stretch without marks that is changed leaves the ones before it alone.
+PASSAGE = re.compile(rf"[^{MARKS}]{{0,60}}[{MARKS}]*")
 HASHES = 3
 #: Cells of the fingerprints that are kept, and of a comparison's first try.
 CELLS = 24
@@ -34,6 +39,8 @@ CELLS = 24
 DOCUMENTS, CHARACTERS = 256, 1 << 20
 #: Cells of doc_id ranges for each shuffle partition.
 RANGES = 8
+#: Quantiles of the ids that ranges are made from.
+QUANTILES = 64
 
 
 def _mix(keys: np.ndarray, salt: int) -> np.ndarray:
@@ -144,17 +151,11 @@ def fingerprints(found: tuple, n: int) -> list[str]:
     return sketches.rows()
 
 
-def edited(text: str, following: str) -> str:
-    """A text whose last quarter is replaced by as much of the start of another."""
-    quarter = len(text) // 4
-    return text[: len(text) - quarter] + following[:quarter]
-
-
 RESULT = "n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
 
 
-def _compare(ids: list, texts: list[str], following: list[str], schema: pa.Schema) -> pa.RecordBatch:
-    n, changed = len(ids), [edited(a, b) for a, b in zip(texts, following)]
+def _compare(ids: list, texts: list[str], following: list[str], edit: Callable[[str, str], str], schema: pa.Schema) -> pa.RecordBatch:
+    n, changed = len(ids), [edit(a, b) for a, b in zip(texts, following)]
     # Most following texts are among the texts already; each is cut into passages once.
     distinct = {id(t): t for t in [*texts, *changed, *following]}
     place = {key: i for i, key in enumerate(distinct)}
@@ -175,21 +176,33 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
             before = row
 
 
-def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Fingerprint every document and a version of it whose end comes from the next document.
-
-    The next document is the one with the next higher id (nulls first, then by text), after the last
-    one the first. Texts are shuffled once, by ranges of ids; the first document of each range also
-    goes to the range before it, as a guest. Ranges hold alike many documents if ids are spread alike.
+def _ranges(rows: DataFrame, n: int) -> Column:
+    """Number of the range, of about ``n`` in the order of ids, that a row's ``doc_id`` is in. Ranges hold about
+    equally many documents: the ids' quantiles are the borders, and ids are spread evenly between two of them."""
+    place = F.col("doc_id").cast("double")
+    if rows.schema["doc_id"].dataType.simpleString() == "string":
+        # Text is placed by its first bytes behind what all ids begin with.
+        ends = [x or "" for x in rows.agg(F.min("doc_id"), F.max("doc_id")).first()]
+        shared = len(os.path.commonprefix([x.encode() for x in ends]))
+        place = F.conv(F.rpad(F.hex(F.substring(F.encode("doc_id", "UTF-8"), shared + 1, 6)), 12, "0"), 16, 10).cast("double")
+    borders = sorted(set(rows.agg(F.percentile_approx(place, [i / QUANTILES for i in range(QUANTILES + 1)], F.lit(10_000))).first()[0] or [0.0]))
+    each = max(1, n // QUANTILES)
+    spans = F.array(*(F.struct(F.lit(a).alias("low"), F.lit(b - a).alias("width")) for a, b in zip(borders, [*borders[1:], borders[-1] + 1])))
+    number = F.greatest(F.size(F.filter(F.lit(borders).cast("array<double>"), lambda x: x <= place)) - 1, F.lit(0))
+    within = (place - F.get(spans, number)["low"]) / F.get(spans, number)["width"] * each
+    return F.coalesce(number * each + F.greatest(F.least(F.floor(within), F.lit(each - 1)), F.lit(0)), F.lit(-1))
+
+
+def compare_edits(docs: DataFrame, edit: Callable[[str, str], str], doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Fingerprint every document and another version of it, and say how alike it is to that and to the next one.
+
+    ``edit`` makes the other version from a text and the next document's. That is the one with the next higher id
+    (nulls first, then by text), after the last one the first. Texts are shuffled once, by ranges of ids; the
+    first document of each range also goes to the range before it, as a guest.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
     spark, kind = docs.sparkSession, rows.schema["doc_id"].dataType.simpleString()
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES
-    low, high = rows.agg(F.percentile_approx("doc_id", [0.1, 0.9])).first()[0] or (0, 0)
-    width = max(1, round((high - low) / 0.8 / n_parts))
-    # Ids far outside share the outermost ranges, so there are at most 3 n_parts + 2 ranges.
-    part = F.greatest(F.lit(-n_parts), F.least(F.lit(2 * n_parts), F.floor((F.col("doc_id") - low) / width)))
-    part = F.coalesce(part, F.lit(-n_parts - 1))
+    part = _ranges(rows, int(spark.conf.get("spark.sql.shuffle.partitions")) * RANGES)
     rows = rows.select(part.alias("part"), F.lit(False).alias("guest"), "doc_id", "text")
     starts = rows.groupBy("part").agg(F.min("doc_id").alias("first_id"))
     order = Window.orderBy("part")
@@ -207,9 +220,9 @@ def compare_with_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
             held.append(found)
             size += len(found[1]) + len(found[2])
             if len(held) == DOCUMENTS or size >= CHARACTERS:
-                yield _compare(*map(list, zip(*held)), schema)
+                yield _compare(*map(list, zip(*held)), edit, schema)
                 held, size = [], 0
         if held:
-            yield _compare(*map(list, zip(*held)), schema)
+            yield _compare(*map(list, zip(*held)), edit, schema)
 
     return sorted_rows.mapInArrow(run, f"doc_id {kind}, {RESULT}")
