@@ -18,9 +18,8 @@ sequences. Sequence ids are unique within a table and agree in reruns over the s
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +36,8 @@ from tickwise.llm.common import text_of
 WINDOWS = (1024, 512, 256, 128)
 #: Ids of a training step, and ids that a task holds before it packs them.
 STEP, HELD = 1 << 14, 1 << 20
+#: Words whose ids are kept for the next time.
+REMEMBERED = 400_000
 RESULT = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window int, step long"
 
 
@@ -127,15 +128,46 @@ def steps(windows: list[list[Piece]], window: int, size: int = STEP) -> Iterator
     yield from filter(None, dealt)
 
 
+class _Words(dict):
+    """The packed ids of words seen lately: those since the dictionary was last full, and those of the time before."""
+
+    def __init__(self, spell: Callable[[str], Iterable[int]]):
+        super().__init__()
+        self._spell, self._older = spell, {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word) or np.fromiter(self._spell(word), "<u4").tobytes()
+        if len(word) <= 64:
+            if len(self) >= REMEMBERED:
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class _Encoder(bpe_stream.Encoder):
-    """Merges the bytes of ordinary words in compiled code."""
+    """Encodes whole texts as packed ids; the bytes of ordinary words are merged in compiled code."""
 
     def __init__(self, vocabulary: bpe_stream.Vocabulary):
         super().__init__(vocabulary)
-        self._merges = tiktoken.Encoding("words", pat_str=bpe_stream.SPLIT, mergeable_ranks=vocabulary.ids, special_tokens={})
-
-    def word(self, word: bytes):
-        return self._merges.encode_ordinary(word.decode()) if len(word) <= self.vocabulary.reach else super().word(word)
+        merges = tiktoken.Encoding("words", pat_str=bpe_stream.SPLIT, mergeable_ranks=vocabulary.ids, special_tokens={})
+        self._packed = _Words(lambda word: merges.encode_ordinary(word) if len(word) <= vocabulary.reach else self.word(word.encode()))
+
+    def packed(self, text: str) -> bytes:
+        parts, at = [], 0
+        for found in self._special.finditer(text):
+            parts += self._stretches(text, at, found.start())
+            parts.append(np.array([self.vocabulary.special[found[0]]], "<u4").tobytes())
+            at = found.end()
+        return b"".join([*parts, *self._stretches(text, at, len(text))])
+
+    def _stretches(self, text: str, at: int, end: int) -> Iterator[bytes]:
+        while at < end:
+            cut = self._cut.search(text, at + bpe_stream.STRETCH, end)
+            stop = cut.end() if cut else end
+            words = self._words if self._beyond_latin.search(text, at, stop) else self._latin_words
+            yield b"".join(map(self._packed.__getitem__, words.findall(text, at, stop)))
+            at = stop
 
 
 @lru_cache(maxsize=1)
@@ -157,7 +189,7 @@ def sequences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", token
     kind = rows.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, longest = _encoder(definition), windows[0]
+        encoder, longest, last = _encoder(definition), windows[0], np.array([end], "<u4").tobytes()
         next_id = next_step = TaskContext.get().partitionId() << 33
         waiting, full, held, id_type = Waiting(longest), [], 0, None
 
@@ -180,7 +212,7 @@ def sequences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", token
         for batch in batches:
             id_type = batch.column("doc_id").type
             for name, document in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.fromiter(chain(chain.from_iterable(encoder.encode(document.as_py())), (end,)), "<u4")
+                ids = np.frombuffer(encoder.packed(document.as_py()) + last, "<u4")
                 whole = len(ids) - len(ids) % longest
                 full += [[Piece(name, at, ids[at : at + longest], len(ids))] for at in range(0, whole, longest)]
                 if whole < len(ids):
