@@ -27,9 +27,8 @@ def listed_symbols(watchlists: DataFrame) -> DataFrame:
 def restrict(ticks: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Ticks whose symbol equals a watchlist symbol exactly, each kept once.
 
-    A semi join never repeats a tick however many lists name its symbol. The listed set is
-    broadcast after a count shows it is small, so the ticks are never shuffled by symbol,
-    where one hot symbol would land in one task; a larger set takes a shuffle join.
+    A semi join never repeats a tick however many lists name its symbol. Spark broadcasts the listed
+    set if it turns out to be small, so that ticks are not shuffled by symbol.
     """
     return ticks.join(listed_symbols(watchlists), "symbol", "left_semi")
 
