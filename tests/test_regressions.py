@@ -12,7 +12,7 @@ from tickwise.operators import contract, prices, serving, ticks, vendor
 from tickwise.plans import stored, writes
 from tickwise.sources.jdbc import JdbcSink
 from tickwise.sources.store import TableStore
-from tickwise.sources.topic import land_replay_slices, read_landed_stream
+from tickwise.sources.replay import replay_by_time
 from tickwise.streaming.pipeline import PipelineSettings, TickPipeline
 from tests.test_streaming import BATCHES, _records
 
@@ -109,9 +109,11 @@ def test_uncommitted_first_version_reads_as_empty(spark, scratch):
 
 
 def test_replay_batches_hold_one_slice_of_several_files(spark, scratch):
-    assert land_replay_slices(_records(spark, BATCHES), f"{scratch}/landed", "1 hour", files_per_slice=3) == 5
+    replay = replay_by_time(_records(spark, BATCHES), f"{scratch}/topic", "1 hour")
     pipeline = TickPipeline(TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt", PipelineSettings(run_metrics=False))
-    pipeline.run(read_landed_stream(spark, f"{scratch}/landed", max_files_per_trigger=3))
+    # Slices are split over several files, as large ones are.
+    replay._split = lambda split=replay._split: split().repartition(3)
+    pipeline.replay(replay)
     batches = pipeline.store.read("ticks").groupBy("batch_id").count().orderBy("batch_id").collect()
     assert [r["count"] for r in batches] == [len(b) for b in BATCHES]
 
@@ -122,8 +124,7 @@ def test_every_batch_is_reported_and_output_is_servable(spark, scratch):
     spark.conf.set(kept, "3")
     try:
         pipeline = TickPipeline(TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt")
-        land_replay_slices(_records(spark, BATCHES), f"{scratch}/landed", "1 hour")
-        pipeline.run(read_landed_stream(spark, f"{scratch}/landed", max_files_per_trigger=1))
+        pipeline.replay(replay_by_time(_records(spark, BATCHES), f"{scratch}/topic", "1 hour"))
     finally:
         spark.conf.set(kept, before)
     assert {r.batch_id for r in pipeline.batch_watermarks().collect()} >= set(range(5))
@@ -143,10 +144,10 @@ def test_a_live_run_ends_when_one_query_fails(spark, scratch):
                 raise OSError("the store is gone")
             df.count()
 
-    land_replay_slices(_records(spark, BATCHES), f"{scratch}/landed", "1 hour")
+    replay = replay_by_time(_records(spark, BATCHES), f"{scratch}/topic", "1 hour")
     pipeline = TickPipeline(TableStore(spark, f"{scratch}/tables"), f"{scratch}/ckpt", sink=Broken())
     with pytest.raises(Exception, match="the store is gone"):
-        pipeline.run_live(read_landed_stream(spark, f"{scratch}/landed", max_files_per_trigger=1))
+        pipeline.run_live(replay.all_at_once(max_files_per_trigger=1))
     assert not spark.streams.active
 
 

@@ -3,12 +3,14 @@ retried batches and quarantine."""
 
 import datetime as dt
 import json
+from itertools import islice
 
 import pytest
 from pyspark.sql import functions as F
 
 from tickwise.sources.store import TableStore
-from tickwise.sources.topic import land_replay_slices, read_landed_stream
+from tickwise.sources.replay import replay_by_time
+from tickwise.sources.topic import read_landed_stream
 from tickwise.streaming.pipeline import PipelineSettings, RejectedRecords, TickPipeline
 
 DAY = dt.datetime(2024, 1, 2, 10, tzinfo=dt.timezone.utc)
@@ -45,8 +47,9 @@ def _pipeline(spark, scratch, **settings):
 
 def test_revisions_late_data_and_anomalies(spark, scratch):
     pipeline, land = _pipeline(spark, scratch)
-    assert land_replay_slices(_records(spark, BATCHES), land, "1 hour") == 5
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    replay = replay_by_time(_records(spark, BATCHES), land, "1 hour")
+    assert len(replay.numbers) == 5
+    pipeline.replay(replay)
     assert pipeline.stored_ticks().count() == 10
     revisions = pipeline.revisions()
     assert revisions.count() == 7
@@ -69,13 +72,12 @@ def test_revisions_late_data_and_anomalies(spark, scratch):
 
 def test_restart_resumes_without_loss_or_repeats(spark, scratch):
     pipeline, land = _pipeline(spark, scratch, keep_current=False)
-    records = _records(spark, BATCHES)
-    land_replay_slices(records.where(F.col("timestamp") < DAY + dt.timedelta(hours=2)), land, "1 hour")
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    replay = replay_by_time(_records(spark, BATCHES), land, "1 hour")
+    for _, records in islice(replay.streams(), 2):
+        pipeline.run(records)
     assert pipeline.stored_ticks().count() == 4
     # More records land; the restarted pipeline picks up only those, from its checkpoints.
-    land_replay_slices(records.where(F.col("timestamp") >= DAY + dt.timedelta(hours=2)), f"{land}/more", "1 hour")
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    pipeline.replay(replay_by_time(_records(spark, []), land, "1 hour"))
     assert pipeline.stored_ticks().count() == 10
     assert pipeline.stored_ticks().select("offset").distinct().count() == 10
     assert pipeline.revisions().count() == 7
@@ -94,17 +96,16 @@ def test_rejects_are_kept_before_the_watermark(spark, scratch):
     pipeline, land = _pipeline(spark, scratch)
     # A made-up broken record arrives in the last batch, after every window has closed.
     records = _records(spark, BATCHES, extra=[(4, '{"symbol": "A", "price": "1"')])
-    land_replay_slices(records, land, "1 hour")
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    pipeline.replay(replay_by_time(records, land, "1 hour"))
     rejects = pipeline.stored_rejects().collect()
     assert [(r.reason, r.offset) for r in rejects] == [("not_json", 10)]
 
 
 def test_strict_mode_stops_on_a_reject(spark, scratch):
     pipeline, land = _pipeline(spark, scratch, strict=True, run_metrics=False)
-    land_replay_slices(_records(spark, BATCHES[:1], extra=[(0, "not json")]), land, "1 hour")
+    replay = replay_by_time(_records(spark, BATCHES[:1], extra=[(0, "not json")]), land, "1 hour")
     with pytest.raises(Exception) as err:
-        pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+        pipeline.replay(replay)
     assert "rejected" in str(err.value) or RejectedRecords.__name__ in str(err.value)
 
 
@@ -114,8 +115,7 @@ def test_stream_equals_batch_however_split(spark, data_dir, scratch):
 
     records = read_table(spark, f"{data_dir}/sf0.001", "tick_messages")
     pipeline, land = _pipeline(spark, scratch, keep_current=False)
-    land_replay_slices(records, land, "7 days")
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    pipeline.replay(replay_by_time(records, land, "7 days"))
     valid = ticks.decode_ticks(records)
     assert pipeline.stored_ticks().exceptAll(valid).count() == 0
     assert valid.exceptAll(pipeline.stored_ticks()).count() == 0
@@ -192,8 +192,7 @@ def test_a_wrong_date_closes_no_windows(spark, scratch):
     # The second batch holds a made-up tick dated decades ahead; later ticks still count.
     pipeline, land = _pipeline(spark, scratch)
     far = json.dumps({"symbol": "A", "price": 1, "volume": 1, "event_time": "2099-01-01T00:00:00Z"})
-    land_replay_slices(_records(spark, BATCHES, extra=[(1, far)]), land, "1 hour")
-    pipeline.run(read_landed_stream(spark, land, max_files_per_trigger=1))
+    pipeline.replay(replay_by_time(_records(spark, BATCHES, extra=[(1, far)]), land, "1 hour"))
     assert pipeline.revisions().count() == 7 and pipeline.stored_ticks().count() == 11
     assert [r.event_time.year for r in pipeline.store.read("misdated_ticks").collect()] == [2099]
 
@@ -207,3 +206,19 @@ def test_a_topic_of_many_files_runs_in_several_batches(spark, data_dir, scratch,
     records.repartition(5).write.parquet(f"{scratch}/tick_messages.parquet")
     same = [streams.stream_raw_ticks(spark, folder) for folder in (scratch, f"{data_dir}/sf0.001")]
     assert same[0].exceptAll(same[1]).isEmpty() and same[0].count() == same[1].count() > 0
+
+
+def test_state_lists_the_windows_left_open_at_a_stop(spark, scratch):
+    pipeline, land = _pipeline(spark, scratch, keep_current=False)
+    replay, after = replay_by_time(_records(spark, BATCHES), land, "1 hour"), []
+    for _, records in islice(replay.streams(), 3):
+        pipeline.run(records)
+        after.append({(r.symbol, f"{r.window_start:%H:%M}", r.tick_count) for r in pipeline.open_windows().collect()})
+    # The last slice moves the watermark to 09:33, which ends both windows of A.
+    assert after == [{("A", "09:30", 2)}, {("A", "09:30", 3), ("A", "09:31", 1)}, {("B", "09:35", 1)}]
+
+
+def test_an_empty_topic_can_be_replayed(spark, scratch):
+    pipeline, land = _pipeline(spark, scratch)
+    pipeline.replay(replay_by_time(_records(spark, []), land))
+    assert pipeline.stored_ticks().isEmpty() and pipeline.revisions().isEmpty() and pipeline.batch_watermarks().isEmpty()

@@ -3,16 +3,14 @@ it raised, and when."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import reports, runs, serving, ticks
 from tickwise.plans import topic
+from tickwise.sources.replay import Replay
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir, work_root
 from tickwise.sources.tables import read_spread, read_table
-from tickwise.sources.topic import land_slices, read_landed_stream
 from tickwise.streaming.pipeline import ANOMALY_REVISIONS, REVISIONS, TICKS, PipelineSettings, TickPipeline
 from tickwise.schemas import ANOMALY_LOG, METRIC_REVISIONS, TICK_LOG
 
@@ -79,16 +77,14 @@ def replay_runs(spark: SparkSession, folder: str, root: str) -> TickPipeline:
     not, so these are stored first and in large batches. Called again with the same root after a stop, the
     replay goes on where each output left off; a failure of any output ends it.
     """
-    records, recorded = read_table(spark, folder, "tick_messages"), read_table(spark, folder, "job_runs")
-    taken = runs.with_run(records, recorded).where("run_no IS NOT NULL")
-    files = max(1, math.ceil(records.rdd.getNumPartitions() / max(recorded.count(), 1)))
-    land_slices(taken.withColumnRenamed("run_no", "_slice_no"), f"{root}/landed", files)
+    taken = runs.with_run(read_table(spark, folder, "tick_messages"), read_table(spark, folder, "job_runs")).where("run_no IS NOT NULL")
+    replay = Replay(taken.withColumnRenamed("run_no", "slice_no"), root)
     store = TableStore(spark, f"{root}/tables")
     storing = PipelineSettings(run_metrics=False)
-    TickPipeline(store, f"{root}/checkpoints", storing).run(read_landed_stream(spark, f"{root}/landed", max_files_per_trigger=FILES_PER_BATCH))
+    TickPipeline(store, f"{root}/checkpoints", storing).run(replay.all_at_once(FILES_PER_BATCH))
     measuring = PipelineSettings(run_ticks=False, newest_watermark=True, keep_current=False)
     pipeline = TickPipeline(store, f"{root}/checkpoints", measuring)
-    pipeline.run(read_landed_stream(spark, f"{root}/landed", max_files_per_trigger=files))
+    pipeline.replay(replay)
     return pipeline
 
 

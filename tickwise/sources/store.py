@@ -47,6 +47,10 @@ class TableStore:
     def exists(self, table: str) -> bool:
         return self._exists(self.path(table))
 
+    def committed(self, table: str) -> bool:
+        """Whether a write to this folder has been completed."""
+        return self._exists(f"{self.path(table)}/_SUCCESS")
+
     def _versions(self, table: str) -> list[tuple[int, bool]]:
         """(number, committed) of each version folder of a replaced table."""
         fs, p = self._fs(self.path(table))

@@ -11,13 +11,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tickwise import schemas
 from tickwise.operators.wire import stamp_rows
 
-#: Modification time of the first slice of a replay.
-REPLAY_EPOCH_MS = 1_000_000_000_000
 OFFSETS_PER_BATCH = 1 << 40
 
 
@@ -55,47 +52,6 @@ def read_landed_stream(spark: SparkSession, folder: str, glob: str | None = None
     return reader.parquet(folder)
 
 
-def land_replay_slices(records: DataFrame, folder: str, every: str = "1 day", files_per_slice: int = 1) -> int:
-    """Land topic records in slices of broker time, for an ordered replay.
-
-    Each slice becomes exactly `files_per_slice` Parquet files, each written by its own task, and file
-    modification times rise with the slice. A file stream that takes `files_per_slice` files per
-    trigger thus replays the topic slice by slice, in broker-time order, as a live consumer would have
-    seen it. Slices with fewer records than files get empty files, so that no batch mixes two slices.
-    Rows are not changed. Returns the number of slices.
-    """
-    sliced = records.withColumn("_slice", F.window("timestamp", every).start)
-    # One row per slice of the time range: few, so numbering them in one task is fine.
-    slices = sliced.select("_slice").distinct().withColumn("_slice_no", F.row_number().over(Window.orderBy("_slice")) - 1)
-    return land_slices(sliced.join(slices, "_slice").drop("_slice"), folder, files_per_slice)
-
-
-def land_slices(numbered: DataFrame, folder: str, files_per_slice: int = 1) -> int:
-    """`land_replay_slices` for records that already have the number of their slice in `_slice_no`.
-
-    A folder in which all slices were landed before stays as it is, so that an interrupted replay can go on
-    with the files it has begun to read.
-    """
-    spark = numbered.sparkSession
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    root = path_of(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path_of(root, "_SUCCESS")):
-        filed = numbered.withColumn("_file", F.pmod(F.xxhash64("partition", "offset"), F.lit(files_per_slice)))
-        filed.repartition("_slice_no", "_file").write.mode("overwrite").partitionBy("_slice_no", "_file").parquet(folder)
-    numbers = sorted(int(s.getPath().getName().split("=")[1]) for s in fs.listStatus(root) if s.isDirectory())
-    none = spark.createDataFrame([], numbered.drop("_slice_no").schema).coalesce(1)
-    for number in numbers:
-        for file in range(files_per_slice):
-            part = path_of(f"{folder}/_slice_no={number}/_file={file}")
-            if not fs.exists(part):
-                none.write.parquet(part.toString())
-            for status in fs.listStatus(part):
-                if status.getPath().getName().endswith(".parquet"):
-                    fs.setTimes(status.getPath(), REPLAY_EPOCH_MS + number * 1000, -1)
-    return len(numbers)
-
-
 def as_landed(records: DataFrame, topic: str, batch_id: int, partitions: int = 12) -> DataFrame:
     """Keyed records as a landed copy of the topic would hold them: a key always goes to the same partition,
     offsets are unique and rise from batch to batch, and a batch has one broker time."""

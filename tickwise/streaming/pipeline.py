@@ -20,9 +20,11 @@ from __future__ import annotations
 
 import datetime as dt
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
@@ -32,6 +34,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.schemas import ANOMALY, ANOMALY_COLUMNS, ANOMALY_LOG, DECODED_TICK, METRIC_COLUMNS, METRIC_REVISIONS, METRICS, REJECT
 from tickwise.functions.timeutil import utc_date
+from tickwise.sources.replay import Replay
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir
 
 TICKS = "ticks"
@@ -49,6 +52,19 @@ IDS_PER_BATCH = 1 << 40
 
 #: With several stateful operators allowed, Spark drops late rows by the watermark of the batch before.
 SEVERAL_OPERATORS = "spark.sql.streaming.statefulOperator.allowMultiple"
+#: After its last records, Spark runs one more batch to drop the windows that these closed.
+CLOSING_BATCH = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: bool) -> Iterator[None]:
+    """A session setting with another value for a while."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value).lower())
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 class RejectedRecords(RuntimeError):
@@ -81,15 +97,16 @@ def _non_empty(df: DataFrame) -> bool:
 
 
 class _Progress(StreamingQueryListener):
-    """Keeps what Spark reports of every batch of one run of a query. The session itself keeps only
-    the last reports."""
+    """Keeps what Spark reports of every batch of a query, over one or several runs. The session itself
+    keeps only the last reports."""
 
-    def __init__(self):
-        self.name, self.run, self.rows, self.ended = None, None, [], threading.Event()
+    def __init__(self, name: str):
+        self.name, self.run, self.rows, self.ended = name, None, [], threading.Event()
 
     def onQueryStarted(self, event) -> None:
         if event.name == self.name:
             self.run = event.runId
+            self.ended.clear()
 
     def onQueryProgress(self, event) -> None:
         p = event.progress
@@ -204,13 +221,9 @@ class TickPipeline:
             writer = (self.metric_revisions(records).writeStream.outputMode("update")
                       .foreachBatch(self.write_metric_batch)
                       .option("checkpointLocation", f"{self.checkpoints}/metrics").queryName(self._name("metrics")))
-            conf = self.store.spark.conf
-            several = conf.get(SEVERAL_OPERATORS)
-            conf.set(SEVERAL_OPERATORS, str(several == "true" and not self.settings.newest_watermark).lower())
-            try:
+            several = self.store.spark.conf.get(SEVERAL_OPERATORS) == "true" and not self.settings.newest_watermark
+            with _setting(self.store.spark, SEVERAL_OPERATORS, several):
                 started.append(self._trigger(writer, available_now).start())
-            finally:
-                conf.set(SEVERAL_OPERATORS, several)
         return started
 
     def _name(self, kind: str) -> str:
@@ -222,21 +235,26 @@ class TickPipeline:
 
     def run(self, records: DataFrame) -> None:
         """Process everything available now and wait; re-raise the first query failure."""
-        self._follow(records, available_now=True)
+        with self._reported():
+            self._follow(records, available_now=True)
+
+    def replay(self, replay: Replay) -> None:
+        """Process a replay, one batch for each slice."""
+        with self._reported():
+            for number, records in replay.streams():
+                with _setting(self.store.spark, CLOSING_BATCH, number == replay.numbers[-1]):
+                    self._follow(records, available_now=True)
 
     def run_live(self, records: DataFrame) -> None:
         """Process records as they arrive, until any query ends: then stop the others, and raise its
         failure if it failed."""
-        self._follow(records, available_now=False)
+        with self._reported():
+            self._follow(records, available_now=False)
 
     def _follow(self, records: DataFrame, available_now: bool) -> None:
-        streams, progress = self.store.spark.streams, _Progress()
-        progress.name = self._name("metrics")
-        streams.addListener(progress)
-        queries = []
+        queries = self.start(records, available_now)
+        done = all if available_now else any
         try:
-            queries = self.start(records, available_now)
-            done = all if available_now else any
             while not done(not q.isActive for q in queries) and not any(q.exception() for q in queries):
                 next(q for q in queries if q.isActive).awaitTermination(0.2)
             for q in queries:
@@ -245,12 +263,20 @@ class TickPipeline:
         finally:
             for q in queries:
                 q.stop()
-            self._store_progress(progress, queries)
+
+    @contextmanager
+    def _reported(self) -> Iterator[None]:
+        """Store one row per batch of the metrics query, once all reports of the runs within are in."""
+        streams, progress = self.store.spark.streams, _Progress(self._name("metrics"))
+        streams.addListener(progress)
+        try:
+            yield
+        finally:
+            self._store_progress(progress)
             streams.removeListener(progress)
 
-    def _store_progress(self, progress: _Progress, queries: list[StreamingQuery]) -> None:
-        """Write one row per batch of the metrics query, once all its reports are in."""
-        if any(q.name == progress.name for q in queries):
+    def _store_progress(self, progress: _Progress) -> None:
+        if progress.run:
             progress.ended.wait(30)
         if progress.rows:
             rows = self.store.spark.createDataFrame(sorted(progress.rows), PROGRESS)
@@ -260,12 +286,22 @@ class TickPipeline:
         """One row per micro-batch of the metrics query, over all runs: batch_id, the event-time
         watermark it used, its input rows, the rows its state operator dropped as late, and the
         windows held in state."""
-        rows = self.store.spark.read.schema(PROGRESS).option("recursiveFileLookup", "true").parquet(self.store.path(BATCHES))
+        reader = self.store.spark.read.schema(PROGRESS).option("recursiveFileLookup", "true")
+        rows = reader.parquet(self.store.path(BATCHES)) if self.store.exists(BATCHES) else self.store.read(BATCHES, PROGRESS)
         # Spark reports the epoch until the first watermark exists.
         mark = F.try_to_timestamp("watermark_text")
         return rows.select("batch_id", F.when(F.unix_micros(mark) > 0, mark).alias("watermark"), "input_rows",
                            "dropped_by_watermark", "windows_in_state")
 
+    def open_windows(self) -> DataFrame:
+        """The windows that the stopped metrics query still holds open, with their figures so far. Later
+        ticks can still change these; all other windows are final."""
+        held = self.store.spark.read.format("statestore").load(f"{self.checkpoints}/metrics")
+        keys = held.select("key.symbol", F.col("key.window.start").alias("window_start"))
+        figures = [c for c in METRIC_COLUMNS if c not in ("symbol", "window_start")]
+        latest = pick_greatest(self.revisions().join(keys, ["symbol", "window_start"], "left_semi"), ["symbol", "window_start"], ["batch_id"], figures)
+        return latest.select(*METRIC_COLUMNS)
+
     # -- reading the outputs -------------------------------------------------------------
     def stored_ticks(self) -> DataFrame:
         return self.store.read(TICKS, _with_batch(DECODED_TICK)).select("partition", "offset", "symbol", "price", "volume", "event_time",
