@@ -2,7 +2,17 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from tickwise.operators import serving
+from tickwise.operators.compaction import pick_greatest
 from tickwise.plans import lists, stored, topic
+from tickwise.sources.symbol_table import write_by_symbol
+from tickwise.sources.tables import read_table
+
+
+def bucket_of(symbol, buckets=16):
+    return F.pmod(F.hash(symbol), F.lit(buckets))
 
 
 def _plan(df) -> str:
@@ -47,3 +57,20 @@ def test_latest_per_key_aggregates_before_the_shuffle(spark, data_dir):
     plan = _plan(stored.serve_latest_metrics(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in plan
     assert re.search(r"SortAggregate\(key=\[symbol.*partial_max", plan) or "partial_max" in plan
+
+
+def test_reads_by_symbol_take_one_bucket_or_no_shuffle(spark, data_dir, scratch):
+    revisions = read_table(spark, f"{data_dir}/sf0.01", "metric_revisions")
+    for _ in range(2):
+        current = write_by_symbol(revisions, "current_by_symbol", f"{scratch}/current", buckets=16)
+    symbol = serving.most_revised_symbol(revisions)
+    mine = current.where(current.symbol == symbol)
+    # Rows that the scan gives to the filter: those of one bucket.
+    mine.collect()
+    scan = mine._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() == current.where(bucket_of(current.symbol) == bucket_of(F.lit(symbol))).count() < current.count()
+    want = revisions.where(revisions.symbol == symbol).select("window_start").distinct()
+    assert mine.count() == want.count() == mine.select("window_start").distinct().count() > 0
+    latest = pick_greatest(current, ["symbol"], ["window_end"], ["window_end", "avg_price"])
+    assert "Exchange" not in _plan(latest) and "Exchange" not in _plan(stored.symbol_overview(spark, f"{data_dir}/sf0.01"))
+    assert latest.count() == revisions.select("symbol").distinct().count()

@@ -13,6 +13,7 @@ PAIRS = {
     "symbol_history_ascending": (stored.symbol_history_ascending, stored.HISTORY_ASCENDING_SQL),
     "current_symbol_history": (stored.current_symbol_history, stored.CURRENT_HISTORY_SQL),
     "price_series": (stored.price_series, stored.PRICE_SERIES_SQL),
+    "symbol_overview": (stored.symbol_overview, stored.SYMBOL_OVERVIEW_SQL),
     "tick_report": (stored.tick_report, stored.TICK_REPORT_SQL),
     "anomaly_report": (stored.anomaly_report, stored.ANOMALY_REPORT_SQL),
     "dashboard_refresh": (stored.dashboard_refresh, stored.SUMMARY_CARDS_SQL),

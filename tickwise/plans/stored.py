@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import audits, candles, reports, rolling, serving
 from tickwise.operators.anomalies import score_revisions
+from tickwise.sources import symbol_table
 from tickwise.sources.store import TableStore, work_root
 from tickwise.sources.tables import read_table
 
@@ -100,6 +101,24 @@ def current_symbol_history(spark: SparkSession, folder: str, symbol: str | None
     return serving.current_history(_t(spark, folder, "metric_revisions"), s, limit)
 
 
+SYMBOL_OVERVIEW_SQL = """
+SELECT symbol, min(window_start) AS first_window, max(window_end) AS last_window_end, arg_max(avg_price, window_end) AS last_price,
+       min(min_price) AS lowest_price, max(max_price) AS highest_price, CAST(sum(total_volume) AS BIGINT) AS total_volume,
+       CAST(sum(tick_count) AS BIGINT) AS tick_count, count(*) AS windows
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, window_start ORDER BY tick_count DESC, created_at DESC, id DESC) AS rn
+      FROM metric_revisions)
+WHERE rn = 1 GROUP BY symbol
+"""
+
+
+def symbol_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per symbol for its page on the dashboard, read without a shuffle from a table of current metrics
+    in buckets by symbol."""
+    path = work_root(spark, "symbol_overview")
+    table = symbol_table.write_by_symbol(_t(spark, folder, "metric_revisions"), path.rsplit("/", 1)[1].replace("-", "_"), path)
+    return symbol_table.symbol_overview(table)
+
+
 # -- dashboard -----------------------------------------------------------------------------
 
 PRICE_SERIES_SQL = f"""

@@ -28,7 +28,9 @@ class Replay:
     def __init__(self, numbered: DataFrame, root: str):
         self.store = TableStore(numbered.sparkSession, root)
         if not self.store.committed(SPLIT):
-            self.store.replace_partitions(numbered.select(*SPLIT_RECORD.names), SPLIT, ["slice_no"])
+            # A plain overwrite marks the folder as complete, which replacing single partitions does not.
+            by_slice = numbered.select(*SPLIT_RECORD.names).hint("rebalance", "slice_no")
+            by_slice.write.mode("overwrite").partitionBy("slice_no").parquet(self.store.path(SPLIT))
         found = self._split().select("slice_no").distinct().collect()
         self.numbers = sorted(r.slice_no for r in found)
 
