@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tickwise.llm import jobs
+from tickwise.llm import hash_shards, jobs
 
 GAP = r"[^\x20\x09-\x0D]+"
 # Texts with credentials that are made up for the test, copies, odd characters and nulls.
@@ -84,6 +84,45 @@ def test_near_duplicates_and_middles(spark, folder):
     assert all(_sha(TEXTS[i] or "") == r.restored_sha256 for i, r in _by_id(jobs.move_middles(spark, folder)).items())
 
 
+def _shards(rows, limit, prefix=""):
+    """Shard of each row, by halving a set of rows until its bytes fit."""
+    if sum(r.n_bytes for r in rows) <= limit or len({r.bits for r in rows}) == 1:
+        return {r.doc_id: prefix for r in rows}
+    halves = ([r for r in rows if r.bits[len(prefix)] == bit] for bit in "01")
+    return {i: shard for bit, half in zip("01", halves) if half for i, shard in _shards(half, limit, prefix + bit).items()}
+
+
+@pytest.mark.parametrize("limit", [jobs.SHARD_BYTES, 400, 50])
+def test_shards(spark, folder, monkeypatch, limit):
+    monkeypatch.setattr(jobs, "SHARD_BYTES", limit)
+    found, rows = _by_id(jobs.shard_documents(spark, folder)), hash_shards.keyed(spark.read.parquet(f"{folder}/documents.parquet")).collect()
+    assert {i: r.shard for i, r in found.items()} == _shards(rows, limit)
+    for r in found.values():
+        assert r.n_bytes == len((TEXTS[r.doc_id] or "").encode()) and r.shard_bytes == sum(o.n_bytes for o in found.values() if o.shard == r.shard)
+
+
+# Made-up addresses, and the rule that decides each.
+PAGES = [
+    ("https://www.example.org/en/12?x=/es/", "example.org/en/1"), ("http://EXAMPLE.org/es/a#b", "example.org/es/"), ("https://a.org/en/2", "org/"),
+    ("https://notexample.org/es/1", "org/"), ("https://b.com/de/x", "com/de/"), ("https://b.com/DE/x", None), ("https://b.com?/de/", None), ("b.com/de/x", None), ("", None), (None, None),
+]
+
+
+def test_urls_and_page_texts(spark, tmp_path):
+    html = "<html><body><nav><a href='/'>Home</a> <a href='/n'>News</a></nav><article><h1>Tides &amp; ferries</h1><p>{}</p></article><footer>Imprint</footer></body></html>"
+    rows = [(i, url, html.format(f"{STORY}\n {i}") if url else None) for i, (url, _) in enumerate(PAGES)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    judged = {r.page_id: r for r in jobs.filter_urls(spark, str(tmp_path)).collect()}
+    for i, (url, rule) in enumerate(PAGES):
+        parts = re.match(r"[^:]*://([^/?#]*)([^?#]*)", url or "")
+        assert (judged[i].host, judged[i].path) == ((parts[1].lower(), parts[2]) if parts else ("", ""))
+        assert judged[i].rule == rule and judged[i].verdict in ({jobs.URL_RULES[rule]} if rule else {"allow", "block"})
+    pages = {r.page_id: r for r in jobs.extract_pages(spark, str(tmp_path)).collect()}
+    assert len(judged) == len(pages) == len(PAGES)
+    for i, (url, _) in enumerate(PAGES):
+        assert pages[i].text == (f"Tides & ferries {STORY}{i}" if url else "") and pages[i].url == url and pages[i].n_chars == len(pages[i].text)
+
+
 def test_the_pipeline_keeps_each_good_text_and_its_ids(spark, folder):
     for name in ("", "/twice"):
         rows = corpus_pipeline.run(spark, f"{folder}{name}").collect()
