@@ -7,12 +7,13 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickwise.llm import bpe_stream, hash_shards, html_text, language_id, paragraph_sketch, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
+from tickwise.llm import bpe_stream, common, components, hash_shards, html_text, language_id, paragraph_sketch, quality_ledger, secret_scan, simhash_dedup, source_mix, url_filter
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, key string, fingerprint string, size int, row string"
 WORDS = "the of and to in is that for it was on are as with his they be at one have this from or had by".split()
@@ -95,6 +96,21 @@ def test_crowded_anchors_lose_no_link(spark, monkeypatch):
         assert {(max(r.a, r.b), min(r.a, r.b)) for r in simhash_dedup.links(frame).collect()} == want
 
 
+def test_near_duplicates_are_never_joined_by_broadcast(docs, monkeypatch):
+    plans = []
+
+    def landed(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return common.land(df, name)
+
+    for module in (simhash_dedup, components):
+        monkeypatch.setattr(module, "land", landed)
+    simhash_dedup.keep_one(docs).count()
+    found = simhash_dedup.near_duplicates(docs)
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = simhash_dedup.keep_one(docs)
     classes = simhash_dedup.near_duplicates(docs).select("root").distinct().count()

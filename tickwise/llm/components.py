@@ -21,9 +21,10 @@ def components(links: DataFrame) -> DataFrame:
     while (now := edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first()) != state:
         state = now
         both = edges.select("a", "b").union(edges.select("b", "a"))
+        # Both sides of these joins grow with the links, so neither is ever broadcast.
         lowest = both.groupBy("a").agg(F.least(F.min("b"), "a").alias("low"))
-        large = both.join(lowest, "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        large = both.join(lowest.hint("merge"), "a").filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(lowest, "a").filter("b <> low").select("b", "low").union(lowest)
+        small = large.join(lowest.hint("merge"), "a").filter("b <> low").select("b", "low").union(lowest)
         edges = land(small.toDF("a", "b").distinct(), "links")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

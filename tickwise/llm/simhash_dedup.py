@@ -14,6 +14,9 @@ link is lost.
 Equal fingerprints are compared once, however many documents share them. Null and empty texts have
 fingerprint zero and are linked like any other. Rows with a null id take part; a class takes the
 smallest id that is not null.
+
+Both sides of every join grow with the documents, so none is ever broadcast: memory stays constant on
+the machine that runs the job, however many fingerprints there are.
 """
 
 from __future__ import annotations
@@ -106,7 +109,7 @@ def links(prints: DataFrame, max_distance: int = 2) -> DataFrame:
         raise ValueError("the anchors cover distances of 0 to 2 bits")
     anchored = prints.select("fingerprint").distinct().select("fingerprint", F.explode(half_anchors(F.col("fingerprint"))).alias("anchor"))
     counts = anchored.groupBy("anchor").count().filter("count > 1")
-    shared = land(anchored.join(counts, "anchor"), "anchored")
+    shared = land(anchored.join(counts.hint("merge"), "anchor"), "anchored")
     crowded = shared.filter(F.col("count") > CROWD).select("fingerprint").distinct()
     finer = crowded.select("fingerprint", F.explode(one_bit_words(F.col("fingerprint"))).alias("anchor"))
     return _compare(shared.filter(F.col("count") <= CROWD), max_distance).union(_compare(finer, max_distance))
@@ -117,10 +120,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int = 2, do
     prints = land(fingerprints(docs, shingle, doc_id, text), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(links(prints, max_distance))
-    rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
+    rooted = distinct.join(roots.hint("merge"), F.col("fingerprint") == F.col("node"), "left").select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     lowest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    classes = land(rooted.join(lowest, "root").select("fingerprint", "root", "component_id"), "classes")
-    return prints.join(classes, "fingerprint").select("doc_id", "key", "fingerprint", "root", "component_id")
+    classes = land(rooted.join(lowest.hint("merge"), "root").select("fingerprint", "root", "component_id"), "classes")
+    return prints.join(classes.hint("merge"), "fingerprint").select("doc_id", "key", "fingerprint", "root", "component_id")
 
 
 def keep_one(docs: DataFrame, shingle: int = 3, max_distance: int = 2, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -129,7 +132,6 @@ def keep_one(docs: DataFrame, shingle: int = 3, max_distance: int = 2, doc_id: s
     firsts = members.groupBy("root", "doc_id", "key").agg(F.count("*").alias("copies")).groupBy("root").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key", "copies")).alias("first"))
     kept = land(firsts.select(F.col("first.key").alias("kept_key"), "first.copies"), "kept")
     rows = docs.select(F.struct("*").alias("row"), row_key(F.col(doc_id), text_of(text)).alias("row_key"))
-    # The kept keys grow with the documents, so they are never broadcast.
     matching = lambda condition: rows.join(kept.filter(condition).hint("merge"), F.col("row_key") == F.col("kept_key"), "left_semi")
     once = matching("copies = 1").select("row.*")
     if kept.filter("copies > 1").isEmpty():
