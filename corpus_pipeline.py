@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import bpe_stream, quality_ledger, secret_scan, simhash_dedup, source_mix
-from tickwise.llm.common import land
+from tickwise.llm.common import land, small_batches, text_of
 from tickwise.llm.jobs import SOURCE_WEIGHTS
 
 
@@ -38,8 +38,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace each text by its token ids, and check that they decode to the same text."""
-    coded = bpe_stream.decode(bpe_stream.encode(docs), text="decoded")
-    return coded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), F.col("decoded").eqNullSafe(F.coalesce("text", F.lit(""))).alias("exact"))
+    # Texts are compared by digest, so that none has to travel along with its ids.
+    digest = lambda text: F.sha2(text, 256)
+    rows = docs.select("doc_id", "source", "lang", digest(text_of("text")).alias("digest"), F.col("text").alias("ids"))
+    coded = bpe_stream.decode(bpe_stream.encode(rows, text="ids"), text="decoded")
+    checked = coded.select("doc_id", "source", "lang", "ids", F.size("ids").alias("n_tokens"), (digest(F.col("decoded")) == F.col("digest")).alias("exact"))
+    with small_batches(spark):
+        return land(checked, "encoded")
 
 
 STAGES = [

@@ -111,6 +111,15 @@ def test_near_duplicates_are_never_joined_by_broadcast(docs, monkeypatch):
     assert any("SortMergeJoin" in plan for plan in plans) and not any("Broadcast" in plan for plan in plans)
 
 
+def test_workers_get_long_texts_in_small_batches(spark):
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["n"]) for b in batches)
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    before = spark.conf.get(common.BATCH_BYTES)
+    with common.small_batches(spark, "100k"):
+        found = [r.n for r in texts.mapInArrow(sizes, "n long").collect()]
+    assert max(found) < 200_000 and sum(found) >= 3_000_000 and spark.conf.get(common.BATCH_BYTES) == before
+
+
 def test_one_document_of_each_class_stays(docs):
     kept = simhash_dedup.keep_one(docs)
     classes = simhash_dedup.near_duplicates(docs).select("root").distinct().count()
