@@ -170,6 +170,20 @@ def test_vendor_ticks_that_the_topic_would_reject_are_set_aside(spark, scratch):
         (1, "bad_price"), (2, "bad_volume"), (3, "bad_event_time"), (4, "rate_limited")}
 
 
+def test_landed_responses_stream_from_a_file_or_a_folder(spark, scratch):
+    from tickwise.plans import streams
+
+    # Made-up responses: usable ones and, last, a failed one.
+    body = json.dumps({"Time Series (1min)": {"2025-03-04 15:12:00": {"4. close": "10.5", "5. volume": "7"}}})
+    rows = [(i, "A", DAY, 200 if i < 5 else 500, body) for i in range(6)]
+    responses = spark.createDataFrame(rows, "response_id long, symbol string, requested_at timestamp, http_status int, payload string")
+    responses.repartition(3).write.parquet(f"{scratch}/many/vendor_responses.parquet")
+    responses.limit(0).write.parquet(f"{scratch}/none/vendor_responses.parquet")
+    found = streams.stream_vendor_ticks(spark, f"{scratch}/many").collect()
+    assert sorted((r.response_id, r.symbol, r.price, r.volume) for r in found) == [(i, "A", 10.5, 7) for i in range(5)]
+    assert streams.stream_vendor_ticks(spark, f"{scratch}/none").isEmpty()
+
+
 def test_the_pipeline_reads_published_vendor_ticks(spark, data_dir, scratch):
     from tickwise.sources.tables import read_table
     from tickwise.streaming.vendor_stream import VENDOR_TOPIC, VendorIngest
