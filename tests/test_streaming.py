@@ -236,3 +236,11 @@ def test_an_empty_topic_can_be_replayed(spark, scratch):
     pipeline, land = _pipeline(spark, scratch)
     pipeline.replay(replay_by_time(_records(spark, []), land))
     assert pipeline.stored_ticks().isEmpty() and pipeline.revisions().isEmpty() and pipeline.batch_watermarks().isEmpty()
+
+
+def test_a_large_slice_lands_in_several_files(spark, scratch):
+    replay = replay_by_time(_records(spark, [[("A", 100, "09:30:10")] * 200]), scratch, "1 hour")
+    landed = [records for _, records in replay.streams()]
+    rows = spark.read.schema(landed[0].schema).parquet(replay.store.path("landed_topic"))
+    files = rows.select(F.input_file_name()).distinct().count()
+    assert files >= spark.sparkContext.defaultParallelism and rows.select("offset").distinct().count() == rows.count() == 200

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tickwise.schemas import TOPIC_RECORD
 from tickwise.sources.store import TableStore
+from tickwise.sources.tables import spread
 from tickwise.sources.topic import read_landed_stream
 
 SPLIT, LANDED = "split_topic", "landed_topic"
@@ -39,7 +40,9 @@ class Replay:
 
     def _land(self, number: int) -> None:
         if not self.store.committed(f"{LANDED}/batch_id={number}"):
-            self.store.append_batch(self._split().where(F.col("slice_no") == number).drop("slice_no"), LANDED, number)
+            # One file would be decoded by one task, whatever the slice's size.
+            records = self._split().where(F.col("slice_no") == number).drop("slice_no")
+            self.store.append_batch(spread(records), LANDED, number)
 
     def streams(self) -> Iterator[tuple[int, DataFrame]]:
         """Each slice's number, and the landed records as a stream once that slice has landed. Catch up with
