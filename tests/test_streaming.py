@@ -244,3 +244,15 @@ def test_a_large_slice_lands_in_several_files(spark, scratch):
     rows = spark.read.schema(landed[0].schema).parquet(replay.store.path("landed_topic"))
     files = rows.select(F.input_file_name()).distinct().count()
     assert files >= spark.sparkContext.defaultParallelism and rows.select("offset").distinct().count() == rows.count() == 200
+
+
+def test_a_query_may_end_while_it_is_asked(monkeypatch):
+    class Ending:
+        """Active when first asked, then ended."""
+        answers = [True]
+        isActive = property(lambda self: self.answers.pop() if self.answers else False)
+        exception = awaitTermination = stop = lambda self, *_: None
+
+    pipeline = TickPipeline(None, "nowhere")
+    monkeypatch.setattr(pipeline, "start", lambda *_: [Ending()])
+    pipeline._follow(None, available_now=True)
