@@ -256,3 +256,31 @@ def test_a_query_may_end_while_it_is_asked(monkeypatch):
     pipeline = TickPipeline(None, "nowhere")
     monkeypatch.setattr(pipeline, "start", lambda *_: [Ending()])
     pipeline._follow(None, available_now=True)
+
+
+def test_a_replay_starts_few_queries_and_few_tasks(spark, scratch, monkeypatch):
+    # A session set up for large tables must not make every small batch run hundreds of tasks.
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    pipeline, land = _pipeline(spark, scratch, keep_current=False)
+    started, start = [], TickPipeline.start
+    monkeypatch.setattr(TickPipeline, "start", lambda self, *args, **named: started.append(1) or start(self, *args, **named))
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        pipeline.replay(replay_by_time(_records(spark, BATCHES), land, "1 hour"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    state = spark.read.format("state-metadata").load(f"{scratch}/ckpt/metrics")
+    assert state.first().numPartitions == spark.sparkContext.defaultParallelism
+    assert len(started) < len(BATCHES) and pipeline.revisions().count() == 7 and pipeline.stored_ticks().count() == 10
+
+
+def test_a_half_landed_slice_is_completed_before_it_is_read(spark, scratch):
+    pipeline, land = _pipeline(spark, scratch)
+    replay = replay_by_time(_records(spark, BATCHES), land, "1 hour")
+    # A stop while the first slice was landing: only one of its files has been moved.
+    folder = f"split_topic/slice_no={replay.numbers[0]}"
+    name = replay.store.names(folder)[0]
+    replay.store.move(f"{folder}/{name}", f"landed_topic/{replay.numbers[0]}.{name}")
+    pipeline.replay(replay_by_time(_records(spark, []), land, "1 hour"))
+    assert pipeline.revisions().count() == 7 and pipeline.stored_ticks().count() == 10
+    assert pipeline.revisions().where("batch_id = 0").first().tick_count == 2

@@ -10,7 +10,7 @@ from tickwise.operators import reports, runs, serving, ticks
 from tickwise.plans import topic
 from tickwise.sources.replay import Replay
 from tickwise.sources.store import TableStore, ensure_checkpoint_dir, work_root
-from tickwise.sources.tables import read_spread, read_table
+from tickwise.sources.tables import read_spread, read_table, scan_tasks
 from tickwise.streaming.pipeline import ANOMALY_REVISIONS, REVISIONS, TICKS, PipelineSettings, TickPipeline
 from tickwise.schemas import ANOMALY_LOG, METRIC_REVISIONS, TICK_LOG
 
@@ -77,8 +77,9 @@ def replay_runs(spark: SparkSession, folder: str, root: str) -> TickPipeline:
     not, so these are stored first and in large batches. Called again with the same root after a stop, the
     replay goes on where each output left off; a failure of any output ends it.
     """
-    taken = runs.with_run(read_table(spark, folder, "tick_messages"), read_table(spark, folder, "job_runs")).where("run_no IS NOT NULL")
-    replay = Replay(taken.withColumnRenamed("run_no", "slice_no"), root)
+    records = read_table(spark, folder, "tick_messages")
+    taken = runs.with_run(records, read_table(spark, folder, "job_runs")).where("run_no IS NOT NULL")
+    replay = Replay(taken.withColumnRenamed("run_no", "slice_no"), root, scan_tasks(records))
     store = TableStore(spark, f"{root}/tables")
     storing = PipelineSettings(run_metrics=False)
     TickPipeline(store, f"{root}/checkpoints", storing).run(replay.all_at_once(FILES_PER_BATCH))
