@@ -284,3 +284,19 @@ def test_a_half_landed_slice_is_completed_before_it_is_read(spark, scratch):
     pipeline.replay(replay_by_time(_records(spark, []), land, "1 hour"))
     assert pipeline.revisions().count() == 7 and pipeline.stored_ticks().count() == 10
     assert pipeline.revisions().where("batch_id = 0").first().tick_count == 2
+
+
+def test_a_stream_to_be_restarted_begins_with_few_state_partitions(spark, scratch, monkeypatch):
+    # The first start fixes their number for all later ones.
+    from tickwise.plans import streams
+
+    monkeypatch.setattr(streams, "work_root", lambda *_: f"{scratch}/run")
+    _records(spark, BATCHES).write.parquet(f"{scratch}/tick_messages.parquet")
+    shuffled = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert streams.restart_tick_stream(spark, scratch).count() == 10
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", shuffled)
+    state = spark.read.format("state-metadata").load(f"{scratch}/run/checkpoints/metrics")
+    assert state.first().numPartitions == spark.sparkContext.defaultParallelism
