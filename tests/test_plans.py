@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import serving
 from tickwise.operators.compaction import pick_greatest
+from tickwise.operators.ticks import decode_records
 from tickwise.plans import lists, stored, topic
 from tickwise.sources.symbol_table import write_by_symbol
-from tickwise.sources.tables import read_table
+from tickwise.sources.tables import read_table, scan_tasks
 
 
 def bucket_of(symbol, buckets=16):
@@ -32,6 +33,23 @@ def test_each_value_is_parsed_once(spark, data_dir):
     assert plan.count("from_json(") == 1
 
 
+def test_a_price_and_an_event_time_are_read_from_their_tokens_once(spark, data_dir):
+    plan = _plan(topic.decode_tick_messages(spark, f"{data_dir}/sf0.001"))
+    assert plan.count("try_variant_get(_price#") == 1
+    assert plan.count("try_variant_get(_event_time#") == 1
+
+
+def test_the_source_is_read_only_if_wanted(spark, data_dir):
+    records = read_table(spark, f"{data_dir}/sf0.001", "tick_messages")
+    assert "$[0].source" in _plan(decode_records(records))
+    assert "$[0].source" not in _plan(decode_records(records, with_source=False))
+
+
+def test_every_core_gets_as_many_tasks_of_a_scan(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert [scan_tasks(spark.range(0, 100, 1, n)) for n in (1, cores, cores + 1)] == [cores, cores, 2 * cores]
+
+
 def test_minute_metrics_shuffle_once_after_partial_aggregation(spark, data_dir):
     plan = _plan(topic.replay_topic_metrics(spark, f"{data_dir}/sf0.001"))
     assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1

@@ -20,6 +20,8 @@ from tickwise.sources.topic import read_landed_stream
 
 SPLIT, LANDED = "split_topic", "landed_topic"
 SPLIT_RECORD = StructType([*TOPIC_RECORD.fields, StructField("slice_no", LongType())])
+#: Columns whose values hardly repeat, so that a Parquet dictionary of them would be built in vain.
+PLAIN = {f"parquet.enable.dictionary#{name}": "false" for name in ("value", "offset", "timestamp")}
 #: Records of a slice for each task that aggregates it.
 RECORDS_PER_TASK = 1_000_000
 
@@ -33,8 +35,9 @@ class Replay:
         self.store = TableStore(numbered.sparkSession, root)
         if not self.store.committed(SPLIT):
             # A plain overwrite marks the folder as complete, which replacing single partitions does not.
-            dealt = numbered.select(*SPLIT_RECORD.names).repartition(tasks)
-            dealt.write.mode("overwrite").partitionBy("slice_no").parquet(self.store.path(SPLIT))
+            # Dealt by position in the topic, which is as even as in turn and needs no sort.
+            dealt = numbered.select(*SPLIT_RECORD.names).repartition(tasks, "partition", "offset")
+            dealt.write.mode("overwrite").options(**PLAIN).partitionBy("slice_no").parquet(self.store.path(SPLIT))
         split = {int(name.removeprefix("slice_no=")) for name in self.store.names(SPLIT)}
         self.numbers = sorted(split | self._begun())
 
