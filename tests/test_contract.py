@@ -18,3 +18,13 @@ def test_conform_rounds_and_rejects(spark):
     good = holding(out).collect()
     assert len(good) == 1 and good[0].price == Decimal("106.0001") and good[0].pct_deviation == Decimal("0.0392")
     assert sorted(r.violation for r in breaking(out).collect()) == ["pct_deviation_invalid", "price_invalid", "symbol_missing"]
+
+
+def test_columns_of_the_stored_type_are_not_cast_again(spark):
+    # Made-up anomaly rows that have their stored types, one without a price.
+    df = spark.createDataFrame([("A", Decimal("1.5")), ("B", None)], "symbol string, price decimal(12,4)")
+    typed = df.selectExpr("symbol", "price", "price AS avg_price", "CAST(0.05 AS decimal(8,4)) AS pct_deviation", "current_timestamp() AS event_time")
+    out = conform(typed, ANOMALY)
+    assert [(r.symbol, r.price, r.violation) for r in out.orderBy("symbol").collect()] == [
+        ("A", Decimal("1.5000"), None), ("B", None, "price_missing")]
+    assert "round(" not in out._jdf.queryExecution().optimizedPlan().toString()

@@ -29,14 +29,19 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Rows of `df` typed to `schema`, with a `violation` naming the first broken rule, or
     null: `<column>_missing` for a null, `<column>_invalid` for a value the type cannot
     hold (overflow, bad text) or a NaN or infinite number."""
-    typed = df.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields],
-                      *[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields])
-    rule = None
+    # A column that has its stored type already can only lack a value, so it is neither cast nor checked further.
+    given = {f.name: f.dataType for f in df.schema.fields}
+    cast = [f for f in schema.fields if given.get(f.name) != f.dataType or isinstance(f.dataType, (DoubleType, FloatType))]
+    typed = df.select(*[_typed(F.col(f.name), f.dataType).alias(f.name) if f in cast else f.name for f in schema.fields],
+                      *[F.col(f.name).alias(f"_raw_{f.name}") for f in cast])
+    broken = []
     for f in schema.fields:
-        raw, val = F.col(f"_raw_{f.name}"), F.col(f.name)
-        for name, broken in ((f"{f.name}_missing", raw.isNull()),
-                             (f"{f.name}_invalid", val.isNull() | _is_bad_float(raw, f.dataType))):
-            rule = F.when(broken, F.lit(name)) if rule is None else rule.when(broken, F.lit(name))
+        val = F.col(f.name)
+        raw = F.col(f"_raw_{f.name}") if f in cast else val
+        broken.append((f"{f.name}_missing", raw.isNull()))
+        if f in cast:
+            broken.append((f"{f.name}_invalid", val.isNull() | _is_bad_float(raw, f.dataType)))
+    rule = F.coalesce(*[F.when(is_broken, F.lit(name)) for name, is_broken in broken])
     return typed.select(*[f.name for f in schema.fields], rule.alias("violation"))
 
 
